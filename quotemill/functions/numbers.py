@@ -48,7 +48,8 @@ def exact_mean(value: str) -> Column:
 
     A decimal quotient would be rounded twice, so the tie is decided from the remainder of a whole-number division.
     """
-    total, one_cent, half_cent = _decimal_total(value), f"(count({value}) * 0.01)", f"(count({value}) * 0.005)"
+    total, count = _decimal_total(value), f"CAST(count({value}) AS DECIMAL(16, 0))"
+    one_cent, half_cent = f"({count} * 0.01)", f"({count} * 0.005)"
     cents, remainder = f"({total} DIV {one_cent})", f"abs({total} % {one_cent})"
     goes_outward = f"{remainder} > {half_cent} OR ({remainder} = {half_cent} AND {cents} % 2 != 0)"
     return F.expr(f"coalesce(({cents} + IF({goes_outward}, sign({total}), 0)) / 100, bround(avg({value}), 2))")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.streaming.batches import Run
+from quotemill.sources.ticks import encode_messages
+from quotemill.streaming.batches import Run, for_each_batch
 
 SEND_RETRIES = 3
 
@@ -32,7 +33,15 @@ def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return records_as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
-def start_relay(messages: DataFrame, servers: str, topic: str, run: Run) -> StreamingQuery:
-    """Forward a stream of published messages to a Kafka topic, each at least once."""
+def start_publisher(quotes: DataFrame, watchlist: DataFrame, servers: str, topic: str, run: Run) -> StreamingQuery:
+    """Publish a stream of quotes to a Kafka topic, each at least once.
+
+    A quote that is replayed in a later batch is sent again with the same bytes, which the minute bars count once.
+    """
     options = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.retries": SEND_RETRIES}
-    return run.start(messages_as_records(messages).writeStream.format("kafka").options(**options))
+
+    def send(batch: DataFrame) -> None:
+        messages = encode_messages(batch.dropDuplicates(["seq"]), watchlist)
+        messages_as_records(messages).write.format("kafka").options(**options).save()
+
+    return run.start(for_each_batch(quotes, send))
