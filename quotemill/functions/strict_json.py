@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LOOKS_LIKE_ANOTHER_KIND = r'\A(?:["\[{]|(?:true|false|[-+.\deE]++)\z)'
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -22,6 +23,11 @@ def json_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))[0]
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, objects and all other kinds."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_string(text: Column, parsed: Column, field: str) -> Column:
+    """A text field of the object ``parsed`` from ``text``, if it is a JSON string; null for all other kinds.
+
+    Spark reads any value into a text field. The few that could be either, such as 12 and "12", are parsed again.
+    """
+    value = parsed[field]
+    kind = F.schema_of_variant(F.from_json(text, f"{field} variant")[field])
+    return F.when(value.isNotNull() & (~value.rlike(_LOOKS_LIKE_ANOTHER_KIND) | (kind == "STRING")), value)

@@ -7,7 +7,9 @@ is written to a new folder each time, and a growing one is only appended to. Eac
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -45,7 +47,9 @@ class Layout:
         return self.columns | self.bookkeeping
 
 
-class _ParquetTable:
+class _ParquetTable(ABC):
+    """Reading and writing a folder of Parquet files according to a layout."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
@@ -65,9 +69,18 @@ class _ParquetTable:
             return None
         return {day for (day,) in rows.select(F.col(self.layout.partition_by).cast("string")).distinct().collect()}
 
+    @abstractmethod
     def _folders(self) -> dict[str, str]:
         """The folder that holds each partition's current rows. An unpartitioned table has one nameless partition."""
-        raise NotImplementedError
+
+    @contextmanager
+    def _stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows of the partitions that ``rows`` belong to. If finding those reads ``rows``, they are kept."""
+        if self.layout.partition_by and self._folders():
+            with cached(rows):
+                yield self.read_stored(self.dates_in(rows))
+        else:
+            yield self.read_stored()
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -109,13 +122,8 @@ class VersionedTable(_ParquetTable):
         """Insert or update by key, reading and rewriting only the dates that the updates touch."""
         layout = self.layout
         updates = conform(updates, layout.stored)
-        if not self._folders():
-            self.replace(upsert(self._scan([]), updates, layout.keys, layout.version, layout.keep))
-            return
-        with cached(updates):
-            if not updates.isEmpty():
-                stored = self.read_stored(self.dates_in(updates))
-                self.replace(upsert(stored, updates, layout.keys, layout.version, layout.keep))
+        with self._stored_beside(updates) as stored:
+            self.replace(upsert(stored, updates, layout.keys, layout.version, layout.keep))
 
     def stale_versions(self) -> list[str]:
         """The version folders that no reader needs any more, unfinished ones included."""
@@ -160,11 +168,8 @@ class AppendOnlyTable(_ParquetTable):
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose keys are not stored yet, so a rerun, even after a partial write, doubles nothing."""
-        if not self._folders():
-            self.append(rows)
-            return
-        with cached(rows):
-            self.append(rows.join(self.read_stored(self.dates_in(rows)), list(self.layout.keys), "left_anti"))
+        with self._stored_beside(rows) as stored:
+            self.append(rows.join(stored, list(self.layout.keys), "left_anti"))
 
     def _folders(self) -> dict[str, str]:
         if not self.layout.partition_by:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +26,7 @@ CSV_BARS: Schema = {
 
 _BYTE_ORDER_MARK = "\ufeff"
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-_NUMBER_PATTERNS = {"double": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z", "bigint": r"\A[+-]?\d++\z"}
+_LINES_PER_PIECE = 1024
 
 
 def load_history_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,25 +44,20 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """Every line but blanks and headers, with its typed fields and a ``reject_reason`` that is null if it is good.
 
     Spark's CSV reader has no line numbers and repairs stray quotes and missing fields, so lines are split here.
+    Checking a line costs far more than moving it, so the lines of a long file are first spread over many tasks.
     """
+    origin = ("file_id", "file_name", "exported_at")
     text, line = F.col("csv_text"), F.col("line")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = (
-        files.select("file_id", "file_name", "exported_at", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line"))
+        files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line"))
         .where(~line.isin("", ",".join(HEADER)))
-        .withColumn("line_no", F.col("index") + 1)
+        .select(*origin, (F.col("index") + 1).alias("line_no"), "line")
+        .repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
     )
     lines = with_costly_columns(lines, fields=_fields(line))
-    texts = {name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(CSV_BARS)}
-    lines = with_costly_columns(lines, **{name: _typed(texts[name], kind) for name, kind in CSV_BARS.items()})
-    numbers = [name for name, kind in CSV_BARS.items() if kind in _NUMBER_PATTERNS]
-    reason = (
-        F.when(~F.size("fields").eqNullSafe(len(HEADER)), "bad_fields")
-        .when(F.isnull("stock_code"), "no_code")
-        .when(F.isnull("trade_date"), "bad_date")
-        .when(reduce(or_, [texts[name].isNotNull() & F.isnull(name) for name in numbers]), "bad_number")
-    )
-    return lines.select("file_id", "file_name", "exported_at", "line_no", "line", *CSV_BARS, reason.alias("reject_reason"))
+    typed = {name: _typed(position, data_type) for position, (name, data_type) in enumerate(CSV_BARS.items())}
+    return with_costly_columns(lines, **typed).select(*origin, "line_no", "line", *CSV_BARS, _reject_reason())
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -94,10 +86,23 @@ def _fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(F.array_join(written, ",") == line, unquoted)
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
-    if data_type == "date":
-        return parse_date(text)
-    number = text.try_cast(data_type)
-    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]) & (F.abs(number.cast("double")) < float("inf")), number)
+def _typed(position: int, data_type: str) -> Column:
+    text = F.nullif(F.get("fields", position), F.lit(""))
+    return parse_date(text) if data_type == "date" else text.try_cast(data_type)
+
+
+def _reject_reason() -> Column:
+    """The first rule that a line fails. Spark's casts also take blanks and spellings such as 1f, which are refused."""
+    faults = []
+    for data_type, foreign_character in (("double", "[^0-9eE+.-]"), ("bigint", "[^0-9+-]")):
+        texts = {name: f"get(fields, {index})" for index, name in enumerate(CSV_BARS) if CSV_BARS[name] == data_type}
+        faults.append(f"concat({', '.join(texts.values())}) RLIKE '{foreign_character}'")
+        faults += [
+            f"({text} != '' AND (abs(double({name})) < double('Infinity')) IS NOT TRUE)" for name, text in texts.items()
+        ]
+    return F.expr(
+        f"""CASE WHEN size(fields) IS DISTINCT FROM {len(HEADER)} THEN 'bad_fields'
+                 WHEN stock_code IS NULL THEN 'no_code'
+                 WHEN trade_date IS NULL THEN 'bad_date'
+                 WHEN {" OR ".join(faults)} THEN 'bad_number' END AS reject_reason"""
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from quotemill.operators.columns import with_costly_columns
 from quotemill.operators.watchlist import attach_names
 from quotemill.schemas import Schema, ddl
 
-# The fields of a message. ``change`` is a percentage. Texts are read as variants to tell "12" from 12.
+# The fields of a message. ``change`` is a percentage.
 MESSAGE_FIELDS: Schema = {
-    "stock_code": "variant",
-    "stock_name": "variant",
-    "timestamp": "variant",
+    "stock_code": "string",
+    "stock_name": "string",
+    "timestamp": "string",
     "price": "double",
     "change": "double",
     "volume": "bigint",
@@ -36,12 +38,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     texts = with_costly_columns(messages, text=F.try_validate_utf8(F.col("msg_value").cast("string")))
     parsed = with_costly_columns(texts, tick=json_object(F.col("text"), ddl(MESSAGE_FIELDS)))
-    return parsed.select(
+    text_field = partial(json_string, F.col("text"), F.col("tick"))
+    return with_costly_columns(parsed, time_text=text_field("timestamp")).select(
         *messages.columns,
         F.isnotnull("tick").alias("decoded"),
-        json_string(F.col("tick.stock_code")).alias("stock_code"),
-        json_string(F.col("tick.stock_name")).alias("stock_name"),
-        parse_time(json_string(F.col("tick.timestamp"))).alias("ts"),
+        text_field("stock_code").alias("stock_code"),
+        text_field("stock_name").alias("stock_name"),
+        parse_time(F.col("time_text")).alias("ts"),
         finite("tick.price").alias("price"),
         finite("tick.change").alias("change_percent"),
         "tick.volume",

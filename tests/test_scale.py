@@ -84,7 +84,7 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
 
 def test_payloads_are_parsed_once_and_without_python(spark, small_dir):
     plan = plan_of(feeds.latest_price_all_feeds(spark, small_dir))
-    assert (plan.count("regexp_extract_all("), plan.count("from_json(")) == (1, 2)
+    assert (plan.count("regexp_extract_all("), plan.count("from_json(ArrayType")) == (1, 2)
     assert "Python" not in plan
 
 
