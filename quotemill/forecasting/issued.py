@@ -14,7 +14,8 @@ def flatten_predictions(issued: DataFrame) -> DataFrame:
     """One row per prediction that has a real date, with its ``position`` in the list and its forecast's columns."""
     return (
         issued.select("*", F.posexplode("predictions").alias("position", "step"))
-        .select("*", parse_date(F.col("step.predict_date")).alias("predict_date"), "step.predicted_price", "step.confidence")
+        .select("*", "step.predicted_price", "step.confidence")
+        .withColumn("predict_date", parse_date(F.col("step.predict_date")))
         .where(F.isnotnull("predict_date"))
         .fillna({"predictor_type": DEFAULT_PREDICTOR})
         .drop("predictions", "step")

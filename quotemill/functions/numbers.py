@@ -25,7 +25,8 @@ def finite(value: str) -> Column:
 
 def round_half_even(value: str, places: int = 2) -> Column:
     """Round a double as printed. Most quotes are already round, and those skip the costly decimal conversion."""
-    return F.expr(f"IF(rint(({value}) * 1e{places}) / 1e{places} = ({value}), ({value}) + 0D, bround({value}, {places}))")
+    is_round = f"rint(({value}) * 1e{places}) / 1e{places} = ({value})"
+    return F.expr(f"IF({is_round}, ({value}) + 0D, bround({value}, {places}))")
 
 
 def clamp(value: Column, least: float, greatest: float) -> Column:

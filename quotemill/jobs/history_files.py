@@ -72,5 +72,7 @@ def backfill_history(files: DataFrame, archive: AppendOnlyTable, quarantine_dir:
     lines = parse_lines(files)
     quarantine = AppendOnlyTable(spark, quarantine_dir, QUARANTINED_LINES)
     run_together(
-        spark, lambda: quarantine.append_missing(bad_lines(lines)), lambda: archive_bars(csv_bars(lines), archive, "csv")
+        spark,
+        lambda: quarantine.append_missing(bad_lines(lines)),
+        lambda: archive_bars(csv_bars(lines), archive, "csv"),
     )

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, consecutive_up_days, daily_closes
+from quotemill.operators.bars import BAR_KEY, BAR_PRICES, consecutive_up_days, daily_closes
 from quotemill.operators.columns import conform
 from quotemill.operators.companies import current_industries, of_known_companies
 from quotemill.operators.groups import join_lookup
@@ -16,24 +16,24 @@ from quotemill.operators.industries import industry_daily_change, top_by_industr
 from quotemill.operators.latest import last_quote_of_day
 from quotemill.schemas import WAREHOUSE_TABLES
 from quotemill.session import run_together
-from quotemill.sinks.serving import BAR_PRICES
-from quotemill.sinks.warehouse import declare_database, declare_table, write_empty_load, write_loads
-from quotemill.sources.tables import empty_table, read_table, table_path
-from quotemill.workspace import Folder, materialize
+from quotemill.sinks.warehouse import WarehouseTable, declare_database, read_declared
+from quotemill.sources.tables import read_table
+from quotemill.workspace import materialize
 
 BARS = "stock_daily_quote"
-_WAREHOUSE_NAMES = BAR_PRICES | {"volume": "trading_volume", "amount": "trading_amount"}
+COMPANIES = "stock_company_info"
 
 
 def set_up_warehouse(
     spark: SparkSession, warehouse_dir: str, database: str, loads: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Store the given loads as they are, then declare all five tables in ``database``. A rerun changes nothing."""
+    """Store the given loads uncleaned, then declare all five tables in ``database``. A rerun changes nothing."""
 
     def set_up(name: str) -> None:
+        table = WarehouseTable(spark, warehouse_dir, name)
         if loads and name in loads:
-            write_loads(loads[name], warehouse_dir, name)
-        declare_table(spark, warehouse_dir, database, name)
+            table.add_loads(loads[name])
+        table.declare(database)
 
     declare_database(spark, warehouse_dir, database)
     run_together(spark, *[partial(set_up, name) for name in WAREHOUSE_TABLES])
@@ -41,38 +41,38 @@ def set_up_warehouse(
 
 def count_loads(spark: SparkSession, database: str) -> DataFrame:
     """The number of rows in every load of the declared tables."""
-    loads = [spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), "dt") for name in WAREHOUSE_TABLES]
-    # Spark reads the partition of an empty text as null, and a load date is never null.
-    stacked = reduce(DataFrame.unionByName, loads).fillna({"dt": ""})
+    loads = [read_declared(spark, database, name).select(F.lit(name), "dt") for name in WAREHOUSE_TABLES]
+    stacked = reduce(DataFrame.union, loads).toDF("table_name", "dt")
     return stacked.groupBy("table_name", "dt").agg(F.count("*").alias("row_count"))
 
 
+def closing_bars(quotes: DataFrame) -> DataFrame:
+    """Each stock's last uncleaned quote of a day as a warehouse bar in the load of that date."""
+    names = BAR_PRICES | {"volume": "trading_volume", "amount": "trading_amount"}
+    closing = last_quote_of_day(quotes, *names, "change_percent", "turnover_rate", "pe_ratio")
+    return conform(closing.withColumnsRenamed(names).withColumn("dt", F.col("trade_date")), WAREHOUSE_TABLES[BARS])
+
+
 def load_daily_bars(quotes: DataFrame, warehouse_dir: str) -> None:
-    """Make each stock's last quote of a day its only warehouse bar for that day, in the load of that date.
+    """Make the closing bars of the quotes the warehouse's only bars for their stocks and days.
 
     Only the loads that gain or lose a bar are rewritten. A rerun changes nothing.
     """
-    spark, schema = quotes.sparkSession, WAREHOUSE_TABLES[BARS]
-    closing = last_quote_of_day(quotes, *_WAREHOUSE_NAMES, "change_percent", "turnover_rate", "pe_ratio")
-    fresh = materialize(conform(closing.withColumnsRenamed(_WAREHOUSE_NAMES).withColumn("dt", F.col("trade_date")), schema))
-    exists = Folder(spark, table_path(warehouse_dir, BARS)).exists()
-    stored = read_table(spark, warehouse_dir, BARS) if exists else empty_table(spark, schema)
+    table = WarehouseTable(quotes.sparkSession, warehouse_dir, BARS)
+    stored, fresh = table.read(), materialize(closing_bars(quotes))
+    fresh_keys = fresh.select(*BAR_KEY)
 
     gaining = _load_dates(fresh)
-    same_days = stored.where(F.col("trade_date").isin([F.lit(day).cast("date") for day in gaining]))
-    losing = _load_dates(join_lookup(same_days, fresh.select(*BAR_KEY), BAR_KEY, "left_semi"))
-    staying = join_lookup(stored.where(F.col("dt").isin(gaining | losing)), fresh.select(*BAR_KEY), BAR_KEY, "left_anti")
-    emptied = losing - gaining - _load_dates(staying) if losing - gaining else set()
-
-    write_loads(staying.unionByName(fresh), warehouse_dir, BARS)
-    for dt in emptied:
-        write_empty_load(spark, warehouse_dir, BARS, dt)
+    on_same_days = stored.where(F.col("trade_date").isin([F.lit(day).cast("date") for day in gaining]))
+    only_losing = _load_dates(join_lookup(on_same_days, fresh_keys, BAR_KEY, "left_semi")) - gaining
+    staying = join_lookup(stored.where(F.col("dt").isin(gaining | only_losing)), fresh_keys, BAR_KEY, "left_anti")
+    emptied = only_losing - _load_dates(staying.where(F.col("dt").isin(only_losing)))
+    table.rewrite_loads(staying.unionByName(fresh), emptied)
 
 
 def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Replace the three reports under ``output_dir``, each in its own Parquet folder, and return them as stored."""
-    bar_loads = read_table(spark, warehouse_dir, BARS)
-    company_loads = read_table(spark, warehouse_dir, "stock_company_info")
+    bar_loads, company_loads = read_table(spark, warehouse_dir, BARS), read_table(spark, warehouse_dir, COMPANIES)
     industries = current_industries(company_loads)
     streaks = of_known_companies(consecutive_up_days(daily_closes(bar_loads)), company_loads)
     reports = {
@@ -89,4 +89,5 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) ->
 
 
 def _load_dates(bars: DataFrame) -> set[str]:
+    """The partitions that some bars are in: one per day of loading, however many bars there are."""
     return {dt for (dt,) in bars.select("dt").distinct().collect()}

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.groups import latest_per_key, top_rows
@@ -16,6 +16,14 @@ from quotemill.operators.groups import latest_per_key, top_rows
 BAR_KEY = ("stock_code", "trade_date")
 RECENT_BARS = 100
 
+# What a daily bar calls a quote's prices.
+BAR_PRICES = {
+    "open_price": "opening_price",
+    "price": "closing_price",
+    "high_price": "highest_price",
+    "low_price": "lowest_price",
+}
+
 # What history files call the warehouse's columns.
 HISTORY_NAMES = {
     "opening_price": "open_price",
@@ -126,7 +134,7 @@ def reconcile(csv_bars: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def by_date():
+def by_date() -> WindowSpec:
     """The window of a stock's bars, oldest first."""
     return Window.partitionBy("stock_code").orderBy("trade_date")
 

@@ -13,14 +13,17 @@ def _number(field: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '{_DECIMAL}') THEN {finite(f'TRY_CAST({field} AS DOUBLE)')} END"
 
 
-_TEXTS = ", ".join(
-    f"""nullif(replace(regexp_replace(regexp_extract(line, '^{_NINE_FIELDS}$', {index}), '^"|"$', '', 'g'), '""', '"'), '')
-        AS f{index}"""
-    for index in range(1, 10)
-)
+def _text(index: int) -> str:
+    written = f"regexp_extract(line, '^{_NINE_FIELDS}$', {index})"
+    return f"""nullif(replace(regexp_replace({written}, '^"|"$', '', 'g'), '""', '"'), '')"""
+
+
+_TEXTS = ", ".join(f"{_text(index)} AS f{index}" for index in range(1, 10))
 
 _LINES = rf"""
-split AS (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS parts FROM history_files),
+split AS (
+    SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS parts
+    FROM history_files),
 numbered AS (
     SELECT file_id, file_name, exported_at, unnest(parts) AS line, generate_subscripts(parts, 1)::INT AS line_no
     FROM split),

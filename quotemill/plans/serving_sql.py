@@ -41,7 +41,8 @@ FROM quotes {newest_per("stock_code", "ts::DATE")}"""
 UPSERT_REALTIME = f"SELECT {_REALTIME_COLUMNS} FROM quotes {newest_per('stock_code')}"
 
 UPSERT_PREDICTIONS = f"""
-WITH steps AS (SELECT *, unnest(predictions) AS step, generate_subscripts(predictions, 1) AS place FROM issued_forecasts)
+WITH steps AS (
+    SELECT *, unnest(predictions) AS step, generate_subscripts(predictions, 1) AS place FROM issued_forecasts)
 SELECT stock_code, {real_date("step.predict_date")} AS predict_date,
        {stored("step.predicted_price", _PRICE)} AS predicted_price,
        {stored("step.confidence", "DECIMAL(5, 4)")} AS confidence,

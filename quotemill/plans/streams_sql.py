@@ -8,8 +8,8 @@ from quotemill.plans.shared_sql import COMPANIES, FEED, MEASURES, newest_per, ro
 CHANGED_QUOTES_STREAM = f"""
 WITH {FEED},
 timely AS (FROM feed QUALIFY ts = max(ts) OVER (PARTITION BY stock_code ORDER BY seq))
-SELECT * FROM timely
-QUALIFY struct_pack({MEASURES}) IS DISTINCT FROM lag(struct_pack({MEASURES})) OVER (PARTITION BY stock_code ORDER BY seq)"""
+SELECT * FROM timely WINDOW arrivals AS (PARTITION BY stock_code ORDER BY seq)
+QUALIFY struct_pack({MEASURES}) IS DISTINCT FROM lag(struct_pack({MEASURES})) OVER arrivals"""
 
 ROLLING_HISTORY_STREAM = TRAILING_HISTORY
 

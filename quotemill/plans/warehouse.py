@@ -5,20 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.jobs.warehouse import BARS, count_loads, load_daily_bars, publish_reports, set_up_warehouse
+from quotemill.jobs.warehouse import BARS, COMPANIES, count_loads, load_daily_bars, publish_reports, set_up_warehouse
 from quotemill.operators import bars, companies, industries, ownership
 from quotemill.schemas import WAREHOUSE_TABLES
-from quotemill.sinks.warehouse import write_loads
+from quotemill.sinks.warehouse import WarehouseTable
 from quotemill.sources.tables import read_table
 from quotemill.workspace import new_folder
 
-COMPANIES = "stock_company_info"
-
 
 def register_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five warehouse tables by load date, declare them in a new database, and count every load."""
@@ -31,9 +29,10 @@ def register_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse's current bars after each day's last quotes have been loaded into it."""
     target = new_folder(spark, "warehouse")
-    write_loads(bars.current_bars(read_table(spark, data_dir, BARS)), target, BARS)
+    table = WarehouseTable(spark, target, BARS)
+    table.add_loads(bars.current_bars(read_table(spark, data_dir, BARS)))
     load_daily_bars(read_table(spark, data_dir, "quotes"), target)
-    return read_table(spark, target, BARS)
+    return table.read()
 
 
 def warehouse_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def warehouse_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     keys = ["report", "industry", "trade_date", "stock_code"]
     figures = ["avg_change", "total_trading_amount", "total_volume", "stock_rank", "max_up_days"]
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), reports).select(keys + figures)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports).select(keys + figures)
 
 
 def current_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -54,8 +55,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
+    # Without this, Spark would keep a small result in as many pieces as the session has shuffle partitions.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.forecasting.issued import flatten_predictions
 from quotemill.functions.times import local_time
+from quotemill.operators.bars import BAR_PRICES
 from quotemill.operators.columns import conform
 from quotemill.operators.latest import last_quote, last_quote_of_day
 from quotemill.operators.statistics import snapshot_summary
@@ -37,14 +38,6 @@ STORED_MEASURES: Schema = {
     "pe_ratio": "decimal(10,4)",
 }
 
-# What a daily bar calls a quote's prices.
-BAR_PRICES = {
-    "open_price": "opening_price",
-    "price": "closing_price",
-    "high_price": "highest_price",
-    "low_price": "lowest_price",
-}
-
 _SOURCE_QUOTE: Schema = {"source_ts": "timestamp_ntz", "source_seq": WIDE_SEQ}
 _SOURCE_NAMES = {"ts": "source_ts", "seq": "source_seq"}
 
@@ -140,7 +133,8 @@ SERVING_TABLES = {
 
 def company_rows(quotes: DataFrame) -> DataFrame:
     """Code, name and market of each stock's last quote."""
-    return last_quote(quotes, "stock_name", "market").fillna({"market": UNKNOWN_MARKET}).withColumnsRenamed(_SOURCE_NAMES)
+    latest = last_quote(quotes, "stock_name", "market")
+    return latest.fillna({"market": UNKNOWN_MARKET}).withColumnsRenamed(_SOURCE_NAMES)
 
 
 def realtime_rows(quotes: DataFrame) -> DataFrame:

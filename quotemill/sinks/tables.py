@@ -127,10 +127,9 @@ class VersionedTable(_ParquetTable):
 
     def stale_versions(self) -> list[str]:
         """The version folders that no reader needs any more, unfinished ones included."""
-        complete = self._complete_versions()
+        newest = max(map(_number, self._complete_versions()), default=0)
         needed = {folder.split("/")[0] for folder in self._folders().values()}
-        older = [name for name in self.folder.matching("version=*") if complete and _number(name) < _number(complete[-1])]
-        return [name for name in older if name not in needed]
+        return [name for name in self.folder.matching("version=*") if _number(name) < newest and name not in needed]
 
     def _complete_versions(self) -> list[str]:
         markers = self.folder.matching(f"version=*/{COMPLETE_MARKER}")

@@ -2,34 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.schemas import WAREHOUSE_TABLES, ddl
 from quotemill.sources.tables import empty_table, table_path
 from quotemill.workspace import Folder
 
+# Spark files an empty text under this name and reads it back as null. A load date is never null.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class WarehouseTable:
+    """One of the five warehouse tables in ``warehouse_dir``."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, name: str):
+        self.spark = spark
+        self.name = name
+        self.schema = WAREHOUSE_TABLES[name]
+        self.folder = Folder(spark, table_path(warehouse_dir, name))
 
-def write_loads(rows: DataFrame, warehouse_dir: str, name: str) -> None:
-    """Store the loads that ``rows`` hold in place of any with the same ``dt``. Other loads stay."""
-    writer = rows.hint("rebalance", "dt").write.partitionBy("dt").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(table_path(warehouse_dir, name))
+    def read(self) -> DataFrame:
+        """All loads; no rows if there are none yet."""
+        if not self.folder.exists():
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).fillna({"dt": ""})
 
+    def add_loads(self, rows: DataFrame) -> None:
+        """Store those of the loads in ``rows`` that are not there yet. Stored loads stay as they are."""
+        self._writer(rows.where(~F.col("dt").isin(list(self._loads())))).mode("append").parquet(self.folder.path)
 
-def write_empty_load(spark: SparkSession, warehouse_dir: str, name: str, dt: str) -> None:
-    """Store a load without rows, which :func:`write_loads` cannot express."""
-    columns = {column: kind for column, kind in WAREHOUSE_TABLES[name].items() if column != "dt"}
-    partition = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString("dt", dt)
-    empty_table(spark, columns).write.mode("overwrite").parquet(f"{table_path(warehouse_dir, name)}/{partition}")
+    def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+        nothing = empty_table(self.spark, self.schema).drop("dt").write.mode("overwrite")
+        for dt, folder in self._loads().items():
+            if dt in emptied:
+                nothing.parquet(f"{self.folder.path}/{folder}")
 
+    def declare(self, database: str) -> None:
+        """Declare the table as an external one, if it is absent, and make all loads at its location visible."""
+        table = f"{_quoted_name(database)}.{self.name}"
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({ddl(self.schema)})
+                USING parquet PARTITIONED BY (dt) LOCATION {_quoted_text(self.folder.absolute())}"""
+        )
+        if self.folder.exists():
+            self.spark.catalog.recoverPartitions(table)
 
-def declare_table(spark: SparkSession, warehouse_dir: str, database: str, name: str) -> None:
-    """Declare a warehouse table as an external table, if absent, and make all loads at its location visible."""
-    table = f"{_quoted_name(database)}.{name}"
-    location = _quoted_text(Folder(spark, table_path(warehouse_dir, name)).absolute())
-    columns = ddl(WAREHOUSE_TABLES[name])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (dt) LOCATION {location}")
-    if Folder(spark, table_path(warehouse_dir, name)).exists():
-        spark.catalog.recoverPartitions(table)
+    def _loads(self) -> dict[str, str]:
+        """The folder of each stored load."""
+        folders = self.folder.matching("dt=*")
+        return {unquote(folder.removeprefix("dt=")).replace(_EMPTY_PARTITION, ""): folder for folder in folders}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.folder.is_file() or self.folder.matching("*.parquet"):
+            raise ValueError(f"{self.folder.path} holds data that is not partitioned by dt.")
+        return rows.hint("rebalance", "dt").write.partitionBy("dt")
 
 
 def declare_database(spark: SparkSession, warehouse_dir: str, database: str) -> None:
@@ -38,6 +70,11 @@ def declare_database(spark: SparkSession, warehouse_dir: str, database: str) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(database)} LOCATION {location}")
 
 
+def read_declared(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A warehouse table through the catalog."""
+    return spark.table(f"{_quoted_name(database)}.{name}").fillna({"dt": ""})
+
+
 def _quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -53,6 +53,8 @@ class LiveIndustryReport:
             self.report.replace(live_industry_change(self.day_quotes.read(dates), industries))
 
 
-def start_live_industries(quotes: DataFrame, industries: DataFrame, live: LiveIndustryReport, run: Run) -> StreamingQuery:
+def start_live_industries(
+    quotes: DataFrame, industries: DataFrame, live: LiveIndustryReport, run: Run
+) -> StreamingQuery:
     """Follow a stream of raw quotes. ``industries`` is a static frame of each stock's industry."""
     return run.start(for_each_batch(quotes, lambda batch: live.update(batch, industries)))

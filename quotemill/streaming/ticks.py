@@ -91,6 +91,7 @@ class MinuteBars:
         trade_date = F.to_date("minute_start")
         with cached(tick_sends(priced_ticks(messages)).withColumn("trade_date", trade_date)) as sends:
             logged = self.sends.read_stored(self.sends.dates_in(sends))
+            logged = logged.where(F.col("minute_start") >= sends.agg(F.min("minute_start")).scalar())
             earlier = join_lookup(logged, sends.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
             bars = minute_bars(sends.unionByName(earlier)).withColumn("trade_date", trade_date)
             run_together(messages.sparkSession, lambda: self.bars.upsert(bars), lambda: self.sends.append(sends))

@@ -63,7 +63,9 @@ def is_number(value):
 def clean_snapshot(quotes):
     """The clean quotes among the distinct quotes of one snapshot."""
     needed = ("price", "volume", "amount", "change_percent")
-    rows = [row for row in quotes if all(is_number(row[name]) for name in needed) and min(row["price"], row["volume"]) > 0]
+    rows = [
+        row for row in quotes if all(is_number(row[name]) for name in needed) and min(row["price"], row["volume"]) > 0
+    ]
     if len(rows) <= 3:
         return rows
     changes = [printed(row["change_percent"]) for row in rows]

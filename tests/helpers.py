@@ -110,7 +110,9 @@ def run_duckdb(data_dir, statement):
 def assert_same_rows(actual, expected, tolerance=0.0):
     """Compare two lists of dictionaries as multisets. Doubles must be equal unless a tolerance is given."""
     assert len(actual) == len(expected)
-    ordered = [sorted(rows, key=lambda row: _sort_key([row[name] for name in actual[0]])) for rows in (actual, expected)]
+    ordered = [
+        sorted(rows, key=lambda row: _sort_key([row[name] for name in actual[0]])) for rows in (actual, expected)
+    ]
     for found, wanted in zip(*ordered):
         assert _is_same(found, wanted, tolerance), f"\n{found}\nis not\n{wanted}"
 

@@ -28,7 +28,8 @@ def test_a_query_is_shown_or_saved(spark, run, small_dir, tmp_path):
 def test_monitor_forecast_show_and_back_up(spark, run, tmp_path):
     run("monitor --data DATA --store TMP/store --once")
     assert "2030-01-03" in run("forecast --data DATA --store TMP/store --days 2 --today 2030-01-01")
-    assert ServingStore(spark, str(tmp_path / "store")).predictions.read().select("predict_date").distinct().count() == 2
+    predictions = ServingStore(spark, str(tmp_path / "store")).predictions.read()
+    assert predictions.select("predict_date").distinct().count() == 2
     assert "004100" in run("show bar_history --stock-code 004100 --data DATA --store TMP/store")
     with pytest.raises(SystemExit, match="needs --term"):
         run("show search --data DATA --store TMP/store")

@@ -18,7 +18,9 @@ TODAY = date(2025, 7, 4)
 
 
 def points(spark, prices):
-    return history.trailing_history(quotes_frame(spark, [quote(seq, price=float(price)) for seq, price in enumerate(prices)]))
+    return history.trailing_history(
+        quotes_frame(spark, [quote(seq, price=float(price)) for seq, price in enumerate(prices)])
+    )
 
 
 def by_horizon(forecasts, column):
@@ -36,7 +38,11 @@ def test_a_short_history_lists_all_its_prices(spark):
 
 
 def test_scaling(spark):
-    assert values(history.minmax_scale(points(spark, [3, 1, 5])), "point_no", "scaled_price") == [(1, 0.5), (2, 0), (3, 1)]
+    assert values(history.minmax_scale(points(spark, [3, 1, 5])), "point_no", "scaled_price") == [
+        (1, 0.5),
+        (2, 0),
+        (3, 1),
+    ]
     assert values(history.minmax_scale(points(spark, [4, 4])), "scaled_price") == [0, 0]
 
 
@@ -48,7 +54,14 @@ def test_sixty_points_give_no_sample_and_sixty_one_give_one(spark):
 
 @pytest.mark.parametrize(
     ("prices", "confidence"),
-    [([5], 0.5), ([1, 9] * 4 + [1], 0.5), ([5] * 10, 0.95), ([100, 102] * 5, 0.9), ([1, 9] * 5, 0.3), ([1e-300, 1e300] * 5, 0.3)],
+    [
+        ([5], 0.5),
+        ([1, 9] * 4 + [1], 0.5),
+        ([5] * 10, 0.95),
+        ([100, 102] * 5, 0.9),
+        ([1, 9] * 5, 0.3),
+        ([1e-300, 1e300] * 5, 0.3),
+    ],
 )
 def test_confidence_falls_with_volatility(spark, prices, confidence):
     assert values(history.volatility_confidence(points(spark, prices)), "confidence") == [confidence]
@@ -85,10 +98,16 @@ def test_noise_stays_in_bounds_and_follows_the_seed(spark):
 
 @pytest.mark.parametrize(
     ("price", "change", "expected"),
-    [(10.15, -0.29, [10.12, 10.09, 10.06]), (100.0, 0.0, [100.5, 101.0, 101.51]), (100.0, math.nan, [100.5, 101.0, 101.51])],
+    [
+        (10.15, -0.29, [10.12, 10.09, 10.06]),
+        (100.0, 0.0, [100.5, 101.0, 101.51]),
+        (100.0, math.nan, [100.5, 101.0, 101.51]),
+    ],
 )
 def test_compound_forecast_starts_from_the_last_usable_price(spark, price, change, expected):
-    quotes = quotes_frame(spark, [quote(1, price=price, change_percent=change), quote(2, price=math.nan), quote(3, price=0.0)])
+    quotes = quotes_frame(
+        spark, [quote(1, price=price, change_percent=change), quote(2, price=math.nan), quote(3, price=0.0)]
+    )
     forecasts = formulas.compound_forecast(quotes, TODAY, 3, noise=False)
     assert by_horizon(forecasts, "predicted_price") == expected
     assert all(0.3 <= confidence <= 0.5 for confidence in by_horizon(forecasts, "confidence"))
@@ -97,7 +116,8 @@ def test_compound_forecast_starts_from_the_last_usable_price(spark, price, chang
 def test_factor_forecast_by_hand(spark):
     quotes = quotes_frame(spark, [quote(1, price=10.15, change_percent=-0.29)])
     forecasts = formulas.factor_forecast(quotes, TODAY, 99)
-    assert by_horizon(forecasts, "predicted_price") == [9.99, 10.24, 10.4, 10.55, 10.71, 10.86, 11.02, 11.18, 11.34, 11.5]
+    prices = [9.99, 10.24, 10.4, 10.55, 10.71, 10.86, 11.02, 11.18, 11.34, 11.5]
+    assert by_horizon(forecasts, "predicted_price") == prices
     assert by_horizon(forecasts, "confidence") == [0.5, 0.58, 0.66, 0.74, 0.82, 0.9, 0.95, 0.95, 0.95, 0.95]
     assert by_horizon(forecasts, "trend") == ["down"] + ["up"] * 9
     assert [formulas.factor_forecast(quotes, TODAY, *days).count() for days in ([0], [])] == [1, 5]
@@ -113,18 +133,25 @@ def test_factor_forecast_rounds_ties_to_even_and_takes_any_price(spark):
 def test_a_date_that_is_not_covered_lists_those_that_are(spark):
     forecasts = formulas.factor_forecast(quotes_frame(spark, [quote(1)]), TODAY, 2)
     picked = formulas.pick_dates(forecasts, [TODAY, date(2025, 7, 5), date(2025, 7, 5)])
-    assert values(picked, "found", "predicted_price", "available_dates") == [(False, None, "2025-07-05,2025-07-06"), (True, 9.85, None)]
+    assert values(picked, "found", "predicted_price", "available_dates") == [
+        (False, None, "2025-07-05,2025-07-06"),
+        (True, 9.85, None),
+    ]
 
 
 def test_flat_forecasts(spark):
     lists = [[1.0, 1.0, math.nan, None], [0.0, -0.0], [1.0, 1.001], [math.inf], []]
-    issued = [{"forecast_id": n, "predictions": [{"predicted_price": x} for x in prices]} for n, prices in enumerate(lists)]
+    issued = [
+        {"forecast_id": n, "predictions": [{"predicted_price": x} for x in prices]} for n, prices in enumerate(lists)
+    ]
     flags = flag_flat_forecasts(frame(spark, "issued_forecasts", [*issued, *issued, {"forecast_id": 5}]))
     assert [row[2:] for row in values(flags)] == [(2, 1, True), (2, 1, True), (2, 2, False)] + [(0, 0, False)] * 3
 
 
 def test_formula_backtest_by_hand(spark):
-    closes = daily_closes(frame(spark, "stock_daily_quote", [bar(2 * n, close) for n, close in enumerate([8, 10, 10, 20])]))
+    closes = daily_closes(
+        frame(spark, "stock_daily_quote", [bar(2 * n, close) for n, close in enumerate([8, 10, 10, 20])])
+    )
     errors = dict(values(evaluation.formula_backtest(closes), "formula", "mape"))
     assert errors == pytest.approx({"naive": 50.0, "trend": 45.0, "compound": 49.75, "factor": 50.75})
 
@@ -139,4 +166,5 @@ def test_the_job_falls_back_only_when_no_stock_has_a_trend(spark, tmp_path):
     trends = run_default_forecast(quotes_frame(spark, [*single, quote(3, "A", price=20.0)]), stocks, store, 2)
     (nested,) = records(nest_forecasts(trends))
     assert [step["predict_date"] for step in nested["predictions"]] == ["2025-06-24", "2025-06-25"]
-    assert values(store.predictions.read_stored(), "stock_name", "current_price") == [("listed", 20)] * 2 + [("name B", 10)] * 2
+    found = values(store.predictions.read_stored(), "stock_name", "current_price")
+    assert found == [("listed", 20)] * 2 + [("name B", 10)] * 2

@@ -79,7 +79,11 @@ def test_times_must_be_real_and_fully_written(spark):
 def test_a_time_that_the_session_zone_skips_is_kept(spark):
     skipped = spark.range(1).select(times.local_time(datetime(2025, 3, 9, 2, 30, 15, 250)).alias("ts"))
     shown = skipped.select(times.start_of_hour("ts"), times.start_of_minute("ts"), times.format_time("ts"))
-    assert list(records(shown)[0].values()) == [datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 2, 30), "2025-03-09 02:30:15"]
+    assert list(records(shown)[0].values()) == [
+        datetime(2025, 3, 9, 2),
+        datetime(2025, 3, 9, 2, 30),
+        "2025-03-09 02:30:15",
+    ]
 
 
 def test_identifiers_resolve_only_in_whole_known_spellings(spark):

@@ -33,14 +33,22 @@ def test_snapshot_summary_by_hand(spark):
 
 
 def test_the_earlier_quote_wins_both_extremes_in_a_tie(spark):
-    rows = [quote(2, "B", snapshot_id=1), quote(1, "Z", snapshot_id=1, change_percent=-0.0), quote(3, "A", snapshot_id=1)]
+    rows = [
+        quote(2, "B", snapshot_id=1),
+        quote(1, "Z", snapshot_id=1, change_percent=-0.0),
+        quote(3, "A", snapshot_id=1),
+    ]
     assert values(statistics.growth_extremes(quotes_frame(spark, rows))) == [(1, "name Z", 0.0, "name Z", 0.0)]
 
 
 def test_a_null_market_is_a_sector_of_its_own(spark):
     rows = [quote(seq, snapshot_id=1, market=name) for seq, name in enumerate(["sz", "SZ", None])]
     sectors = statistics.sector_analysis(quotes_frame(spark, rows))
-    assert values(sectors, "market_code", "sector", "total_market_cap") == [(None, "沪市", 0), ("SZ", "沪市", 0), ("sz", "深市", 0)]
+    assert values(sectors, "market_code", "sector", "total_market_cap") == [
+        (None, "沪市", 0),
+        ("SZ", "沪市", 0),
+        ("sz", "深市", 0),
+    ]
 
 
 def test_overview_of_missing_and_overflowing_values(spark):
@@ -67,7 +75,12 @@ def test_a_board_longer_than_sparks_own_trimming_is_still_exact(spark):
 
 
 def test_lookup_uses_only_the_current_snapshot_and_its_first_quote(spark):
-    rows = [quote(1, "A", ts=at(9)), quote(2, "B", ts=at(5)), quote(3, "B", snapshot_id=2, ts=at(9)), quote(4, "A", ts=at())]
+    rows = [
+        quote(1, "A", ts=at(9)),
+        quote(2, "B", ts=at(5)),
+        quote(3, "B", snapshot_id=2, ts=at(9)),
+        quote(4, "A", ts=at()),
+    ]
     stocks = frame(spark, "watchlist", [{"stock_code": "A"}, {"stock_code": "B"}])
     found = latest.look_up_quotes(latest.current_snapshot(quotes_frame(spark, rows)), stocks)
     assert values(found, "stock_code", "found", "seq") == [("A", False, None), ("B", True, 2)]
@@ -112,14 +125,21 @@ def test_quantiles_lie_at_their_ranks(spark, data_dir):
 def test_coverage_is_exact_for_small_hours(spark, data_dir):
     hours = brute_force.grouped(load(data_dir, "quotes"), lambda row: row["ts"].replace(minute=0, second=0))
     expected = [
-        (hour, len(rows), max(row["ts"] for row in rows), *[len({row[name] for row in rows}) for name in ("stock_code", "snapshot_id")])
+        (
+            hour,
+            len(rows),
+            max(row["ts"] for row in rows),
+            *[len({row[name] for row in rows}) for name in ("stock_code", "snapshot_id")],
+        )
         for hour, rows in sorted(hours.items())
     ]
     assert values(market.feed_coverage_estimate(spark, data_dir)) == expected
 
 
 def test_coverage_of_a_large_hour_is_close_and_ignores_repeats(spark):
-    quotes = spark.range(200_000).selectExpr("TIMESTAMP_NTZ '2025-06-23 09:30:00' AS ts", "string(id) AS stock_code", "id DIV 2 AS snapshot_id")
+    quotes = spark.range(200_000).selectExpr(
+        "TIMESTAMP_NTZ '2025-06-23 09:30:00' AS ts", "string(id) AS stock_code", "id DIV 2 AS snapshot_id"
+    )
     (estimates,) = values(statistics.feed_coverage(quotes), "approx_stocks", "approx_snapshots")
     assert estimates == pytest.approx((200_000, 100_000), rel=0.03)
     repeated = quotes.union(quotes).repartition(5)
@@ -127,7 +147,11 @@ def test_coverage_of_a_large_hour_is_close_and_ignores_repeats(spark):
 
 
 def test_the_watchlist_restricts_by_symbol_and_names_by_code(spark):
-    stocks = frame(spark, "watchlist", [{"stock_code": "1", "market": "sh", "stock_name": " 甲"}, {"stock_code": "2", "market": "sz"}])
+    stocks = frame(
+        spark,
+        "watchlist",
+        [{"stock_code": "1", "market": "sh", "stock_name": " 甲"}, {"stock_code": "2", "market": "sz"}],
+    )
     quotes = quotes_frame(spark, [quote(1, "1", symbol="bj1"), quote(2, "2"), quote(3, "3", symbol="sh1")])
     assert values(watchlist.restrict_to_watchlist(quotes, stocks), "seq") == [2, 3]
     named = watchlist.attach_names(quotes, stocks)

@@ -9,17 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.jobs.history_files import archive_bars, backfill_history, bar_archive, export_history
-from quotemill.jobs.warehouse import BARS, count_loads, load_daily_bars, publish_reports, set_up_warehouse
+from quotemill.jobs.warehouse import BARS, COMPANIES, count_loads, load_daily_bars, publish_reports, set_up_warehouse
 from quotemill.operators import bars, companies, industries, ownership
 from quotemill.operators.components import connected_components
-from quotemill.sinks.warehouse import write_loads
+from quotemill.sinks.warehouse import WarehouseTable
 from quotemill.sources.history_csv import HEADER, good_lines, load_history_files, parse_lines
 from quotemill.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import at, bar, frame, quote, quotes_frame, values
 
-COMPANIES = "stock_company_info"
-
 
 def day(offset):
     return at(days=offset).date()
@@ -31,7 +29,13 @@ def company(code, industry, dt="2025-01-01", **details):
 
 def holding(code, name, ratio, report=0, dt="2025-01-01"):
     stake = None if ratio is None else Decimal(ratio)
-    return {"stock_code": code, "report_date": day(report), "shareholder_name": name, "shareholding_ratio": stake, "dt": dt}
+    return {
+        "stock_code": code,
+        "report_date": day(report),
+        "shareholder_name": name,
+        "shareholding_ratio": stake,
+        "dt": dt,
+    }
 
 
 def test_the_latest_load_supplies_the_whole_company(spark):
@@ -71,7 +75,10 @@ def test_history_needs_both_bounds_to_be_a_range(spark):
     stored = frame(spark, BARS, [bar(index, 1, code) for index in range(120) for code in "AB"])
     assert values(bars.bar_history(stored, ["A"], start=day(110)), "trade_date") == [day(n) for n in range(20, 120)]
     assert bars.bar_history(stored, None, day(0), day(119)).count() == 240
-    assert values(bars.bar_history(stored, ["B"], day(3), day(4)), "trade_date", "recency") == [(day(3), 2), (day(4), 1)]
+    assert values(bars.bar_history(stored, ["B"], day(3), day(4)), "trade_date", "recency") == [
+        (day(3), 2),
+        (day(4), 1),
+    ]
     assert values(bars.bars_on_date(stored, day(3), "B"), "stock_code") == ["B"]
 
 
@@ -84,7 +91,9 @@ def test_equal_means_share_a_rank_even_if_doubles_would_differ(spark):
 
 
 def test_a_refiled_list_replaces_the_first(spark):
-    refiled = [holding("A", name, ratio, dt="2025-02-01") for name, ratio in [("x", 7), ("y", 7), ("z", None), ("x", 7)]]
+    refiled = [
+        holding("A", name, ratio, dt="2025-02-01") for name, ratio in [("x", 7), ("y", 7), ("z", None), ("x", 7)]
+    ]
     loads = frame(spark, "shareholder_structure", [holding("A", "old", 90), *refiled])
     assert values(ownership.shareholder_concentration(loads)) == [("A", day(0), 3, None, 14, "y", 7)]
 
@@ -119,7 +128,7 @@ def test_setting_up_again_keeps_loads_and_finds_new_ones(spark, tmp_path):
     first = {BARS: frame(spark, BARS, [bar(0, 1), bar(0, 1), bar(1, 1, dt="007"), bar(1, 1, dt="a/b:c")])}
     for _ in range(2):
         set_up_warehouse(spark, location, "loads", first)
-    write_loads(frame(spark, COMPANIES, [company("A", None)]), location, COMPANIES)
+    WarehouseTable(spark, location, COMPANIES).add_loads(frame(spark, COMPANIES, [company("A", None)]))
     set_up_warehouse(spark, location, "loads")
     expected = [(COMPANIES, "2025-01-01", 1), (BARS, "007", 1), (BARS, "2025-06-23", 2), (BARS, "a/b:c", 1)]
     assert values(count_loads(spark, "loads")) == expected
@@ -127,8 +136,15 @@ def test_setting_up_again_keeps_loads_and_finds_new_ones(spark, tmp_path):
 
 
 def test_a_replaced_bar_leaves_its_old_load_and_other_loads_stay_untouched(spark, tmp_path):
-    stored = [bar(-5, 1), bar(0, 2, dt="2025-07-01"), bar(0, 3, "B"), bar(1, 4, dt="2025-07-02"), bar(9, 5, dt="2025-07-02")]
-    write_loads(frame(spark, BARS, stored), str(tmp_path), BARS)
+    stored = [
+        bar(-5, 1),
+        bar(0, 2, dt="2025-07-01"),
+        bar(0, 3, "B"),
+        bar(1, 4, dt="2025-07-02"),
+        bar(9, 5, dt="2025-07-02"),
+    ]
+    stored += [bar(0, 6, dt=""), bar(0, 6, dt="a/b")]
+    WarehouseTable(spark, str(tmp_path), BARS).add_loads(frame(spark, BARS, stored))
     untouched = sorted(tmp_path.glob("*/dt=2025-06-18/*"))
     quotes = quotes_frame(spark, [quote(1, price=7.0), quote(2, price=8.005), quote(3, price=None, ts=at(days=1))])
     for _ in range(2):
@@ -143,9 +159,15 @@ def test_a_replaced_bar_leaves_its_old_load_and_other_loads_stay_untouched(spark
     assert sorted(tmp_path.glob("*/dt=2025-06-18/*")) == untouched
 
 
+def test_an_unpartitioned_table_is_not_loaded_into(spark, tmp_path):
+    frame(spark, BARS, [bar(0, 1)]).write.parquet(str(tmp_path / f"{BARS}.parquet"))
+    with pytest.raises(ValueError, match="not partitioned"):
+        load_daily_bars(quotes_frame(spark, [quote(1)]), str(tmp_path))
+
+
 def test_reports_see_the_loaded_feed_and_a_rerun_replaces_them(spark, tmp_path):
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "reports")
-    write_loads(frame(spark, COMPANIES, [company("000001", "seeds")]), warehouse, COMPANIES)
+    WarehouseTable(spark, warehouse, COMPANIES).add_loads(frame(spark, COMPANIES, [company("000001", "seeds")]))
     for days in range(2):
         load_daily_bars(quotes_frame(spark, [quote(days, price=10.0 + days, ts=at(days=days))]), warehouse)
         reports = publish_reports(spark, warehouse, output)
@@ -156,7 +178,11 @@ def test_reports_see_the_loaded_feed_and_a_rerun_replaces_them(spark, tmp_path):
 
 def test_an_export_reads_back_whole_and_is_a_valid_history_file(spark, tmp_path):
     name = ' 农,"A"\\ '
-    stored = frame(spark, BARS, [bar(n, None if n == 4 else n, trading_amount=Decimal(10**10)) for n in range(5)] + [bar(0, 0, "B")])
+    stored = frame(
+        spark,
+        BARS,
+        [bar(n, None if n == 4 else n, trading_amount=Decimal(10**10)) for n in range(5)] + [bar(0, 0, "B")],
+    )
     stocks = frame(spark, "watchlist", [{"stock_code": "000001", "stock_name": name}])
     export = export_history(stored, stocks, str(tmp_path), 2, date(2025, 7, 5))
     expected = [("000001", name, day(3), 3.0), ("000001", name, day(4), None), ("B", "B", day(0), 0.0)]
@@ -170,12 +196,20 @@ def test_an_export_reads_back_whole_and_is_a_valid_history_file(spark, tmp_path)
 
 def test_backfill_adds_only_missing_days_and_a_rerun_adds_nothing(spark, tmp_path):
     def history_file(file_id, exported, *lines):
-        return {"file_id": file_id, "file_name": f"{file_id}.csv", "exported_at": at(exported), "csv_text": "\n".join(lines)}
+        return {
+            "file_id": file_id,
+            "file_name": f"{file_id}.csv",
+            "exported_at": at(exported),
+            "csv_text": "\n".join(lines),
+        }
 
     def line(offset, close):
         return f"000001,n,{day(offset)},,{close},,,,"
 
-    files = [history_file(1, 9, line(0, 7), line(40, 1), line(40, 2), "broken"), history_file(2, 0, line(40, 3), line(1, 4))]
+    files = [
+        history_file(1, 9, line(0, 7), line(40, 1), line(40, 2), "broken"),
+        history_file(2, 0, line(40, 3), line(1, 4)),
+    ]
     archive = bar_archive(spark, str(tmp_path / "bars"))
     archive_bars(frame(spark, BARS, [bar(0, None)]), archive, "warehouse")
     for _ in range(2):
