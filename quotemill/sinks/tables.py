@@ -6,6 +6,7 @@ is written to a new folder each time, and a growing one is only appended to. Eac
 
 from __future__ import annotations
 
+import secrets
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Sequence
@@ -163,7 +164,7 @@ class AppendOnlyTable(_ParquetTable):
     """A plain Parquet folder whose rows never change once they are written."""
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        append_files(self._writer(rows), self.folder.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose keys are not stored yet, so a rerun, even after a partial write, doubles nothing."""
@@ -176,5 +177,14 @@ class AppendOnlyTable(_ParquetTable):
         return {folder.rpartition("=")[2]: folder for folder in self.folder.matching(f"{self.layout.partition_by}=*")}
 
 
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a folder.
+
+    Hadoop stages every job under the same attempt number and publishes all that it finds there, even the output of
+    a job that was killed. A number of its own keeps this write apart.
+    """
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).mode("append").parquet(path)
+
+
 def _number(folder: str) -> int:
     return int(folder.split("/")[0].removeprefix("version="))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import WAREHOUSE_TABLES, ddl
+from quotemill.sinks.tables import append_files
 from quotemill.sources.tables import empty_table, table_path
 from quotemill.workspace import Folder
 
@@ -33,7 +34,7 @@ class WarehouseTable:
 
     def add_loads(self, rows: DataFrame) -> None:
         """Store those of the loads in ``rows`` that are not there yet. Stored loads stay as they are."""
-        self._writer(rows.where(~F.col("dt").isin(list(self._loads())))).mode("append").parquet(self.folder.path)
+        append_files(self._writer(rows.where(~F.col("dt").isin(list(self._loads())))), self.folder.path)
 
     def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows."""
