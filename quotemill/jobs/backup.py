@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from quotemill.session import run_together
 from quotemill.sinks.csv_files import read_csv, write_csv
 from quotemill.sinks.serving import SERVING_TABLES, ServingStore
-from quotemill.sinks.tables import COMPLETE_MARKER
 from quotemill.sources.tables import empty_table
 from quotemill.workspace import Folder
 
+# Written last, this file shows that a backup is finished and lists its tables.
+CONTENTS_FILE = "_tables.txt"
+
 _FINDINGS = {"table_name": "string", "backup_name": "string", "row_count": "bigint", "differing_rows": "bigint"}
 
 
@@ -59,6 +61,6 @@ def back_up(store: ServingStore, backup_dir: str, as_of: datetime | None = None)
         return rows
 
     written = run_together(store.spark, *[partial(back_up_table, table) for table in store.tables])
-    target.touch(COMPLETE_MARKER)
     sources = {table: rows for table, rows in zip(store.tables, written) if rows is not None}
+    target.write_text(CONTENTS_FILE, "\n".join(sources))
     return Backup(store.spark, name, target.path, sources)

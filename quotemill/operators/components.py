@@ -6,11 +6,13 @@ length of its chains. A node's least neighbour is an aggregate, so no task holds
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.groups import join_lookup
-from quotemill.workspace import materialize
+from quotemill.workspace import Folder, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,11 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves, and so nodes that link only to themselves, have no row.
     """
+    spark = links.sparkSession
+    scratch = Folder(spark, new_folder(spark, "components"))
     pairs = links.toDF("one", "other").where("one != other")
-    edges = materialize(pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct())
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("neighbour", "root")
+    edges = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct()
+    for step in count():
+        # A checkpoint would keep Spark's size estimate, which joins multiply in every pass until planning stalls.
+        edges.write.parquet(f"{scratch.path}/{step}")
+        edges = spark.read.schema(edges.schema).parquet(f"{scratch.path}/{step}")
+        if step:
+            scratch.remove(str(step - 1))
+        if _is_forest_of_stars(edges):
+            return edges.withColumnRenamed("neighbour", "root")
+        edges = _small_star(_large_star(edges))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

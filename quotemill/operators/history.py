@@ -32,10 +32,15 @@ def trailing_history(clean: DataFrame, length: int = HISTORY_LENGTH) -> DataFram
     return newest.select("stock_code", point_no.alias("point_no"), "seq", "ts", "price")
 
 
-def extend_history(history: DataFrame, clean: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """The history after more clean quotes. A late point takes its place by time; a replayed one changes nothing."""
-    points = history.select(*POINT_COLUMNS).unionByName(trailing_history(clean, length).select(*POINT_COLUMNS))
-    return trailing_history(points.repartition("stock_code").dropDuplicates(["stock_code", "seq"]), length)
+def merge_histories(history: DataFrame, recent: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Two results of :func:`trailing_history` as one. A late point takes its place by time; a repeated one counts once.
+
+    Only the stocks in ``recent`` are sorted again. Both sides are bounded, so one shuffle by stock serves all steps.
+    """
+    moved = recent.where(F.col("point_no") == 1).select("stock_code")
+    points = history.join(moved, "stock_code", "left_semi").unionByName(recent).select(*POINT_COLUMNS)
+    merged = trailing_history(points.repartition("stock_code").distinct(), length)
+    return merged.unionByName(history.join(moved, "stock_code", "left_anti"))
 
 
 def price_series(history: DataFrame) -> DataFrame:

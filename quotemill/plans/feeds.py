@@ -11,7 +11,7 @@ from quotemill.operators.feeds import latest_prices
 from quotemill.operators.profile import profile_tables
 from quotemill.schemas import TABLES
 from quotemill.sources import delimited, json_quotes
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_table, table_path
 from quotemill.sources.ticks import priced_ticks
 
 
@@ -72,5 +72,5 @@ def latest_price_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, column names and a five-row preview of every table."""
-    return profile_tables({name: read_table(spark, data_dir, name) for name in TABLES})
+    """Row count, column names and a five-row preview of every table, as it is stored."""
+    return profile_tables({name: spark.read.parquet(table_path(data_dir, name)) for name in TABLES})

@@ -6,6 +6,7 @@ is written to a new folder each time, and a growing one is only appended to. Eac
 
 from __future__ import annotations
 
+import json
 import secrets
 import time
 from abc import ABC, abstractmethod
@@ -23,7 +24,8 @@ from quotemill.session import cached
 from quotemill.sources.tables import empty_table
 from quotemill.workspace import Folder
 
-COMPLETE_MARKER = "_COMPLETE"
+# Written last, this file completes a version. It names the folder that holds each partition.
+INDEX_FILE = "_folders.json"
 # How long a replaced version stays readable for the queries that started on it.
 RETENTION_SECONDS = 900
 
@@ -32,8 +34,8 @@ RETENTION_SECONDS = 900
 class Layout:
     """What a table holds and how updates apply to it; see :func:`quotemill.operators.upsert.upsert`.
 
-    ``bookkeeping`` columns are stored but not shown to readers. ``partition_by`` names a date column that follows
-    from the keys.
+    ``bookkeeping`` columns are stored but not shown to readers. ``partition_by`` names a column that follows from
+    the keys and holds a period, such as the date, so the calendar bounds the number of partitions.
     """
 
     columns: Schema
@@ -54,54 +56,56 @@ class _ParquetTable(ABC):
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self.folder = Folder(spark, str(path))
+        self.folder = Folder(spark, path)
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        return self.read_stored(dates).select(*self.layout.columns)
+        return self.read_stored(partitions).select(*self.layout.columns)
 
-    def read_stored(self, dates: Collection[str] | None = None) -> DataFrame:
+    def read_stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`read`, with the bookkeeping columns."""
-        return self._scan([folder for day, folder in self._folders().items() if dates is None or day in dates])
+        folders = [folder for name, folder in self._folders().items() if partitions is None or name in partitions]
+        if not folders:
+            return empty_table(self.spark, self.layout.stored)
+        reader = self.spark.read.schema(ddl(self.layout.stored)).option("basePath", self.folder.path)
+        return reader.parquet(*[f"{self.folder.path}/{folder}" for folder in folders]).select(*self.layout.stored)
 
-    def dates_in(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` belong to, which the calendar keeps few; None if the table has none."""
-        if not self.layout.partition_by:
-            return None
-        return {day for (day,) in rows.select(F.col(self.layout.partition_by).cast("string")).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions of this table that ``rows`` belong to."""
+        return {name for (name,) in rows.select(F.col(self.layout.partition_by).cast("string")).distinct().collect()}
 
     @abstractmethod
     def _folders(self) -> dict[str, str]:
         """The folder that holds each partition's current rows. An unpartitioned table has one nameless partition."""
 
+    def _folders_in(self, prefix: str) -> dict[str, str]:
+        if not self.layout.partition_by:
+            return {"": prefix}
+        folders = self.folder.matching(f"{prefix}{self.layout.partition_by}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
+
     @contextmanager
     def _stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The stored rows of the partitions that ``rows`` belong to. If finding those reads ``rows``, they are kept."""
         if self.layout.partition_by and self._folders():
             with cached(rows):
-                yield self.read_stored(self.dates_in(rows))
+                yield self.read_stored(self.partitions_of(rows))
         else:
             yield self.read_stored()
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.layout.stored)
-        reader = self.spark.read.schema(ddl(self.layout.stored)).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{folder}" for folder in folders]).select(*self.layout.stored)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, day = conform(rows, self.layout.stored), self.layout.partition_by
-        if not day:
+        rows, period = conform(rows, self.layout.stored), self.layout.partition_by
+        if not period:
             return rows.write
-        # Rebalancing gives a small date one file and divides a large one among tasks; sorting lets lookups skip rows.
-        return rows.hint("rebalance", day).sortWithinPartitions(day, *self.layout.keys).write.partitionBy(day)
+        # Rebalancing gives a small period one file and divides a large one among tasks; sorting lets lookups skip rows.
+        return rows.hint("rebalance", period).sortWithinPartitions(period, *self.layout.keys).write.partitionBy(period)
 
 
 class VersionedTable(_ParquetTable):
-    """A table whose rows change. Each write goes to a new ``version=N`` folder that counts once it is marked complete.
+    """A table whose rows change. Each write goes to a new ``version=N`` folder that counts once it is complete.
 
-    A partitioned table writes only the dates that changed. Replaced versions are removed after the retention time,
-    but only those that this object wrote; :meth:`stale_versions` lists what earlier runs left behind.
+    A partitioned table writes only the partitions that changed. Replaced versions are removed after the retention
+    time, but only those that this object wrote; :meth:`stale_versions` lists what earlier runs left behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, retention_seconds: float = RETENTION_SECONDS):
@@ -112,44 +116,42 @@ class VersionedTable(_ParquetTable):
 
     def create(self) -> None:
         """Store the table's schema without rows, unless the table exists."""
-        if not self._complete_versions():
+        if not self._current_version():
             self._commit(empty_table(self.spark, self.layout.stored).write)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table or, if it is partitioned, the whole of their dates."""
+        """Make ``rows`` the whole table or, if it is partitioned, the whole of their partitions."""
         self._commit(self._writer(rows))
 
     def upsert(self, updates: DataFrame) -> None:
-        """Insert or update by key, reading and rewriting only the dates that the updates touch."""
+        """Insert or update by key, reading and rewriting only the partitions that the updates touch."""
         layout = self.layout
         updates = conform(updates, layout.stored)
         with self._stored_beside(updates) as stored:
             self.replace(upsert(stored, updates, layout.keys, layout.version, layout.keep))
 
     def stale_versions(self) -> list[str]:
-        """The version folders that no reader needs any more, unfinished ones included."""
-        newest = max(map(_number, self._complete_versions()), default=0)
+        """The folders of earlier versions that no new reader needs, unfinished ones included."""
+        versions, current = self._versions(), self._current_version()
         needed = {folder.split("/")[0] for folder in self._folders().values()}
-        return [name for name in self.folder.matching("version=*") if _number(name) < newest and name not in needed]
+        return [name for name in versions[: versions.index(current)] if name not in needed] if current else []
 
-    def _complete_versions(self) -> list[str]:
-        markers = self.folder.matching(f"version=*/{COMPLETE_MARKER}")
-        return sorted((marker.split("/")[0] for marker in markers), key=_number)
+    def _versions(self) -> list[str]:
+        return sorted(self.folder.matching("version=*"), key=_number)
+
+    def _current_version(self) -> str | None:
+        return next((name for name in reversed(self._versions()) if self.folder.exists(f"{name}/{INDEX_FILE}")), None)
 
     def _folders(self) -> dict[str, str]:
-        complete = self._complete_versions()
-        if not self.layout.partition_by:
-            return {"": version for version in complete[-1:]}
-        oldest_first = sorted(self.folder.matching(f"version=*/{self.layout.partition_by}=*"), key=_number)
-        return {folder.rpartition("=")[2]: folder for folder in oldest_first if folder.split("/")[0] in complete}
+        current = self._current_version()
+        return json.loads(self.folder.read_text(f"{current}/{INDEX_FILE}")) if current else {}
 
     def _commit(self, writer: DataFrameWriter) -> None:
-        version = f"version={max(map(_number, self.folder.matching('version=*')), default=0) + 1}"
+        version = f"version={max(map(_number, self._versions()), default=0) + 1}"
         writer.parquet(f"{self.folder.path}/{version}")
-        self.folder.touch(f"{version}/{COMPLETE_MARKER}")
-        if self._written:
-            self._remove_own_stale_versions()
+        self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(self._folders() | self._folders_in(f"{version}/")))
         self._written.add(version)
+        self._remove_own_stale_versions()
 
     def _remove_own_stale_versions(self) -> None:
         now = time.monotonic()
@@ -168,13 +170,17 @@ class AppendOnlyTable(_ParquetTable):
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose keys are not stored yet, so a rerun, even after a partial write, doubles nothing."""
-        with self._stored_beside(rows) as stored:
-            self.append(rows.join(stored, list(self.layout.keys), "left_anti"))
+        if not self._folders():
+            self.append(rows)
+            return
+        keys = list(self.layout.keys)
+        with cached(rows), self._stored_beside(rows) as stored:
+            # Where keys grow with time, this lets the scan skip all older files by their statistics.
+            candidates = stored.where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+            self.append(rows.join(candidates, keys, "left_anti"))
 
     def _folders(self) -> dict[str, str]:
-        if not self.layout.partition_by:
-            return {"": ""} if self.folder.exists() else {}
-        return {folder.rpartition("=")[2]: folder for folder in self.folder.matching(f"{self.layout.partition_by}=*")}
+        return self._folders_in("") if self.folder.exists() else {}
 
 
 def append_files(writer: DataFrameWriter, path: str) -> None:
@@ -186,5 +192,5 @@ def append_files(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).mode("append").parquet(path)
 
 
-def _number(folder: str) -> int:
-    return int(folder.split("/")[0].removeprefix("version="))
+def _number(version: str) -> int:
+    return int(version.removeprefix("version="))

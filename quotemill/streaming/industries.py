@@ -47,7 +47,7 @@ class LiveIndustryReport:
     def update(self, quotes: DataFrame, industries: DataFrame) -> None:
         """Take in quotes and recompute the days that they fall on."""
         with cached(last_quote_of_day(drop_nonpositive(null_non_finite(quotes)), *_MEASURES)) as latest:
-            dates = self.day_quotes.dates_in(latest)
+            dates = self.day_quotes.partitions_of(latest)
             self.day_quotes.upsert(latest)
         if dates:
             self.report.replace(live_industry_change(self.day_quotes.read(dates), industries))

@@ -37,8 +37,8 @@ _BARS = Layout(
         "total_volume": "bigint",
     },
     keys=MINUTE_KEY,
-    bookkeeping={"trade_date": "date"},
-    partition_by="trade_date",
+    bookkeeping={"hour": "string"},
+    partition_by="hour",
 )
 
 
@@ -89,11 +89,12 @@ class MinuteBars:
     def update(self, messages: DataFrame) -> None:
         """Recompute the minutes that the messages touch, however old. A batch that is logged twice counts once."""
         trade_date = F.to_date("minute_start")
+        hour = F.format_string("%sT%02d", trade_date.cast("string"), F.hour("minute_start"))
         with cached(tick_sends(priced_ticks(messages)).withColumn("trade_date", trade_date)) as sends:
-            logged = self.sends.read_stored(self.sends.dates_in(sends))
+            logged = self.sends.read_stored(self.sends.partitions_of(sends))
             logged = logged.where(F.col("minute_start") >= sends.agg(F.min("minute_start")).scalar())
             earlier = join_lookup(logged, sends.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
-            bars = minute_bars(sends.unionByName(earlier)).withColumn("trade_date", trade_date)
+            bars = minute_bars(sends.unionByName(earlier)).withColumn("hour", hour)
             run_together(messages.sparkSession, lambda: self.bars.upsert(bars), lambda: self.sends.append(sends))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,34 +39,49 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Folder:
-    """A path on any file system that Hadoop supports."""
+    """A path on any file system that Hadoop supports. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
         """The path with its scheme and from the root."""
-        return self._files.makeQualified(self._to_path(self.path)).toString()
+        return self._files.makeQualified(self._at("")).toString()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._to_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._to_path(self.path))
+        return self._files.isFile(self._at(""))
 
     def matching(self, pattern: str) -> list[str]:
-        """The relative paths below this folder that match a glob pattern."""
+        """The names that match a glob pattern."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
-
-    def touch(self, name: str) -> None:
-        """Create an empty file in this folder."""
-        self._files.create(self._to_path(f"{self.path}/{name}")).close()
+        found = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        if not found:
+            return []
+        paths = self._jvm.scala.Predef.genericWrapArray(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        # Joined inside the JVM, any number of paths costs one call.
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths.mkString("\0").split("\0")]
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._at(f"{name}.draft")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._at(name)):
+            raise OSError(f"Could not create {self.path}/{name}.")
 
     def remove(self, name: str) -> None:
         """Remove a subfolder that the caller created."""
-        self._files.delete(self._to_path(f"{self.path}/{name}"), True)
+        self._files.delete(self._at(name), True)
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -123,6 +123,11 @@ def test_long_chains_and_a_hub_are_components(spark):
     assert_components(spark, chains + [(9999, node) for node in range(2000, 2300)])
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    members = connected_components(spark.range(30_000).selectExpr("id", "id + 1"))
+    assert values(members.groupBy("root").count()) == [(0, 30_000)]
+
+
 def test_setting_up_again_keeps_loads_and_finds_new_ones(spark, tmp_path):
     location = str(tmp_path / "the team's warehouse")
     first = {BARS: frame(spark, BARS, [bar(0, 1), bar(0, 1), bar(1, 1, dt="007"), bar(1, 1, dt="a/b:c")])}
