@@ -22,7 +22,7 @@ from quotemill.operators.companies import current_industries
 from quotemill.plans import feeds, forecasts, history_files, market, series, serving, streams, warehouse
 from quotemill.schemas import TICK_MESSAGES, WAREHOUSE_TABLES
 from quotemill.session import build_session
-from quotemill.sinks.database import RealtimeDatabase
+from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase
 from quotemill.sinks.serving import ServingStore
 from quotemill.sources.history_csv import load_history_files
 from quotemill.sources.tables import read_table, stream_files, stream_table
@@ -62,6 +62,7 @@ OPTIONS = {
     "--files": {"required": True, "help": "folder of history CSV files"},
     "--quarantine": {"required": True, "help": "folder for rejected lines"},
     "--url": {"required": True, "help": "JDBC address of the serving database"},
+    "--since": {"type": date.fromisoformat, "metavar": "DATE", "help": "leave out earlier bars and predictions"},
     "--topic": {"required": True, "help": "folder that holds the topic, or with --kafka the topic's name"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "--checkpoint": {"required": True, "help": "folder in which the stream saves its position"},
@@ -199,9 +200,14 @@ def retrain(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def sync_database(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the latest-quote table of a relational database current."""
-    database = RealtimeDatabase(spark, args.url)
-    database.create_table()
-    return _run(args).start(for_each_batch(_stream(spark, args, "quotes"), database.save))
+    database = ServingDatabase(spark, args.url)
+    database.create_table(REALTIME_TABLE)
+    return _run(args).start(for_each_batch(_stream(spark, args, "quotes"), database.save_realtime))
+
+
+def mirror_database(spark: SparkSession, args: Namespace) -> None:
+    """Bring all five serving tables in a relational database up to date with the store."""
+    ServingDatabase(spark, args.url).mirror(ServingStore(spark, args.store), args.since)
 
 
 _PACE = ("--once", "--every", "--files-per-batch")
@@ -227,6 +233,7 @@ COMMANDS = {
     live_industries: ("--data", "--output", *_STREAM),
     retrain: ("--data", "--output", "--seed", *_STREAM),
     sync_database: ("--data", "--url", *_STREAM),
+    mirror_database: ("--store", "--url", "--since"),
 }
 
 

@@ -1,4 +1,4 @@
-"""The latest-quote table in a relational database, reached through JDBC.
+"""The serving tables in a relational database, reached through JDBC.
 
 Executors write a batch to a staging table in parallel; one transaction inside the database then applies it. The
 statements are plain SQL that needs no vendor's upsert syntax.
@@ -9,23 +9,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.schemas import Schema
 from quotemill.session import runs_in_one_process
-from quotemill.sinks.serving import REALTIME, realtime_rows
+from quotemill.sinks.serving import SERVING_TABLES, ServingStore, realtime_rows
 
 DATABASE_SETTING = "spark.quotemill.database.url"
-TABLE = "stock_realtime"
-
-# The longest texts that the table takes, in characters.
-MAX_LENGTHS = {"stock_code": 10, "stock_name": 50}
-
-# ``code_hash`` follows from the code. It lets readers divide the table into ranges, and it keeps apart codes that
+REALTIME_TABLE = "stock_realtime"
+
+# The longest text that each column takes, in characters.
+MAX_LENGTHS = {
+    "stock_code": 10,
+    "stock_name": 50,
+    "market": 10,
+    "industry": 100,
+    "predictor_type": 20,
+    "top_growth_stock": 50,
+    "bottom_growth_stock": 50,
+}
+
+# A column that follows from a row's key. It lets readers divide a table into ranges, and it keeps apart codes that
 # differ only in what a collation ignores, such as trailing spaces.
-_COLUMNS = {"code_hash": "int", **REALTIME.stored}
-_KEY = ("code_hash", "stock_code")
+KEY_HASH = "key_hash"
 
 
 def database_url(spark: SparkSession) -> str:
@@ -39,8 +48,8 @@ def database_url(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true"
 
 
-class RealtimeDatabase:
-    """Keeps one row per stock in the database at ``url``. ``options`` are JDBC properties such as the user."""
+class ServingDatabase:
+    """The database at ``url``. ``options`` are JDBC properties such as the user; ``connections`` bounds the load."""
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 10):
         self.spark = spark
@@ -48,42 +57,60 @@ class RealtimeDatabase:
         self.options = dict(options or {})
         self.connections = connections
 
-    def create_table(self) -> None:
-        """Create the table with its unique key, if it is absent."""
+    def create_table(self, table: str) -> None:
+        """Create a serving table with its unique key, if it is absent."""
         with closing(self._connect()) as connection:
             catalog = connection.getMetaData()
-            name = TABLE.upper() if catalog.storesUpperCaseIdentifiers() else TABLE
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
                 present = found.next()
         if not present:
-            self._transact(f"CREATE TABLE {TABLE} ({self._column_definitions()}, PRIMARY KEY ({', '.join(_KEY)}))")
-
-    def save(self, quotes: DataFrame) -> None:
-        """Apply each stock's last quote, wholly or not at all. Quotes whose code or name is too long are skipped."""
-        fitting = quotes.where(" AND ".join(f"length({name}) <= {most}" for name, most in MAX_LENGTHS.items()))
-        rows = realtime_rows(fitting).withColumn("code_hash", F.hash("stock_code"))
-        staging = f"{TABLE}_{uuid.uuid4().hex[:12]}"
-        self._transact(f"CREATE TABLE {staging} ({self._column_definitions()})")
+            self._transact(f"CREATE TABLE {table} ({self._definitions(table)}, PRIMARY KEY ({', '.join(_key(table))}))")
+
+    def save_realtime(self, quotes: DataFrame) -> None:
+        """Keep each stock's last uncleaned quote. Quotes whose code or name is too long are skipped."""
+        fits = " AND ".join(f"length({name}) <= {MAX_LENGTHS[name]}" for name in ("stock_code", "stock_name"))
+        self.upsert(REALTIME_TABLE, realtime_rows(quotes.where(fits)))
+
+    def mirror(self, store: ServingStore, since: date | None = None) -> None:
+        """Bring all five tables up to date with a store; with ``since``, only the bars and predictions from then on."""
+        for name, table in store.tables.items():
+            rows, period = table.read_stored(), table.layout.partition_by
+            self.create_table(name)
+            self.upsert(name, rows.where(F.col(period) >= since) if period and since else rows)
+
+    def upsert(self, table: str, rows: DataFrame) -> None:
+        """Apply one row per key, wholly or not at all. Only a newer version replaces a stored row."""
+        batch = uuid.uuid4().hex[:16]
+        staging = f"{table}_{batch}"
+        # Spark sends a null text as a CLOB, which Derby refuses, so the batch's random name stands in for it.
+        staged = rows.withColumn(KEY_HASH, F.hash(*SERVING_TABLES[table].keys)).fillna(batch)
+        self._transact(f"CREATE TABLE {staging} ({self._definitions(table)})")
         try:
-            rows.write.option("numPartitions", self.connections).jdbc(self.url, staging, "append", self.options)
-            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(_KEY)})")
-            self._transact(*_merge_statements(staging))
+            staged.write.option("numPartitions", self.connections).jdbc(self.url, staging, "append", self.options)
+            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(_key(table))})")
+            self._transact(_delete_outdated(table, staging), _insert_absent(table, staging, batch))
         finally:
             self._transact(f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        """The table, read over several connections at once."""
+    def read(self, table: str) -> DataFrame:
+        """A serving table, read over several connections at once."""
         reader = self.spark.read.option("preferTimestampNTZ", True)
-        table = reader.jdbc(self.url, TABLE, "code_hash", -(2**31), 2**31, self.connections, properties=self.options)
-        return table.select(*[F.col(name).alias(name, metadata={}) for name in REALTIME.columns])
+        rows = reader.jdbc(self.url, table, KEY_HASH, -(2**31), 2**31, self.connections, properties=self.options)
+        return rows.select(*[F.col(name).alias(name, metadata={}) for name in SERVING_TABLES[table].columns])
+
+    def _definitions(self, table: str) -> str:
+        time_type = "DATETIME(6)" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"
 
-    def _column_definitions(self) -> str:
-        # Some databases count a character outside the basic plane twice.
-        types = {name: f"VARCHAR({2 * most})" for name, most in MAX_LENGTHS.items()}
-        types["update_time"] = "DATETIME(6)" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"
-        return ", ".join(
-            f"{name} {types.get(name, kind.upper())}{' NOT NULL' * (name in _KEY)}" for name, kind in _COLUMNS.items()
-        )
+        def define(name: str, data_type: str) -> str:
+            if data_type == "string":
+                # Some databases count a character outside the basic plane twice.
+                data_type = f"VARCHAR({2 * MAX_LENGTHS[name]})"
+            elif data_type == "timestamp_ntz":
+                data_type = time_type
+            return f"{name} {data_type} NOT NULL" if name in _key(table) else f"{name} {data_type}"
+
+        return ", ".join(define(name, data_type) for name, data_type in _columns(table).items())
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -105,15 +132,31 @@ class RealtimeDatabase:
                 raise
 
 
-def _merge_statements(staging: str) -> list[str]:
-    """Drop the stored rows that have a newer staged one, then add the staged rows of all absent stocks."""
-    same_stock = " AND ".join(f"{staging}.{name} = {TABLE}.{name}" for name in _KEY)
-    is_newer = f"""{staging}.update_time > {TABLE}.update_time
-                   OR ({staging}.update_time = {TABLE}.update_time AND {staging}.source_seq > {TABLE}.source_seq)"""
-    columns = ", ".join(_COLUMNS)
-    # A task that was retried after its insert has staged its rows twice, hence DISTINCT.
-    return [
-        f"DELETE FROM {TABLE} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_stock} AND ({is_newer}))",
-        f"""INSERT INTO {TABLE} ({columns}) SELECT DISTINCT {columns} FROM {staging}
-            WHERE NOT EXISTS (SELECT 1 FROM {TABLE} WHERE {same_stock})""",
-    ]
+def _columns(table: str) -> Schema:
+    return {KEY_HASH: "int", **SERVING_TABLES[table].stored}
+
+
+def _key(table: str) -> list[str]:
+    return [KEY_HASH, *SERVING_TABLES[table].keys]
+
+
+def _same_key(table: str, staging: str) -> str:
+    return " AND ".join(f"{staging}.{name} = {table}.{name}" for name in _key(table))
+
+
+def _delete_outdated(table: str, staging: str) -> str:
+    """Drop the stored rows that have a staged one with a greater version, null being the least."""
+    is_newer = "1 = 0"
+    for name in reversed(SERVING_TABLES[table].version):
+        new, old = f"{staging}.{name}", f"{table}.{name}"
+        is_newer = f"{new} > {old} OR ({old} IS NULL AND {new} IS NOT NULL) OR ({new} = {old} AND ({is_newer}))"
+    replacement = f"SELECT 1 FROM {staging} WHERE {_same_key(table, staging)} AND ({is_newer})"
+    return f"DELETE FROM {table} WHERE EXISTS ({replacement})"
+
+
+def _insert_absent(table: str, staging: str, null_text: str) -> str:
+    """Add the staged rows whose key is not stored. A retried task may have staged its rows twice, hence DISTINCT."""
+    columns = _columns(table)
+    values = [f"NULLIF({name}, '{null_text}')" if kind == "string" else name for name, kind in columns.items()]
+    return f"""INSERT INTO {table} ({", ".join(columns)}) SELECT DISTINCT {", ".join(values)} FROM {staging}
+               WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {_same_key(table, staging)})"""

@@ -3,7 +3,7 @@
 import pytest
 
 from quotemill.cli import main
-from quotemill.sinks.database import RealtimeDatabase, database_url
+from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase, database_url
 from quotemill.sinks.serving import ServingStore
 from tests.helpers import load
 
@@ -65,7 +65,11 @@ def test_quote_stream_commands(run, tmp_path, command):
     assert list(tmp_path.glob("output/**/*.parquet"))
 
 
-def test_database_command(spark, run, small_dir):
+def test_database_commands(spark, run, small_dir):
     url = database_url(spark)
     run(f"sync-database --data DATA --url {url} --checkpoint TMP/checkpoint --once")
-    assert RealtimeDatabase(spark, url).read().count() == len({row["stock_code"] for row in load(small_dir, "quotes")})
+    stocks = {row["stock_code"] for row in load(small_dir, "quotes")}
+    assert ServingDatabase(spark, url).read(REALTIME_TABLE).count() == len(stocks)
+    run("forecast --data DATA --store TMP/store --today 2030-01-01")
+    run(f"mirror-database --store TMP/store --url {url} --since 2030-01-06")
+    assert ServingDatabase(spark, url).read("stock_prediction").select("predict_date").distinct().count() == 1
