@@ -27,9 +27,9 @@ from quotemill.sinks.serving import ServingStore
 from quotemill.sources.history_csv import load_history_files
 from quotemill.sources.tables import read_table, stream_files, stream_table
 from quotemill.streaming import kafka, ticks
-from quotemill.streaming.batches import REFRESH_SECONDS, RETRAIN_SECONDS, Run, for_each_batch
+from quotemill.streaming.batches import REFRESH_SECONDS, RETRAIN_SECONDS, Run, for_each_batch, run_to_end
 from quotemill.streaming.changes import ChangeFeed, start_change_feed
-from quotemill.streaming.history import history_table, start_periodic_retraining
+from quotemill.streaming.history import history_table, run_periodic_retraining
 from quotemill.streaming.industries import LiveIndustryReport, start_live_industries
 from quotemill.streaming.leaders import board_table, start_market_leaders
 from quotemill.streaming.monitor import MonitorStore
@@ -192,10 +192,10 @@ def live_industries(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_live_industries(_stream(spark, args, "quotes"), industries, report, _run(args))
 
 
-def retrain(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def retrain(spark: SparkSession, args: Namespace) -> None:
     """Keep price histories from the quote feed and refit their models periodically."""
     history, models = history_table(spark, f"{args.output}/history"), model_table(spark, f"{args.output}/models")
-    return start_periodic_retraining(_stream(spark, args, "quotes"), history, models, _run(args), seed=args.seed)
+    run_periodic_retraining(_stream(spark, args, "quotes"), history, models, _run(args), seed=args.seed)
 
 
 def sync_database(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -251,10 +251,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
     elif isinstance(result, StreamingQuery):
-        try:
-            result.awaitTermination()
-        finally:
-            result.stop()
+        run_to_end(result)
 
 
 def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:

@@ -61,7 +61,7 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
     return sigma_filter(_plausible(quotes))
 
 
-def judge_quotes(quotes: DataFrame) -> DataFrame:
+def with_reject_reason(quotes: DataFrame) -> DataFrame:
     """Every distinct quote with the first rule it fails as ``reject_reason``, and an outlier's two bounds."""
     reason = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED)), "missing")
@@ -85,7 +85,7 @@ def judge_quotes(quotes: DataFrame) -> DataFrame:
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes that cleaning removes, with the values that it looked at and the reason."""
     return (
-        judge_quotes(quotes)
+        with_reject_reason(quotes)
         .where(F.isnotnull("reject_reason"))
         .select("seq", "snapshot_id", "stock_code", *REQUIRED, "reject_reason", "lower_bound", "upper_bound")
     )
@@ -95,7 +95,7 @@ def cleaning_audit(quotes: DataFrame) -> DataFrame:
     """Per snapshot, the rows that came in, that each rule removed, and that stayed."""
     reason = F.col("reject_reason")
     return (
-        judge_quotes(quotes)
+        with_reject_reason(quotes)
         .groupBy("snapshot_id")
         .agg(
             F.count("*").alias("rows_in"),

@@ -26,10 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct()
     for step in count():
         # A checkpoint would keep Spark's size estimate, which joins multiply in every pass until planning stalls.
-        edges.write.parquet(f"{scratch.path}/{step}")
-        edges = spark.read.schema(edges.schema).parquet(f"{scratch.path}/{step}")
+        path = scratch.new_subfolder(str(step))
+        edges.write.parquet(path)
+        edges = spark.read.schema(edges.schema).parquet(path)
         if step:
-            scratch.remove(str(step - 1))
+            scratch.remove_own(str(step - 1))
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("neighbour", "root")
         edges = _small_star(_large_star(edges))

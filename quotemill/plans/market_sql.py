@@ -23,7 +23,7 @@ bands AS (
     FROM checked WHERE fault IS NULL GROUP BY snapshot_id)
 SELECT seq, snapshot_id, stock_code, price, volume, amount, change_percent, reject_reason,
        mean - 3 * spread AS lower_bound, mean + 3 * spread AS upper_bound
-FROM judged LEFT JOIN bands USING (snapshot_id, reject_reason)
+FROM labelled LEFT JOIN bands USING (snapshot_id, reject_reason)
 WHERE reject_reason IS NOT NULL"""
 
 CLEANING_AUDIT = f"""
@@ -34,7 +34,7 @@ SELECT snapshot_id, count(*) AS rows_in,
        count(*) FILTER (reject_reason = 'bad_volume') AS removed_bad_volume,
        count(*) FILTER (reject_reason = 'outlier') AS removed_outlier,
        count(*) FILTER (reject_reason IS NULL) AS rows_out
-FROM judged GROUP BY snapshot_id"""
+FROM labelled GROUP BY snapshot_id"""
 
 _SNAPSHOT_FIGURES = f"""max(ts)::DATE AS stat_date, {SIZE_AND_PRICES},
     {rounded("max(high_price)")} AS max_high, {rounded("min(low_price)")} AS min_low, {DIRECTION_COUNTS}"""

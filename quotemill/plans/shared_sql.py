@@ -69,11 +69,11 @@ checked AS (
 moments AS (
     SELECT *, count(x) OVER poll AS n, sum(x) OVER poll AS s, sum(x * x) OVER poll AS q
     FROM checked WINDOW poll AS (PARTITION BY snapshot_id)),
-judged AS (
+labelled AS (
     SELECT *, coalesce(fault, CASE WHEN n > 3 AND (n - 1) * (n * x - s) * (n * x - s) > 9 * n * (n * q - s * s)
                                    THEN 'outlier' END) AS reject_reason
     FROM moments),
-clean AS (SELECT * EXCLUDE (fault, x, n, s, q, reject_reason) FROM judged WHERE reject_reason IS NULL)"""
+clean AS (SELECT * EXCLUDE (fault, x, n, s, q, reject_reason) FROM labelled WHERE reject_reason IS NULL)"""
 
 HISTORY = f"""{CLEAN},
 history AS (

@@ -111,7 +111,6 @@ class VersionedTable(_ParquetTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout, retention_seconds: float = RETENTION_SECONDS):
         super().__init__(spark, path, layout)
         self.retention_seconds = retention_seconds
-        self._written: set[str] = set()
         self._stale_since: dict[str, float] = {}
 
     def create(self) -> None:
@@ -148,17 +147,15 @@ class VersionedTable(_ParquetTable):
 
     def _commit(self, writer: DataFrameWriter) -> None:
         version = f"version={max(map(_number, self._versions()), default=0) + 1}"
-        writer.parquet(f"{self.folder.path}/{version}")
+        writer.parquet(self.folder.new_subfolder(version))
         self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(self._folders() | self._folders_in(f"{version}/")))
-        self._written.add(version)
         self._remove_own_stale_versions()
 
     def _remove_own_stale_versions(self) -> None:
         now = time.monotonic()
-        for version in self._written.intersection(self.stale_versions()):
+        for version in self.folder.own_subfolders.intersection(self.stale_versions()):
             if now - self._stale_since.setdefault(version, now) >= self.retention_seconds:
-                self.folder.remove(version)
-                self._written.remove(version)
+                self.folder.remove_own(version)
                 del self._stale_since[version]
 
 

@@ -43,6 +43,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self.own_subfolders: set[str] = set()
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -79,8 +80,16 @@ class Folder:
         if not self._files.rename(draft, self._at(name)):
             raise OSError(f"Could not create {self.path}/{name}.")
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder that the caller created."""
+    def new_subfolder(self, name: str) -> str:
+        """The path for a subfolder that does not exist yet. This object may later remove it."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name} already exists.")
+        self.own_subfolders.add(name)
+        return f"{self.path}/{name}"
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder from :meth:`new_subfolder`. Any other name is a ``KeyError``."""
+        self.own_subfolders.remove(name)
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str):

@@ -25,7 +25,7 @@ def snapshot(changes, step=1):
         pytest.param([0.1] * 17 + [0.4, -0.2], [], id="exactly on both bounds"),
         pytest.param([0.1] * 17 + [0.400001, -0.2], [0.400001], id="a millionth beyond"),
         pytest.param([0.0] * 17 + [1 / 3, -1 / 3], [], id="on the bounds in endless digits"),
-        pytest.param([0.0] * 20 + [5.0, 1000.0], [1000.0], id="judged once"),
+        pytest.param([0.0] * 20 + [5.0, 1000.0], [1000.0], id="applied once"),
         pytest.param([0.5, -0.5] * 10 + [1e308], [1e308], id="too large to square"),
     ],
 )

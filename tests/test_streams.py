@@ -1,6 +1,7 @@
 """Streams give the results of one pass over all their input, whatever the batches, replays and restarts."""
 
 import time
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -19,7 +20,7 @@ from quotemill.sources.tables import read_table, stream_files
 from quotemill.streaming import kafka, ticks
 from quotemill.streaming.batches import Run
 from quotemill.streaming.changes import ChangeFeed, start_change_feed
-from quotemill.streaming.history import history_table, start_periodic_retraining, start_rolling_history
+from quotemill.streaming.history import history_table, run_periodic_retraining, start_rolling_history
 from quotemill.streaming.industries import LiveIndustryReport, start_live_industries
 from quotemill.streaming.leaders import board_table, start_market_leaders
 from quotemill.streaming.monitor import MonitorStore, start_monitor
@@ -217,14 +218,17 @@ def test_the_monitor_completes_a_batch_that_was_stored_in_part(spark, data_root,
     assert values(store.statistics.read()) == [row[:-1] for row in expected_statistics(answers)]
 
 
-def test_retraining_ends_with_the_models_of_the_final_histories(spark, quotes, tmp_path):
+@pytest.mark.parametrize(("interval", "refits"), [(0, 3), (3600, 2)])
+def test_retraining_ends_with_the_models_of_the_final_histories(spark, quotes, tmp_path, interval, refits):
     rows = [quote(seq, "AB"[seq % 2], price=10.0 + seq % 7) for seq in range(30)] + [quote(99, "short")]
     models, expected = (model_table(spark, str(tmp_path / name)) for name in ("models", "expected"))
-
-    def start(stream, run):
-        return start_periodic_retraining(stream, history_table(spark, quotes.output), models, run, TINY)
-
-    quotes.deliver_out_of_order(start, rows, "seq")
+    first, second, third = thirds(rows, "seq")
+    for batches in ([third, [], first], [second, third]):
+        for batch in batches:
+            land(quotes.landing, batch)
+        run = replace(quotes.run, seconds=interval)
+        run_periodic_retraining(quotes.stream(), history_table(spark, quotes.output), models, run, TINY)
+    assert len(list(tmp_path.glob("models/version=*"))) == refits
     refit_models(trailing_history(quotes_frame(spark, rows)), expected, TINY)
     assert values(models.read()) == values(expected.read())
     assert values(models.read(), "stock_code", "data_points", "last_ts") == [("A", 15, at(28)), ("B", 15, at(29))]
