@@ -21,6 +21,7 @@ REJECT_REASONS = ("missing", "bad_price", "bad_volume", "outlier")
 
 # Neighbouring arrival numbers share a salt, so an ordinary snapshot has a single one and a giant snapshot has many.
 _SALT = f"pmod(hash(floor(double(seq) / 65536)), {SALTS})"
+_OWN_BAND = f"snapshot_id = band_snapshot AND {_SALT} = band_salt"
 # The change, held where its square is still a finite double.
 _CHANGE = "greatest(-1e140, least(1e140, change_percent))"
 # The change as printed, in whole millionths of a point; null if it has more digits than that.
@@ -52,8 +53,7 @@ def drop_nonpositive(quotes: DataFrame) -> DataFrame:
 
 def sigma_filter(quotes: DataFrame) -> DataFrame:
     """Of complete, distinct quotes, those within three sample deviations of their snapshot's mean change."""
-    outside_band = F.expr(f"snapshot_id = band_snapshot AND {_SALT} = band_salt") & _is_outlier()
-    return quotes.join(_bands(quotes), outside_band, "left_anti")
+    return quotes.join(_bands(quotes), F.expr(_OWN_BAND) & _is_outlier(), "left_anti")
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def with_reject_reason(quotes: DataFrame) -> DataFrame:
     )
     return (
         distinct_quotes(quotes)
-        .join(_bands(_plausible(quotes)), F.expr(f"snapshot_id = band_snapshot AND {_SALT} = band_salt"), "left")
+        .join(_bands(_plausible(quotes)), F.expr(_OWN_BAND), "left")
         .withColumn("reject_reason", reason)
         .selectExpr(
             *quotes.columns,

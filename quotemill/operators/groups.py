@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.workspace import materialize
+
 # The most pieces into which salting splits one key.
 SALTS = 4096
+# The most numeric keys that are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,3 +50,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     through a generator hides that partitioning, at the price of shuffling the lookup once more.
     """
     return rows.join(lookup.withColumn(keys[0], F.explode(F.array(keys[0]))), list(keys), how)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, broadcast_limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows whose key is in the one-column frame ``keys``.
+
+    The keys are computed and counted first. If they are few, they are broadcast and the rows are not shuffled at all.
+    """
+    keys = materialize(keys)
+    wanted = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
+    return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import null_non_finite
-from quotemill.operators.groups import latest_per_key
+from quotemill.operators.cleaning import drop_missing, drop_nonpositive, null_non_finite
+from quotemill.operators.groups import keep_keys, latest_per_key
 
 QUOTE_ORDER = ("ts", "seq")
 
@@ -33,6 +33,24 @@ def current_snapshot(rows: DataFrame, time: str = "ts") -> DataFrame:
     return rows.where(F.col("snapshot_id") == newest.scalar())
 
 
+def closing_snapshots(quotes: DataFrame) -> DataFrame:
+    """The raw quotes of just those snapshots that can be the last of a day once they are cleaned.
+
+    A snapshot's time is that of its newest clean quote. The sigma rule never empties a snapshot, so that time lies
+    within the span of its otherwise valid quotes, and a snapshot that ends before another of the same day begins
+    cannot be the last. Spans ignore replays, so finding them shuffles one row per snapshot instead of every quote.
+    """
+    spans = (
+        drop_missing(drop_nonpositive(quotes))
+        .groupBy("snapshot_id")
+        .agg(F.min("ts").alias("begins"), F.max("ts").alias("ends"))
+        .withColumn("day", F.expr("IF(date(begins) = date(ends), date(ends), NULL)"))
+    )
+    one_per_day = spans.groupBy("day").agg(F.max("begins").alias("last_begins"))
+    contenders = spans.join(F.broadcast(one_per_day), "day", "left").where("day IS NULL OR ends >= last_begins")
+    return keep_keys(quotes, contenders.select("snapshot_id"))
+
+
 def look_up_quotes(snapshot: DataFrame, stocks: DataFrame) -> DataFrame:
     """For each ``stock_code`` in ``stocks``, whether the snapshot holds it, and its first quote there."""
     quote = F.struct("snapshot_id", "seq", "ts", "stock_name", "price", "change_percent")

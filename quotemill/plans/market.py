@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.jobs.quarantine import quarantine_quotes
 from quotemill.operators import changes, cleaning, statistics
 from quotemill.operators.groups import latest_per_key
-from quotemill.operators.latest import current_snapshot, look_up_quotes
+from quotemill.operators.latest import closing_snapshots, current_snapshot, look_up_quotes
 from quotemill.operators.rankings import top_quotes
 from quotemill.sources.tables import read_table
 from quotemill.workspace import new_folder
@@ -40,7 +40,8 @@ def growth_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's full report from its last cleaned snapshot, with the high and low that the stored table omits."""
-    summaries = statistics.snapshot_summary(clean_quotes(spark, data_dir))
+    closing = closing_snapshots(read_table(spark, data_dir, "quotes"))
+    summaries = statistics.snapshot_summary(cleaning.clean_quotes(closing))
     return latest_per_key(summaries, ["stat_date"], ["last_update", "snapshot_id"]).drop("last_update", "snapshot_id")
 
 

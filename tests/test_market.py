@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from quotemill.operators import latest, rankings, statistics, watchlist
 from quotemill.operators.changes import changed_quotes
-from quotemill.operators.cleaning import distinct_quotes
+from quotemill.operators.cleaning import clean_quotes, distinct_quotes
+from quotemill.operators.groups import latest_per_key
 from quotemill.operators.profile import profile_tables
 from quotemill.plans import feeds, market
 from quotemill.schemas import TABLES
@@ -86,6 +87,21 @@ def test_lookup_uses_only_the_current_snapshot_and_its_first_quote(spark):
     assert values(found, "stock_code", "found", "seq") == [("A", False, None), ("B", True, 2)]
 
 
+def test_an_outlier_cannot_hide_the_snapshot_that_closes_a_day(spark):
+    def ending_in_an_outlier(snapshot_id, begins, ends):
+        rows = [quote(100 * snapshot_id + n, snapshot_id=snapshot_id, ts=begins) for n in range(12)]
+        return [*rows[1:], rows[0] | {"ts": ends, "change_percent": 50.0}]
+
+    first_day = [quote(1, ts=at(1)), *ending_in_an_outlier(2, at(2), at(9)), quote(3, ts=at(5)), quote(7, volume=0)]
+    second_day = [quote(4, ts=at(days=1)), *ending_in_an_outlier(5, at(5, days=1), at(days=2))]
+    quotes = quotes_frame(spark, [*first_day, *second_day, quote(6, ts=at(9, days=2))])
+    contenders = latest.closing_snapshots(quotes)
+    assert set(values(contenders, "snapshot_id")) == {2, 3, 4, 5, 6}
+    for rows in (quotes, contenders):
+        summaries = statistics.snapshot_summary(clean_quotes(rows))
+        assert values(latest_per_key(summaries, ["stat_date"], ["last_update"]), "snapshot_id") == [3, 5, 6]
+
+
 def test_a_value_that_returns_is_pushed_again(spark):
     rows = [quote(seq, price=price) for seq, price in enumerate([1.0, 1.0, 2.0, 1.0, None, math.nan, 0.0, -0.0])]
     quotes = quotes_frame(spark, rows)

@@ -10,6 +10,7 @@ from quotemill.cli import QUERIES
 from quotemill.operators.changes import changed_quotes
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.operators.companies import enrich_with_company
+from quotemill.operators.groups import keep_keys
 from quotemill.plans import feeds, market, series, warehouse
 from quotemill.schemas import TABLES
 from quotemill.session import temporary_settings
@@ -68,6 +69,13 @@ def test_a_hot_stocks_bars_are_joined_by_many_tasks(spark, skewed_quotes):
         assert largest_task_share(enrich_with_company(bars.repartition(16), companies)) < 0.06
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, without_broadcasts, limit, join):
+    kept = keep_keys(spark.range(100), spark.range(10), limit)
+    assert join in plan_of(kept)
+    assert kept.count() == 10
+
+
 def test_histories_and_boards_are_trimmed_before_their_shuffle(spark, small_dir):
     for query in (series.trailing_history, market.top_growth, warehouse.top_three_by_industry):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir)))
