@@ -15,7 +15,7 @@ from quotemill.dashboard import Dashboard
 from quotemill.forecasting.horizons import DEFAULT_DAYS, DEFAULT_SEED, nest_forecasts
 from quotemill.jobs.backup import back_up
 from quotemill.jobs.forecasts import model_table, run_default_forecast, run_learned_forecast
-from quotemill.jobs.history_files import EXPORTED_DAYS, backfill_history, bar_archive, export_history
+from quotemill.jobs.history_files import EXPORTED_DAYS, archive_bars, backfill_history, bar_archive, export_history
 from quotemill.jobs.warehouse import BARS, count_loads, load_daily_bars, publish_reports, set_up_warehouse
 from quotemill.operators.bars import current_bars
 from quotemill.operators.companies import current_industries
@@ -24,6 +24,7 @@ from quotemill.schemas import TICK_MESSAGES, WAREHOUSE_TABLES
 from quotemill.session import build_session
 from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase
 from quotemill.sinks.serving import ServingStore
+from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.history_csv import load_history_files
 from quotemill.sources.tables import read_table, stream_files, stream_table
 from quotemill.streaming import kafka, ticks
@@ -53,6 +54,7 @@ VIEWS = _public_functions(Dashboard)
 OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "view": {"choices": VIEWS, "metavar": "VIEW", "help": "one of: %(choices)s"},
+    "path": {"help": "folder of a table that a job keeps in versions"},
     "--data": {"required": True, "help": "folder of input tables, each named NAME.parquet"},
     "--store": {"required": True, "help": "folder of the serving tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
@@ -111,6 +113,13 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return view(**given)
 
 
+def table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the current rows of a stored table, and list the version folders that it no longer needs."""
+    rows, stale = VersionedTable.inspect(spark, args.path)
+    print(f"Stale: {' '.join(stale) or 'none'}")
+    return rows
+
+
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast from raw quotes into the prediction table."""
     inputs = read_table(spark, args.data, "quotes"), read_table(spark, args.data, "watchlist")
@@ -153,8 +162,10 @@ def history_export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Add the days that a bar archive lacks from history CSV files."""
-    backfill_history(load_history_files(spark, args.files), bar_archive(spark, args.output), args.quarantine)
+    """Archive the warehouse's bars, then add the days that are still missing from history CSV files."""
+    archive = bar_archive(spark, args.output)
+    archive_bars(current_bars(read_table(spark, args.warehouse, BARS)), archive, "warehouse")
+    backfill_history(load_history_files(spark, args.files), archive, args.quarantine)
 
 
 def publish_ticks(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -218,13 +229,14 @@ COMMANDS = {
     query: ("query", "--data", "--save"),
     monitor: ("--data", "--store", *_PACE, "--retrain-every"),
     show: ("view", "--data", "--store", "--stock-code", "--term", "--on", "--start", "--end", *_FORECAST),
+    table: ("path",),
     forecast: ("--data", "--store", *_FORECAST),
     backup: ("--store", "--output"),
     warehouse_setup: ("--data", "--warehouse", "--database"),
     warehouse_load: ("--data", "--warehouse"),
     warehouse_reports: ("--warehouse", "--output"),
     history_export: ("--data", "--output", "--bars"),
-    history_backfill: ("--files", "--output", "--quarantine"),
+    history_backfill: ("--files", "--warehouse", "--output", "--quarantine"),
     publish_ticks: ("--data", "--topic", "--kafka", *_STREAM),
     consume_ticks: ("--topic", "--kafka", "--output", *_STREAM),
     minute_bars: ("--topic", "--kafka", "--output", *_STREAM),
@@ -254,8 +266,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         run_to_end(result)
 
 
-def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return stream_table(spark, args.data, table, args.files_per_batch)
+def _stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    return stream_table(spark, args.data, name, args.files_per_batch)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

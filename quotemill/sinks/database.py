@@ -87,7 +87,9 @@ class ServingDatabase:
         staged = rows.withColumn(KEY_HASH, F.hash(*SERVING_TABLES[table].keys)).fillna(batch)
         self._transact(f"CREATE TABLE {staging} ({self._definitions(table)})")
         try:
-            staged.write.option("numPartitions", self.connections).jdbc(self.url, staging, "append", self.options)
+            spelled = self.spark.read.jdbc(self.url, staging, properties=self.options).columns
+            writer = staged.select(*_columns(table)).toDF(*spelled).write.option("numPartitions", self.connections)
+            writer.jdbc(self.url, staging, "append", self.options)
             self._transact(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(_key(table))})")
             self._transact(_delete_outdated(table, staging), _insert_absent(table, staging, batch))
         finally:
@@ -97,7 +99,8 @@ class ServingDatabase:
         """A serving table, read over several connections at once."""
         reader = self.spark.read.option("preferTimestampNTZ", True)
         rows = reader.jdbc(self.url, table, KEY_HASH, -(2**31), 2**31, self.connections, properties=self.options)
-        return rows.select(*[F.col(name).alias(name, metadata={}) for name in SERVING_TABLES[table].columns])
+        shown = [F.col(name).alias(name, metadata={}) for name in SERVING_TABLES[table].columns]
+        return rows.toDF(*map(str.lower, rows.columns)).select(*shown)
 
     def _definitions(self, table: str) -> str:
         time_type = "DATETIME(6)" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"

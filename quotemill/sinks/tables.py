@@ -113,6 +113,15 @@ class VersionedTable(_ParquetTable):
         self.retention_seconds = retention_seconds
         self._stale_since: dict[str, float] = {}
 
+    @classmethod
+    def inspect(cls, spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+        """The current rows and the stale versions of a table whose layout is not known."""
+        table = cls(spark, path, Layout({}))
+        folders = [f"{table.folder.path}/{folder}" for folder in table._folders().values()]
+        if not folders:
+            raise FileNotFoundError(f"{path} holds no rows of a versioned table.")
+        return spark.read.option("basePath", table.folder.path).parquet(*folders), table.stale_versions()
+
     def create(self) -> None:
         """Store the table's schema without rows, unless the table exists."""
         if not self._current_version():

@@ -3,9 +3,10 @@
 import pytest
 
 from quotemill.cli import main
+from quotemill.schemas import TABLES
 from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase, database_url
 from quotemill.sinks.serving import ServingStore
-from tests.helpers import load
+from tests.helpers import land, load
 
 
 @pytest.fixture
@@ -33,6 +34,7 @@ def test_monitor_forecast_show_and_back_up(spark, run, tmp_path):
     assert "004100" in run("show bar_history --stock-code 004100 --data DATA --store TMP/store")
     with pytest.raises(SystemExit, match="needs --term"):
         run("show search --data DATA --store TMP/store")
+    assert "Stale: version=1\n" in run("table TMP/store/stock_daily_quote")
     assert "Backed up to" in run("backup --store TMP/store --output TMP/backups")
     assert len(list(tmp_path.glob("backups/backup_*/*/"))) == 5
 
@@ -45,9 +47,10 @@ def test_warehouse_commands(spark, run, tmp_path):
     assert not report.where("trade_date = '2025-07-04'").isEmpty()
 
 
-def test_an_export_backfills_an_empty_archive(spark, run, tmp_path):
+def test_an_export_backfills_an_empty_warehouse(spark, run, tmp_path):
+    land(tmp_path / "stock_daily_quote.parquet", [], TABLES["stock_daily_quote"])
     printed = run("history-export --data DATA --output TMP/exports --bars 1")
-    run("history-backfill --files TMP/exports --output TMP/archive --quarantine TMP/quarantine")
+    run("history-backfill --files TMP/exports --warehouse TMP --output TMP/archive --quarantine TMP/quarantine")
     assert f"Exported {spark.read.parquet(str(tmp_path / 'archive')).count()} stocks" in printed
 
 
