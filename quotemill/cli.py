@@ -35,6 +35,7 @@ from quotemill.streaming.industries import LiveIndustryReport, start_live_indust
 from quotemill.streaming.leaders import board_table, start_market_leaders
 from quotemill.streaming.monitor import MonitorStore
 from quotemill.streaming.service import MonitorService
+from quotemill.workspace import materialize
 
 SHOWN_ROWS = 100
 
@@ -123,17 +124,23 @@ def table(spark: SparkSession, args: Namespace) -> DataFrame:
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast from raw quotes into the prediction table."""
     inputs = read_table(spark, args.data, "quotes"), read_table(spark, args.data, "watchlist")
-    store, request = MonitorStore(spark, args.store), (args.days, args.today, args.seed)
+    store, request = ServingStore(spark, args.store), (args.days, args.today, args.seed)
     if args.learned:
-        return nest_forecasts(run_learned_forecast(*inputs, store, store.models, *request))
+        # The live application may keep models of its own histories in the same store.
+        models = model_table(spark, f"{args.store}/batch_models")
+        return nest_forecasts(run_learned_forecast(*inputs, store, models, *request))
     return nest_forecasts(run_default_forecast(*inputs, store, *request))
 
 
 def backup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Back up the serving tables as compressed CSV and check the backup."""
     taken = back_up(ServingStore(spark, args.store), args.output)
+    findings = materialize(taken.verify())
+    damaged = [row.table_name for row in findings.where("differing_rows > 0").collect()]
+    if damaged:
+        raise SystemExit(f"The backup at {taken.path} differs from {', '.join(damaged)}.")
     print(f"Backed up to {taken.path}")
-    return taken.verify()
+    return findings
 
 
 def warehouse_setup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -218,7 +225,8 @@ def sync_database(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def mirror_database(spark: SparkSession, args: Namespace) -> None:
     """Bring all five serving tables in a relational database up to date with the store."""
-    ServingDatabase(spark, args.url).mirror(ServingStore(spark, args.store), args.since)
+    skipped = ServingDatabase(spark, args.url).mirror(ServingStore(spark, args.store), args.since)
+    print(f"Skipped {skipped} rows whose text is too long for the database")
 
 
 _PACE = ("--once", "--every", "--files-per-batch")

@@ -36,9 +36,12 @@ def null_non_finite(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({name: finite(name) for name, data_type in quotes.dtypes if data_type == "double"})
 
 
-def distinct_quotes(quotes: DataFrame) -> DataFrame:
-    """The uncleaned feed as every report reads it: a replayed quote counts once and non-finite numbers are null."""
-    return null_non_finite(quotes.dropDuplicates(["seq"]))
+def distinct_quotes(quotes: DataFrame, *filtered_by: str) -> DataFrame:
+    """The uncleaned feed as every report reads it: a replayed quote counts once and non-finite numbers are null.
+
+    Replays are equal in all columns. Naming those that a later filter uses lets Spark apply it before the shuffle.
+    """
+    return null_non_finite(quotes.dropDuplicates(["seq", *filtered_by]))
 
 
 def drop_missing(quotes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators import watchlist
-from quotemill.operators.cleaning import null_non_finite
+from quotemill.operators.cleaning import distinct_quotes
 from quotemill.operators.feeds import latest_prices
 from quotemill.operators.profile import profile_tables
 from quotemill.schemas import TABLES
@@ -50,9 +50,8 @@ def resolve_feed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restrict_to_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned quotes of watchlist stocks."""
-    # With the symbol among the keys, Spark filters first if it can broadcast the watchlist, else drops replays first.
-    quotes = read_table(spark, data_dir, "quotes").dropDuplicates(["seq", "symbol"])
-    return null_non_finite(watchlist.restrict_to_watchlist(quotes, read_table(spark, data_dir, "watchlist")))
+    quotes = distinct_quotes(read_table(spark, data_dir, "quotes"), "symbol")
+    return watchlist.restrict_to_watchlist(quotes, read_table(spark, data_dir, "watchlist"))
 
 
 def attach_stock_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from contextlib import closing
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import Schema
@@ -69,15 +69,22 @@ class ServingDatabase:
 
     def save_realtime(self, quotes: DataFrame) -> None:
         """Keep each stock's last uncleaned quote. Quotes whose code or name is too long are skipped."""
-        fits = " AND ".join(f"length({name}) <= {MAX_LENGTHS[name]}" for name in ("stock_code", "stock_name"))
-        self.upsert(REALTIME_TABLE, realtime_rows(quotes.where(fits)))
+        self.upsert(REALTIME_TABLE, realtime_rows(quotes.where(_fits(REALTIME_TABLE))))
 
-    def mirror(self, store: ServingStore, since: date | None = None) -> None:
-        """Bring all five tables up to date with a store; with ``since``, only the bars and predictions from then on."""
+    def mirror(self, store: ServingStore, since: date | None = None) -> int:
+        """Bring all five tables up to date with a store; with ``since``, only the bars and predictions from then on.
+
+        Rows with a text that is too long stay out of the database, and their number is returned.
+        """
+        skipped = 0
         for name, table in store.tables.items():
             rows, period = table.read_stored(), table.layout.partition_by
+            if period and since:
+                rows = rows.where(F.col(period) >= since)
             self.create_table(name)
-            self.upsert(name, rows.where(F.col(period) >= since) if period and since else rows)
+            self.upsert(name, rows.where(_fits(name)))
+            skipped += rows.where(~_fits(name)).count()
+        return skipped
 
     def upsert(self, table: str, rows: DataFrame) -> None:
         """Apply one row per key, wholly or not at all. Only a newer version replaces a stored row."""
@@ -139,6 +146,11 @@ def _columns(table: str) -> Schema:
     return {KEY_HASH: "int", **SERVING_TABLES[table].stored}
 
 
+def _fits(table: str) -> Column:
+    texts = [name for name, data_type in _columns(table).items() if data_type == "string"]
+    return F.expr(" AND ".join(f"coalesce(length({name}), 0) <= {MAX_LENGTHS[name]}" for name in texts))
+
+
 def _key(table: str) -> list[str]:
     return [KEY_HASH, *SERVING_TABLES[table].keys]
 

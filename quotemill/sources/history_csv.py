@@ -30,10 +30,10 @@ _LINES_PER_PIECE = 1024
 
 
 def load_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files in a folder, one row each, in the shape of the ``history_files`` table."""
+    """The CSV files in a folder, one row each, like the ``history_files`` table. New content makes a new file."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "content").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),

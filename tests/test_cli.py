@@ -3,10 +3,11 @@
 import pytest
 
 from quotemill.cli import main
+from quotemill.jobs.backup import Backup
 from quotemill.schemas import TABLES
 from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase, database_url
 from quotemill.sinks.serving import ServingStore
-from tests.helpers import land, load
+from tests.helpers import land, load, values
 
 
 @pytest.fixture
@@ -39,6 +40,27 @@ def test_monitor_forecast_show_and_back_up(spark, run, tmp_path):
     assert len(list(tmp_path.glob("backups/backup_*/*/"))) == 5
 
 
+def test_a_backup_that_does_not_read_back_fails_the_command(run, monkeypatch):
+    run("forecast --data DATA --store TMP/store")
+    monkeypatch.setattr(Backup, "read", lambda backup, table: backup.sources[table].limit(1))
+    with pytest.raises(SystemExit, match="differs from stock_prediction"):
+        run("backup --store TMP/store --output TMP/backups")
+
+
+def test_a_learned_forecast_keeps_its_models_apart_from_the_monitors(run, tmp_path):
+    assert "lstm" in run("forecast --learned --data DATA --store TMP/store")
+    assert sorted(folder.name for folder in (tmp_path / "store").iterdir()) == ["batch_models", "stock_prediction"]
+
+
+def test_a_replaced_history_file_has_its_new_bad_lines_quarantined(spark, run, tmp_path):
+    (tmp_path / "files").mkdir()
+    # Lines made up to be rejected.
+    for text in ("broken", "broken anew", "broken anew"):
+        (tmp_path / "files" / "history.csv").write_text(text)
+        run("history-backfill --files TMP/files --warehouse DATA --output TMP/archive --quarantine TMP/quarantine")
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "line") == ["broken", "broken anew"]
+
+
 def test_warehouse_commands(spark, run, tmp_path):
     run("warehouse-setup --data DATA --warehouse TMP/warehouse --database from_command")
     run("warehouse-load --data DATA --warehouse TMP/warehouse")

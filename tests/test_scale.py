@@ -57,6 +57,12 @@ def test_a_hot_stocks_changes_are_found_by_many_tasks(skewed_quotes):
     assert largest_task_share(changed_quotes(skewed_quotes, compared=["price"], rows_per_stretch=2000)) < 0.06
 
 
+def test_a_burst_of_one_stock_is_divided_too(skewed_quotes):
+    stock_code = F.expr(f"IF(price <= {ROWS // 10}, 'burst', string(price % 5000))")
+    changes = changed_quotes(skewed_quotes.withColumn("stock_code", stock_code), None, ["price"], 1000)
+    assert largest_task_share(changes) < 0.06
+
+
 def test_a_hot_stocks_bars_are_joined_by_many_tasks(spark, skewed_quotes):
     bars = skewed_quotes.selectExpr("stock_code", "price AS closing_price", "volume AS trading_volume")
     companies = bars.selectExpr("stock_code", "'seeds' AS industry", "'2025-01-01' AS dt").distinct()
@@ -96,6 +102,22 @@ def test_payloads_are_parsed_once_and_without_python(spark, small_dir):
     assert "Python" not in plan
 
 
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    assert workspace.materialize(spark.range(3)).count() == 3
+    assert workspace.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+    assert workspace.new_folder(spark, "test").startswith(workspace.shared_folder(spark))
+
+
+def test_a_folder_removes_only_what_it_made(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folder = workspace.Folder(spark, tmp_path)
+    with pytest.raises(FileExistsError):
+        folder.new_subfolder("theirs")
+    with pytest.raises(KeyError):
+        folder.remove_own("theirs")
+    assert (tmp_path / "theirs").exists()
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=database.DATABASE_SETTING):
