@@ -62,6 +62,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--database": {"default": "warehouse", "help": "catalog database (default: %(default)s)"},
+    "--declared-in": {"metavar": "DATABASE", "help": "catalog database that should learn of new loads"},
     "--files": {"required": True, "help": "folder of history CSV files"},
     "--quarantine": {"required": True, "help": "folder for rejected lines"},
     "--url": {"required": True, "help": "JDBC address of the serving database"},
@@ -152,7 +153,7 @@ def warehouse_setup(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, args: Namespace) -> None:
     """Load each day's last quotes into the warehouse's bar table."""
-    load_daily_bars(read_table(spark, args.data, "quotes"), args.warehouse)
+    load_daily_bars(read_table(spark, args.data, "quotes"), args.warehouse, args.declared_in)
 
 
 def warehouse_reports(spark: SparkSession, args: Namespace) -> None:
@@ -241,7 +242,7 @@ COMMANDS = {
     forecast: ("--data", "--store", *_FORECAST),
     backup: ("--store", "--output"),
     warehouse_setup: ("--data", "--warehouse", "--database"),
-    warehouse_load: ("--data", "--warehouse"),
+    warehouse_load: ("--data", "--warehouse", "--declared-in"),
     warehouse_reports: ("--warehouse", "--output"),
     history_export: ("--data", "--output", "--bars"),
     history_backfill: ("--files", "--warehouse", "--output", "--quarantine"),

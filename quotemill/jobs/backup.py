@@ -48,6 +48,8 @@ class Backup:
 
 def back_up(store: ServingStore, backup_dir: str, as_of: datetime | None = None) -> Backup:
     """Write every serving table that has rows as gzip CSV under a new time-stamped name. Earlier backups stay."""
+    if not any(table.folder.exists() for table in store.tables.values()):
+        raise FileNotFoundError("The store has no serving tables to back up.")
     name = f"backup_{as_of or datetime.now():%Y%m%d_%H%M%S}"
     target = Folder(store.spark, f"{backup_dir}/{name}")
     if target.exists():

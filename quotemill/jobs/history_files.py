@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from quotemill.session import run_together
 from quotemill.sinks.csv_files import read_csv, write_csv
 from quotemill.sinks.tables import AppendOnlyTable, Layout
 from quotemill.sources.history_csv import CSV_BARS, HEADER, bad_lines, csv_bars, parse_lines
+from quotemill.workspace import Folder
 
 EXPORTED_DAYS = 30
 
@@ -47,10 +49,15 @@ class HistoryExport:
 def export_history(
     bars: DataFrame, watchlist: DataFrame, output_dir: str, days: int = EXPORTED_DAYS, export_date: date | None = None
 ) -> HistoryExport:
-    """Write each stock's newest ``days`` current bars to a new CSV folder that is named after the export date."""
+    """Write each stock's newest ``days`` current bars to a new CSV folder that is named after the export date.
+
+    Further exports of the same date, such as retries, are numbered.
+    """
     newest = attach_names(bar_history(bars, limit=days), watchlist)
     rows = newest.withColumnsRenamed(HISTORY_NAMES | {"display_name": "stock_name"}).select(*CSV_BARS)
-    path = f"{output_dir}/history_{export_date or date.today():%Y%m%d}"
+    output, name = Folder(bars.sparkSession, output_dir), f"history_{export_date or date.today():%Y%m%d}"
+    names = chain([name], (f"{name}_{number}" for number in count(2)))
+    path = output.new_subfolder(next(filterfalse(output.exists, names)))
     write_csv(rows.sortWithinPartitions(*BAR_KEY).toDF(*HEADER), path)
     return HistoryExport(path, read_csv(bars.sparkSession, path, CSV_BARS))
 

@@ -53,12 +53,15 @@ def closing_bars(quotes: DataFrame) -> DataFrame:
     return conform(closing.withColumnsRenamed(names).withColumn("dt", F.col("trade_date")), WAREHOUSE_TABLES[BARS])
 
 
-def load_daily_bars(quotes: DataFrame, warehouse_dir: str) -> None:
+def load_daily_bars(quotes: DataFrame, warehouse_dir: str, database: str | None = None) -> None:
     """Make the closing bars of the quotes the warehouse's only bars for their stocks and days.
 
-    Only the loads that gain or lose a bar are rewritten. A rerun changes nothing.
+    A bar does not record its time of day, so ``quotes`` must hold all quotes of those stocks and days, not just the
+    late ones. Only the loads that gain or lose a bar are rewritten, and ``database``, if given, learns of new ones.
+    A rerun changes nothing, except that it completes a run that failed.
     """
     table = WarehouseTable(quotes.sparkSession, warehouse_dir, BARS)
+    table.finish_rewrites()
     stored, fresh = table.read(), materialize(closing_bars(quotes))
     fresh_keys = fresh.select(*BAR_KEY)
 
@@ -68,6 +71,8 @@ def load_daily_bars(quotes: DataFrame, warehouse_dir: str) -> None:
     staying = join_lookup(stored.where(F.col("dt").isin(gaining | only_losing)), fresh_keys, BAR_KEY, "left_anti")
     emptied = only_losing - _load_dates(staying.where(F.col("dt").isin(only_losing)))
     table.rewrite_loads(staying.unionByName(fresh), emptied)
+    if database:
+        table.declare(database)
 
 
 def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) -> dict[str, DataFrame]:

@@ -14,7 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.schemas import Schema
+from quotemill.operators.columns import conform
+from quotemill.schemas import Schema, ddl
 from quotemill.session import runs_in_one_process
 from quotemill.sinks.serving import SERVING_TABLES, ServingStore, realtime_rows
 
@@ -32,8 +33,7 @@ MAX_LENGTHS = {
     "bottom_growth_stock": 50,
 }
 
-# A column that follows from a row's key. It lets readers divide a table into ranges, and it keeps apart codes that
-# differ only in what a collation ignores, such as trailing spaces.
+# An indexed column that follows from a row's key and lets readers divide a table into ranges.
 KEY_HASH = "key_hash"
 
 
@@ -56,6 +56,7 @@ class ServingDatabase:
         self.url = url
         self.options = dict(options or {})
         self.connections = connections
+        self._time_type = "DATETIME(6)" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"
 
     def create_table(self, table: str) -> None:
         """Create a serving table with its unique key, if it is absent."""
@@ -65,7 +66,10 @@ class ServingDatabase:
             with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
                 present = found.next()
         if not present:
-            self._transact(f"CREATE TABLE {table} ({self._definitions(table)}, PRIMARY KEY ({', '.join(_key(table))}))")
+            self._transact(
+                f"CREATE TABLE {table} ({_definitions(table, self._time_type)}, PRIMARY KEY ({_key(table)}))",
+                f"CREATE INDEX {table}_ranges ON {table} ({KEY_HASH})",
+            )
 
     def save_realtime(self, quotes: DataFrame) -> None:
         """Keep each stock's last uncleaned quote. Quotes whose code or name is too long are skipped."""
@@ -91,36 +95,28 @@ class ServingDatabase:
         batch = uuid.uuid4().hex[:16]
         staging = f"{table}_{batch}"
         # Spark sends a null text as a CLOB, which Derby refuses, so the batch's random name stands in for it.
-        staged = rows.withColumn(KEY_HASH, F.hash(*SERVING_TABLES[table].keys)).fillna(batch)
-        self._transact(f"CREATE TABLE {staging} ({self._definitions(table)})")
+        staged = _for_transfer(rows, table).fillna(batch)
+        self._transact(f"CREATE TABLE {staging} ({_definitions(table, 'VARCHAR(29)')})")
         try:
             spelled = self.spark.read.jdbc(self.url, staging, properties=self.options).columns
-            writer = staged.select(*_columns(table)).toDF(*spelled).write.option("numPartitions", self.connections)
+            writer = staged.toDF(*spelled).write.option("numPartitions", self.connections)
             writer.jdbc(self.url, staging, "append", self.options)
-            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(_key(table))})")
-            self._transact(_delete_outdated(table, staging), _insert_absent(table, staging, batch))
+            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({_key(table)})")
+            values = _staged_values(table, staging, batch, self._time_type)
+            self._transact(_delete_outdated(table, staging, values), _insert_absent(table, staging, values))
         finally:
             self._transact(f"DROP TABLE {staging}")
 
     def read(self, table: str) -> DataFrame:
         """A serving table, read over several connections at once."""
-        reader = self.spark.read.option("preferTimestampNTZ", True)
-        rows = reader.jdbc(self.url, table, KEY_HASH, -(2**31), 2**31, self.connections, properties=self.options)
-        shown = [F.col(name).alias(name, metadata={}) for name in SERVING_TABLES[table].columns]
-        return rows.toDF(*map(str.lower, rows.columns)).select(*shown)
-
-    def _definitions(self, table: str) -> str:
-        time_type = "DATETIME(6)" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"
-
-        def define(name: str, data_type: str) -> str:
-            if data_type == "string":
-                # Some databases count a character outside the basic plane twice.
-                data_type = f"VARCHAR({2 * MAX_LENGTHS[name]})"
-            elif data_type == "timestamp_ntz":
-                data_type = time_type
-            return f"{name} {data_type} NOT NULL" if name in _key(table) else f"{name} {data_type}"
-
-        return ", ".join(define(name, data_type) for name, data_type in _columns(table).items())
+        columns = SERVING_TABLES[table].columns
+        texts = {name: f"CAST({name} AS CHAR(29)) AS {name}" for name in _of_type(columns, "timestamp_ntz")}
+        query = f"(SELECT {KEY_HASH}, {', '.join(texts.get(name, name) for name in columns)} FROM {table}) AS shown"
+        rows = self.spark.read.jdbc(self.url, query, KEY_HASH, -(2**31), 2**31, self.connections, None, self.options)
+        rows = rows.toDF(KEY_HASH, *columns)
+        if "stock_code" in columns:
+            rows = rows.withColumn("stock_code", F.regexp_replace("stock_code", r"~\z", ""))
+        return conform(rows, columns)
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -146,32 +142,63 @@ def _columns(table: str) -> Schema:
     return {KEY_HASH: "int", **SERVING_TABLES[table].stored}
 
 
+def _of_type(columns: Schema, data_type: str) -> list[str]:
+    return [name for name in columns if columns[name] == data_type]
+
+
+def _definitions(table: str, time_type: str) -> str:
+    columns = _columns(table)
+    # Some databases count a character outside the basic plane twice.
+    texts = {name: f"VARCHAR({2 * MAX_LENGTHS[name]})" for name in _of_type(columns, "string")}
+    types = columns | texts | dict.fromkeys(_of_type(columns, "timestamp_ntz"), time_type)
+    types |= {name: f"{types[name]} NOT NULL" for name in SERVING_TABLES[table].keys}
+    return ddl(types)
+
+
 def _fits(table: str) -> Column:
-    texts = [name for name, data_type in _columns(table).items() if data_type == "string"]
+    texts = _of_type(_columns(table), "string")
     return F.expr(" AND ".join(f"coalesce(length({name}), 0) <= {MAX_LENGTHS[name]}" for name in texts))
 
 
-def _key(table: str) -> list[str]:
-    return [KEY_HASH, *SERVING_TABLES[table].keys]
+def _for_transfer(rows: DataFrame, table: str) -> DataFrame:
+    """The rows in a form that JDBC and the database leave intact.
+
+    Times travel as text, because Spark would shift them by the JVM's time zone. SQL ignores trailing spaces when it
+    compares keys, so a code that ends in a space, or in a tilde, gets a closing tilde.
+    """
+    columns = _columns(table)
+    changes = {name: F.col(name).cast("string") for name in _of_type(columns, "timestamp_ntz")}
+    if "stock_code" in columns:
+        changes["stock_code"] = F.regexp_replace("stock_code", r"[ ~]\z", "$0~")
+    return rows.withColumn(KEY_HASH, F.hash(*SERVING_TABLES[table].keys)).withColumns(changes).select(*columns)
+
+
+def _key(table: str) -> str:
+    return ", ".join(SERVING_TABLES[table].keys)
 
 
 def _same_key(table: str, staging: str) -> str:
-    return " AND ".join(f"{staging}.{name} = {table}.{name}" for name in _key(table))
+    return " AND ".join(f"{staging}.{name} = {table}.{name}" for name in SERVING_TABLES[table].keys)
 
 
-def _delete_outdated(table: str, staging: str) -> str:
+def _staged_values(table: str, staging: str, null_text: str, time_type: str) -> dict[str, str]:
+    """For each column, the SQL that turns its staged form back into its value."""
+    text = f"NULLIF({{}}, '{null_text}')"
+    conversions = {"string": text, "timestamp_ntz": f"CAST({text} AS {time_type})"}
+    return {name: conversions.get(kind, "{}").format(f"{staging}.{name}") for name, kind in _columns(table).items()}
+
+
+def _delete_outdated(table: str, staging: str, values: Mapping[str, str]) -> str:
     """Drop the stored rows that have a staged one with a greater version, null being the least."""
     is_newer = "1 = 0"
     for name in reversed(SERVING_TABLES[table].version):
-        new, old = f"{staging}.{name}", f"{table}.{name}"
+        new, old = values[name], f"{table}.{name}"
         is_newer = f"{new} > {old} OR ({old} IS NULL AND {new} IS NOT NULL) OR ({new} = {old} AND ({is_newer}))"
     replacement = f"SELECT 1 FROM {staging} WHERE {_same_key(table, staging)} AND ({is_newer})"
     return f"DELETE FROM {table} WHERE EXISTS ({replacement})"
 
 
-def _insert_absent(table: str, staging: str, null_text: str) -> str:
+def _insert_absent(table: str, staging: str, values: Mapping[str, str]) -> str:
     """Add the staged rows whose key is not stored. A retried task may have staged its rows twice, hence DISTINCT."""
-    columns = _columns(table)
-    values = [f"NULLIF({name}, '{null_text}')" if kind == "string" else name for name, kind in columns.items()]
-    return f"""INSERT INTO {table} ({", ".join(columns)}) SELECT DISTINCT {", ".join(values)} FROM {staging}
+    return f"""INSERT INTO {table} ({", ".join(values)}) SELECT DISTINCT {", ".join(values.values())} FROM {staging}
                WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {_same_key(table, staging)})"""

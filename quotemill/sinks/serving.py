@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.forecasting.issued import flatten_predictions
 from quotemill.functions.times import local_time
 from quotemill.operators.bars import BAR_PRICES
 from quotemill.operators.columns import conform
-from quotemill.operators.latest import last_quote, last_quote_of_day
+from quotemill.operators.latest import last_quote, last_quote_of_day, last_quoted_date
 from quotemill.operators.statistics import snapshot_summary
 from quotemill.schemas import WIDE_SEQ, Schema
 from quotemill.session import run_together
@@ -182,6 +182,10 @@ class ServingStore:
         summaries = snapshot_summary(clean, STATISTICS.columns["total_amount"])
         self.statistics.upsert(summaries.withColumn("created_at", local_time()))
 
+    def today(self) -> Column:
+        """The date of the newest stored quote, as a scalar subquery."""
+        return last_quoted_date(self.realtime.read().withColumnRenamed("update_time", "ts"))
+
     def statistics_on(self, stat_date: date) -> DataFrame:
         """The stored statistics of one date: one row or none."""
         return self.statistics.read().where(F.col("stat_date") == stat_date)

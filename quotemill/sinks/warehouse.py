@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -25,6 +27,7 @@ class WarehouseTable:
         self.name = name
         self.schema = WAREHOUSE_TABLES[name]
         self.folder = Folder(spark, table_path(warehouse_dir, name))
+        self._rewrites = Folder(spark, f"{warehouse_dir}/_rewrites/{name}")
 
     def read(self) -> DataFrame:
         """All loads; no rows if there are none yet."""
@@ -33,16 +36,33 @@ class WarehouseTable:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).fillna({"dt": ""})
 
     def add_loads(self, rows: DataFrame) -> None:
-        """Store those of the loads in ``rows`` that are not there yet. Stored loads stay as they are."""
-        append_files(self._writer(rows.where(~F.col("dt").isin(list(self._loads())))), self.folder.path)
+        """Store the rows that their loads do not hold yet. Stored rows stay, and a rerun adds nothing."""
+        loads = list(self._loads())
+        if loads:
+            in_stored_load = F.col("dt").isin(loads)
+            stored = self.read().join(rows.select("dt").distinct(), "dt", "left_semi").select(*rows.columns)
+            rows = rows.where(~in_stored_load).union(rows.where(in_stored_load).exceptAll(stored))
+        append_files(self._writer(rows), self.folder.path)
 
     def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
-        nothing = empty_table(self.spark, self.schema).drop("dt").write.mode("overwrite")
-        for dt, folder in self._loads().items():
-            if dt in emptied:
-                nothing.parquet(f"{self.folder.path}/{folder}")
+        """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows.
+
+        Spark deletes a load before it moves the new one in, so the new content is first saved beside the table.
+        """
+        self._require_partitioned()
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._rewrites.new_subfolder(name))
+        self._rewrites.write_text(f"{name}/_pending", json.dumps(sorted(emptied)))
+        self.finish_rewrites()
+        self._rewrites.remove_own(name)
+
+    def finish_rewrites(self) -> None:
+        """Apply any saved rewrite that is not done, such as one that a failure cut short."""
+        for marker in self._rewrites.matching("*/_pending"):
+            name = marker.split("/")[0]
+            saved = self.spark.read.schema(ddl(self.schema)).parquet(f"{self._rewrites.path}/{name}")
+            self._overwrite(saved, json.loads(self._rewrites.read_text(marker)))
+            self._rewrites.rename(marker, f"{name}/_done")
 
     def declare(self, database: str) -> None:
         """Declare the table as an external one, if it is absent, and make all loads at its location visible."""
@@ -59,10 +79,20 @@ class WarehouseTable:
         folders = self.folder.matching("dt=*")
         return {unquote(folder.removeprefix("dt=")).replace(_EMPTY_PARTITION, ""): folder for folder in folders}
 
+    def _overwrite(self, rows: DataFrame, emptied: Collection[str]) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+        nothing = empty_table(self.spark, self.schema).drop("dt").write.mode("overwrite")
+        for dt, folder in self._loads().items():
+            if dt in emptied:
+                nothing.parquet(f"{self.folder.path}/{folder}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._require_partitioned()
+        return rows.hint("rebalance", "dt").write.partitionBy("dt")
+
+    def _require_partitioned(self) -> None:
         if self.folder.is_file() or self.folder.matching("*.parquet"):
             raise ValueError(f"{self.folder.path} holds data that is not partitioned by dt.")
-        return rows.hint("rebalance", "dt").write.partitionBy("dt")
 
 
 def declare_database(spark: SparkSession, warehouse_dir: str, database: str) -> None:

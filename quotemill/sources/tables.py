@@ -25,7 +25,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def stream_files(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path`` as a stream, oldest first. A file is never divided between batches."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+    # By default Spark would ignore a file that lands with a modification time over a week behind the newest.
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

@@ -12,6 +12,7 @@ from quotemill.schemas import QUOTES
 from quotemill.session import cached
 from quotemill.sinks.tables import Layout, VersionedTable
 from quotemill.streaming.batches import Run, for_each_batch
+from quotemill.workspace import materialize
 
 _MEASURES = ("change_percent", "amount")
 
@@ -56,5 +57,6 @@ class LiveIndustryReport:
 def start_live_industries(
     quotes: DataFrame, industries: DataFrame, live: LiveIndustryReport, run: Run
 ) -> StreamingQuery:
-    """Follow a stream of raw quotes. ``industries`` is a static frame of each stock's industry."""
-    return run.start(for_each_batch(quotes, lambda batch: live.update(batch, industries)))
+    """Follow a stream of raw quotes. ``industries``, each stock's industry, is read once at the start."""
+    known = materialize(industries)
+    return run.start(for_each_batch(quotes, lambda batch: live.update(batch, known)))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.sources.ticks import encode_messages
 from quotemill.streaming.batches import Run, for_each_batch
+from quotemill.workspace import materialize
 
 SEND_RETRIES = 3
 
@@ -37,11 +38,13 @@ def start_publisher(quotes: DataFrame, watchlist: DataFrame, servers: str, topic
     """Publish a stream of quotes to a Kafka topic, each at least once.
 
     A quote that is replayed in a later batch is sent again with the same bytes, which the minute bars count once.
+    Many tasks send a batch at once, so consumers should order a ticker's messages by their timestamps.
     """
     options = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.retries": SEND_RETRIES}
+    names = materialize(watchlist)
 
     def send(batch: DataFrame) -> None:
-        messages = encode_messages(batch.dropDuplicates(["seq"]), watchlist)
+        messages = encode_messages(batch.dropDuplicates(["seq"]), names)
         messages_as_records(messages).write.format("kafka").options(**options).save()
 
     return run.start(for_each_batch(quotes, send))

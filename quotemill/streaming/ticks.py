@@ -18,6 +18,7 @@ from quotemill.session import cached, run_together
 from quotemill.sinks.tables import AppendOnlyTable, Layout, VersionedTable
 from quotemill.sources.ticks import POSITION, TICK_COLUMNS, decode_messages, encode_messages, priced_ticks
 from quotemill.streaming.batches import Run, for_each_batch
+from quotemill.workspace import materialize
 
 _TOPIC = Layout(TICK_MESSAGES, keys=("msg_offset",), bookkeeping={"trade_date": "date"}, partition_by="trade_date")
 
@@ -56,7 +57,8 @@ def publish_quotes(quotes: DataFrame, watchlist: DataFrame, topic: AppendOnlyTab
 
 def start_publisher(quotes: DataFrame, watchlist: DataFrame, topic: AppendOnlyTable, run: Run) -> StreamingQuery:
     """Publish a stream of quotes, each exactly once however often it is replayed."""
-    return run.start(for_each_batch(quotes, lambda batch: publish_quotes(batch, watchlist, topic)))
+    names = materialize(watchlist)
+    return run.start(for_each_batch(quotes, lambda batch: publish_quotes(batch, names, topic)))
 
 
 def start_consumer(messages: DataFrame, output_dir: str, run: Run) -> StreamingQuery:

@@ -74,11 +74,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._at(f"{name}.draft")
-        with closing(self._files.create(draft)) as stream:
+        with closing(self._files.create(self._at(f"{name}.draft"))) as stream:
             stream.write(text.encode())
-        if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"Could not create {self.path}/{name}.")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not create {self.path}/{new_name}.")
 
     def new_subfolder(self, name: str) -> str:
         """The path for a subfolder that does not exist yet. This object may later remove it."""

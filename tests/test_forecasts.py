@@ -156,6 +156,15 @@ def test_formula_backtest_by_hand(spark):
     assert errors == pytest.approx({"naive": 50.0, "trend": 45.0, "compound": 49.75, "factor": 50.75})
 
 
+def test_a_new_forecast_replaces_one_from_a_clock_that_was_ahead(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path))
+    step = {"predict_date": "2025-06-24", "predicted_price": 1.0}
+    ahead = {"forecast_id": 1, "issued_at": at(days=36_500), "stock_code": "A", "predictions": [step]}
+    store.save_predictions(frame(spark, "issued_forecasts", [ahead]))
+    run_default_forecast(quotes_frame(spark, [quote(1, "A")]), frame(spark, "watchlist", []), store, 1)
+    assert values(store.predictions.read(), "current_price") == [10]
+
+
 def test_the_job_falls_back_only_when_no_stock_has_a_trend(spark, tmp_path):
     store = ServingStore(spark, str(tmp_path))
     stocks = frame(spark, "watchlist", [{"stock_code": "A", "stock_name": "listed"}])

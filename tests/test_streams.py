@@ -1,5 +1,6 @@
 """Streams give the results of one pass over all their input, whatever the batches, replays and restarts."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import date
@@ -124,6 +125,16 @@ def test_a_leader_without_a_current_value_gives_way(spark, quotes):
     assert values(boards.read(), "board", "place", "stock_code") == [("growth", 1, "B")]
 
 
+def test_a_file_counts_however_old_its_modification_time_is(spark, quotes):
+    boards = board_table(spark, quotes.output)
+    quotes.deliver(lambda stream, run: start_market_leaders(stream, boards, run), [quote(1, "A")])
+    land(quotes.landing, [quote(2, "B")])
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(max(quotes.landing.iterdir()), (a_month_ago, a_month_ago))
+    quotes.deliver(lambda stream, run: start_market_leaders(stream, boards, run))
+    assert values(boards.read(), "stock_code") == ["A", "B"]
+
+
 def test_live_industries(spark, data_dir, quotes):
     industries = current_industries(read_table(spark, data_dir, "stock_company_info"))
 

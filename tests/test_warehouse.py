@@ -164,6 +164,29 @@ def test_a_replaced_bar_leaves_its_old_load_and_other_loads_stay_untouched(spark
     assert sorted(tmp_path.glob("*/dt=2025-06-18/*")) == untouched
 
 
+def test_a_rerun_restores_a_load_that_a_failed_rewrite_lost(spark, tmp_path, monkeypatch):
+    def lose_the_load(*_):
+        for file in tmp_path.glob("*/dt=*/*.parquet"):
+            file.unlink()
+        raise OSError("storage went away")
+
+    table, quotes = WarehouseTable(spark, str(tmp_path), BARS), quotes_frame(spark, [quote(1)])
+    table.add_loads(frame(spark, BARS, [bar(0, 1), bar(0, 2, "B")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(WarehouseTable, "_overwrite", lose_the_load)
+        load_daily_bars(quotes, str(tmp_path))
+    load_daily_bars(quotes, str(tmp_path))
+    assert values(table.read(), "stock_code", "closing_price") == [("000001", 10), ("B", 2)]
+
+
+def test_the_catalog_sees_loaded_days_and_a_full_load_joins_them(spark, tmp_path):
+    set_up_warehouse(spark, str(tmp_path), "daily")
+    load_daily_bars(quotes_frame(spark, [quote(1)]), str(tmp_path), "daily")
+    assert values(count_loads(spark, "daily"), "row_count") == [1]
+    set_up_warehouse(spark, str(tmp_path), "daily", {BARS: frame(spark, BARS, [bar(0, 2, "B")])})
+    assert values(count_loads(spark, "daily"), "row_count") == [2]
+
+
 def test_an_unpartitioned_table_is_not_loaded_into(spark, tmp_path):
     frame(spark, BARS, [bar(0, 1)]).write.parquet(str(tmp_path / f"{BARS}.parquet"))
     with pytest.raises(ValueError, match="not partitioned"):
@@ -197,6 +220,7 @@ def test_an_export_reads_back_whole_and_is_a_valid_history_file(spark, tmp_path)
     assert {file.read_text().splitlines()[0] for file in tmp_path.glob("*/*.csv")} == {",".join(HEADER)}
     parsed = good_lines(parse_lines(load_history_files(spark, export.path)))
     assert values(parsed, *export.bars.columns) == values(export.bars)
+    assert export_history(stored, stocks, str(tmp_path), 1, date(2025, 7, 5)).path == f"{export.path}_2"
 
 
 def test_backfill_adds_only_missing_days_and_a_rerun_adds_nothing(spark, tmp_path):
