@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import is_finite_sql
 from quotemill.functions.times import parse_date
 
 DEFAULT_PREDICTOR = "simple"
@@ -25,7 +26,7 @@ def flatten_predictions(issued: DataFrame) -> DataFrame:
 def flag_flat_forecasts(issued: DataFrame) -> DataFrame:
     """For each forecast, its number of finite prices, how many differ, and whether all are the same."""
     # Adding zero makes -0.0 and 0.0 one value.
-    prices = "transform(filter(predictions.predicted_price, p -> abs(p) < double('Infinity')), p -> p + 0D)"
+    prices = f"transform(filter(predictions.predicted_price, p -> {is_finite_sql('p')}), p -> p + 0D)"
     return (
         issued.withColumn("prices", F.expr(f"coalesce({prices}, array())"))
         .select(

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 EXACT_LIMIT = "1e16"
 
 
+def is_finite_sql(value: str) -> str:
+    """:func:`is_finite` as text, for use inside a larger SQL expression."""
+    return f"abs({value}) < double('Infinity')"
+
+
 def is_finite(value: str) -> Column:
     """True for a number; false or null for NaN, an infinity and null."""
-    return F.expr(_is_finite(value))
+    return F.expr(is_finite_sql(value))
 
 
 def finite(value: str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.expr(f"IF({_is_finite(value)}, {value}, NULL)")
+    return F.expr(f"IF({is_finite_sql(value)}, {value}, NULL)")
 
 
 def round_half_even(value: str, places: int = 2) -> Column:
@@ -61,9 +66,5 @@ def unrounded_mean(value: str) -> Column:
     return F.try_divide(F.sum(value), F.count(value))
 
 
-def _is_finite(value: str) -> str:
-    return f"abs({value}) < double('Infinity')"
-
-
 def _decimal_total(value: str) -> str:
     return f"IF(max(abs({value})) < {EXACT_LIMIT}, try_sum(try_cast({value} AS DECIMAL(38, 18))), NULL)"

@@ -33,6 +33,11 @@ def start_of_minute(ts: str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.lit(0))
 
 
+def minute_number(ts: str) -> Column:
+    """The whole minutes since the start of 1970."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
 def local_time(moment: datetime | None = None) -> Column:
     """A zone-less literal for ``moment``, by default the present."""
     return F.lit((moment or datetime.now()).isoformat()).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY, HISTORY_NAMES, bar_history
 from quotemill.operators.watchlist import attach_names
-from quotemill.session import run_together
+from quotemill.session import cached
 from quotemill.sinks.csv_files import read_csv, write_csv
 from quotemill.sinks.tables import AppendOnlyTable, Layout
 from quotemill.sources.history_csv import CSV_BARS, HEADER, bad_lines, csv_bars, parse_lines
@@ -75,11 +75,7 @@ def archive_bars(bars: DataFrame, archive: AppendOnlyTable, origin: str) -> None
 
 def backfill_history(files: DataFrame, archive: AppendOnlyTable, quarantine_dir: str) -> None:
     """Add the missing days that the CSV files hold, and set their bad lines aside. A rerun adds nothing twice."""
-    spark = files.sparkSession
-    lines = parse_lines(files)
-    quarantine = AppendOnlyTable(spark, quarantine_dir, QUARANTINED_LINES)
-    run_together(
-        spark,
-        lambda: quarantine.append_missing(bad_lines(lines)),
-        lambda: archive_bars(csv_bars(lines), archive, "csv"),
-    )
+    quarantine = AppendOnlyTable(files.sparkSession, quarantine_dir, QUARANTINED_LINES)
+    with cached(parse_lines(files).withColumn("line", F.when(F.isnotnull("reject_reason"), F.col("line")))) as lines:
+        archive_bars(csv_bars(lines), archive, "csv")
+        quarantine.append_missing(bad_lines(lines))

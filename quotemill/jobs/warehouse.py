@@ -16,7 +16,7 @@ from quotemill.operators.industries import industry_daily_change, top_by_industr
 from quotemill.operators.latest import last_quote_of_day
 from quotemill.schemas import WAREHOUSE_TABLES
 from quotemill.session import run_together
-from quotemill.sinks.warehouse import WarehouseTable, declare_database, read_declared
+from quotemill.sinks.warehouse import WarehouseTable, declare_database, load_dates, read_declared
 from quotemill.sources.tables import read_table
 from quotemill.workspace import materialize
 
@@ -65,11 +65,11 @@ def load_daily_bars(quotes: DataFrame, warehouse_dir: str, database: str | None
     stored, fresh = table.read(), materialize(closing_bars(quotes))
     fresh_keys = fresh.select(*BAR_KEY)
 
-    gaining = _load_dates(fresh)
+    gaining = load_dates(fresh)
     on_same_days = stored.where(F.col("trade_date").isin([F.lit(day).cast("date") for day in gaining]))
-    only_losing = _load_dates(join_lookup(on_same_days, fresh_keys, BAR_KEY, "left_semi")) - gaining
+    only_losing = load_dates(join_lookup(on_same_days, fresh_keys, BAR_KEY, "left_semi")) - gaining
     staying = join_lookup(stored.where(F.col("dt").isin(gaining | only_losing)), fresh_keys, BAR_KEY, "left_anti")
-    emptied = only_losing - _load_dates(staying.where(F.col("dt").isin(only_losing)))
+    emptied = only_losing - load_dates(staying.where(F.col("dt").isin(only_losing)))
     table.rewrite_loads(staying.unionByName(fresh), emptied)
     if database:
         table.declare(database)
@@ -91,8 +91,3 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) ->
         return spark.read.schema(reports[name].schema).parquet(f"{output_dir}/{name}")
 
     return dict(zip(reports, run_together(spark, *[partial(publish, name) for name in reports])))
-
-
-def _load_dates(bars: DataFrame) -> set[str]:
-    """The partitions that some bars are in: one per day of loading, however many bars there are."""
-    return {dt for (dt,) in bars.select("dt").distinct().collect()}

@@ -54,14 +54,19 @@ def drop_nonpositive(quotes: DataFrame) -> DataFrame:
     return quotes.where("price > 0 AND volume > 0")
 
 
+def plausible_quotes(quotes: DataFrame) -> DataFrame:
+    """The quotes that pass every rule that looks at one quote alone, replays included."""
+    return drop_missing(drop_nonpositive(quotes))
+
+
 def sigma_filter(quotes: DataFrame) -> DataFrame:
-    """Of complete, distinct quotes, those within three sample deviations of their snapshot's mean change."""
+    """Of plausible, distinct quotes, those within three sample deviations of their snapshot's mean change."""
     return quotes.join(_bands(quotes), F.expr(_OWN_BAND) & _is_outlier(), "left_anti")
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct quotes that pass all rules, with their columns unchanged but for non-finite numbers."""
-    return sigma_filter(_plausible(quotes))
+    return sigma_filter(plausible_quotes(quotes).dropDuplicates(["seq"]))
 
 
 def with_reject_reason(quotes: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def with_reject_reason(quotes: DataFrame) -> DataFrame:
     )
     return (
         distinct_quotes(quotes)
-        .join(_bands(_plausible(quotes)), F.expr(_OWN_BAND), "left")
+        .join(_bands(plausible_quotes(quotes).dropDuplicates(["seq"])), F.expr(_OWN_BAND), "left")
         .withColumn("reject_reason", reason)
         .selectExpr(
             *quotes.columns,
@@ -108,10 +113,6 @@ def cleaning_audit(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(quotes: DataFrame) -> DataFrame:
-    return drop_missing(drop_nonpositive(quotes)).dropDuplicates(["seq"])
-
-
 def _bands(quotes: DataFrame) -> DataFrame:
     """The moments of each snapshot that may hold an outlier, repeated for every salt among its rows."""
     moments = quotes.groupBy(F.col("snapshot_id").alias("band_snapshot")).agg(

@@ -11,7 +11,7 @@ from quotemill.workspace import materialize
 
 # The most pieces into which salting splits one key.
 SALTS = 4096
-# The most numeric keys that are sent to every executor.
+# The most keys that are sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -52,11 +52,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumn(keys[0], F.explode(F.array(keys[0]))), list(keys), how)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, broadcast_limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The rows whose key is in the one-column frame ``keys``.
-
-    The keys are computed and counted first. If they are few, they are broadcast and the rows are not shuffled at all.
-    """
+def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Compute and count a narrow frame of keys. If they are few, a join with them will not shuffle its other side."""
     keys = materialize(keys)
-    wanted = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
-    return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+    return F.broadcast(keys) if keys.count() <= limit else keys

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import drop_missing, drop_nonpositive, null_non_finite
-from quotemill.operators.groups import keep_keys, latest_per_key
+from quotemill.operators.bars import BAR_KEY
+from quotemill.operators.cleaning import null_non_finite, plausible_quotes
+from quotemill.operators.groups import broadcast_if_few, latest_per_key
 
 QUOTE_ORDER = ("ts", "seq")
 
@@ -19,7 +20,7 @@ def last_quote(quotes: DataFrame, *columns: str) -> DataFrame:
 def last_quote_of_day(quotes: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`last_quote`, for every ``trade_date`` on which the stock was quoted."""
     dated = quotes.select("stock_code", F.to_date("ts").alias("trade_date"), *QUOTE_ORDER, *columns)
-    return latest_per_key(dated, ["stock_code", "trade_date"], QUOTE_ORDER)
+    return latest_per_key(dated, BAR_KEY, QUOTE_ORDER)
 
 
 def last_quoted_date(quotes: DataFrame) -> Column:
@@ -41,14 +42,15 @@ def closing_snapshots(quotes: DataFrame) -> DataFrame:
     cannot be the last. Spans ignore replays, so finding them shuffles one row per snapshot instead of every quote.
     """
     spans = (
-        drop_missing(drop_nonpositive(quotes))
+        plausible_quotes(quotes)
         .groupBy("snapshot_id")
         .agg(F.min("ts").alias("begins"), F.max("ts").alias("ends"))
         .withColumn("day", F.expr("IF(date(begins) = date(ends), date(ends), NULL)"))
     )
     one_per_day = spans.groupBy("day").agg(F.max("begins").alias("last_begins"))
     contenders = spans.join(F.broadcast(one_per_day), "day", "left").where("day IS NULL OR ends >= last_begins")
-    return keep_keys(quotes, contenders.select("snapshot_id"))
+    wanted = broadcast_if_few(contenders.select("snapshot_id"))
+    return quotes.join(wanted, "snapshot_id", "left_semi").select(*quotes.columns)
 
 
 def look_up_quotes(snapshot: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.session import run_together
+
 PREVIEW_ROWS = 5
 
 
-def profile_tables(tables: Mapping[str, DataFrame], preview_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Row count, column names and a few rows as a JSON array, for each named table, even an empty one."""
-
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        counted = table.agg(F.count("*").alias("row_count"))
-        shown = table.limit(preview_rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
-        return counted.unionByName(shown, allowMissingColumns=True).withColumns(
-            {"table_name": F.lit(name), "column_names": F.lit(",".join(table.columns))}
-        )
-
-    return (
-        reduce(DataFrame.unionByName, [profile(name, table) for name, table in tables.items()])
-        .groupBy("table_name")
-        .agg(
-            F.max("row_count").alias("row_count"),
-            F.max("column_names").alias("column_names"),
-            F.count("row").cast("int").alias("preview_rows"),
-            F.concat(F.lit("["), F.array_join(F.collect_list("row"), ","), F.lit("]")).alias("preview"),
-        )
+def profile_table(name: str, table: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """One row with a table's row count, its column names and a few of its rows as a JSON array, even if it is empty."""
+    as_json = table.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    # ``take`` stops at the first file that has enough rows; a limit inside the plan would open them all.
+    shown = [text for (text,) in as_json.take(preview_rows)]
+    return table.select(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.lit(",".join(table.columns)).alias("column_names"),
+        F.lit(len(shown)).alias("preview_rows"),
+        F.lit(f"[{','.join(shown)}]").alias("preview"),
     )
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The profiles of one or more named tables."""
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(DataFrame.union, run_together(spark, *[partial(profile_table, *named) for named in tables.items()]))

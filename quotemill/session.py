@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from that split.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One batch of the live monitor uses more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

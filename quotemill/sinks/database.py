@@ -99,8 +99,7 @@ class ServingDatabase:
         self._transact(f"CREATE TABLE {staging} ({_definitions(table, 'VARCHAR(29)')})")
         try:
             spelled = self.spark.read.jdbc(self.url, staging, properties=self.options).columns
-            writer = staged.toDF(*spelled).write.option("numPartitions", self.connections)
-            writer.jdbc(self.url, staging, "append", self.options)
+            staged.toDF(*spelled).repartition(self.connections).write.jdbc(self.url, staging, "append", self.options)
             self._transact(f"CREATE INDEX {staging}_key ON {staging} ({_key(table)})")
             values = _staged_values(table, staging, batch, self._time_type)
             self._transact(_delete_outdated(table, staging, values), _insert_absent(table, staging, values))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.forecasting.issued import flatten_predictions
 from quotemill.functions.times import local_time
-from quotemill.operators.bars import BAR_PRICES
+from quotemill.operators.bars import BAR_KEY, BAR_PRICES
 from quotemill.operators.columns import conform
 from quotemill.operators.latest import last_quote, last_quote_of_day, last_quoted_date
 from quotemill.operators.statistics import snapshot_summary
@@ -62,7 +62,7 @@ DAILY_QUOTES = Layout(
         **{bar_name: STORED_MEASURES[name] for name, bar_name in BAR_PRICES.items()},
         **{name: data_type for name, data_type in STORED_MEASURES.items() if name not in BAR_PRICES},
     },
-    keys=("stock_code", "trade_date"),
+    keys=BAR_KEY,
     version=tuple(_SOURCE_QUOTE),
     keep=("created_at",),
     bookkeeping={"created_at": "timestamp_ntz", **_SOURCE_QUOTE},

@@ -10,6 +10,7 @@ import json
 import secrets
 import time
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -104,23 +105,23 @@ class _ParquetTable(ABC):
 class VersionedTable(_ParquetTable):
     """A table whose rows change. Each write goes to a new ``version=N`` folder that counts once it is complete.
 
-    A partitioned table writes only the partitions that changed. Replaced versions are removed after the retention
-    time, but only those that this object wrote; :meth:`stale_versions` lists what earlier runs left behind.
+    A partitioned table writes only the partitions that changed. Replaced folders are removed after the retention
+    time, but only those that this object wrote; :meth:`stale_folders` lists what earlier runs left behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, retention_seconds: float = RETENTION_SECONDS):
         super().__init__(spark, path, layout)
         self.retention_seconds = retention_seconds
-        self._stale_since: dict[str, float] = {}
+        self._retired: deque[tuple[float, str]] = deque()
 
     @classmethod
     def inspect(cls, spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-        """The current rows and the stale versions of a table whose layout is not known."""
+        """The current rows and the stale folders of a table whose layout is not known."""
         table = cls(spark, path, Layout({}))
         folders = [f"{table.folder.path}/{folder}" for folder in table._folders().values()]
         if not folders:
             raise FileNotFoundError(f"{path} holds no rows of a versioned table.")
-        return spark.read.option("basePath", table.folder.path).parquet(*folders), table.stale_versions()
+        return spark.read.option("basePath", table.folder.path).parquet(*folders), table.stale_folders()
 
     def create(self) -> None:
         """Store the table's schema without rows, unless the table exists."""
@@ -138,11 +139,16 @@ class VersionedTable(_ParquetTable):
         with self._stored_beside(updates) as stored:
             self.replace(upsert(stored, updates, layout.keys, layout.version, layout.keep))
 
-    def stale_versions(self) -> list[str]:
-        """The folders of earlier versions that no new reader needs, unfinished ones included."""
-        versions, current = self._versions(), self._current_version()
-        needed = {folder.split("/")[0] for folder in self._folders().values()}
-        return [name for name in versions[: versions.index(current)] if name not in needed] if current else []
+    def stale_folders(self) -> list[str]:
+        """The earlier versions, and partitions within them, that no new reader needs; unfinished ones included."""
+        current = self._current_version()
+        partitions = self.folder.matching("version=*/*=*")
+        needed = _with_versions(self._folders().values())
+        return [
+            name
+            for name in self._versions() + [folder for folder in partitions if _version_of(folder) in needed]
+            if current and _number(name) < _number(current) and name not in needed
+        ]
 
     def _versions(self) -> list[str]:
         return sorted(self.folder.matching("version=*"), key=_number)
@@ -157,15 +163,18 @@ class VersionedTable(_ParquetTable):
     def _commit(self, writer: DataFrameWriter) -> None:
         version = f"version={max(map(_number, self._versions()), default=0) + 1}"
         writer.parquet(self.folder.new_subfolder(version))
-        self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(self._folders() | self._folders_in(f"{version}/")))
-        self._remove_own_stale_versions()
-
-    def _remove_own_stale_versions(self) -> None:
+        previous, before = self._current_version(), self._folders()
+        after = before | self._folders_in(f"{version}/")
+        self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(after))
+        if previous:
+            self._retire(_with_versions([previous, *before.values()]) - _with_versions(after.values()))
+
+    def _retire(self, folders: Collection[str]) -> None:
+        """Note the replaced folders that this object wrote, and remove those whose retention time is over."""
         now = time.monotonic()
-        for version in self.folder.own_subfolders.intersection(self.stale_versions()):
-            if now - self._stale_since.setdefault(version, now) >= self.retention_seconds:
-                self.folder.remove_own(version)
-                del self._stale_since[version]
+        self._retired.extend((now, name) for name in folders if self.folder.owns(name))
+        while self._retired and now - self._retired[0][0] >= self.retention_seconds:
+            self.folder.remove_own(self._retired.popleft()[1])
 
 
 class AppendOnlyTable(_ParquetTable):
@@ -198,5 +207,13 @@ def append_files(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).mode("append").parquet(path)
 
 
-def _number(version: str) -> int:
-    return int(version.removeprefix("version="))
+def _version_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _with_versions(folders: Collection[str]) -> set[str]:
+    return {*folders, *map(_version_of, folders)}
+
+
+def _number(folder: str) -> int:
+    return int(_version_of(folder).removeprefix("version="))

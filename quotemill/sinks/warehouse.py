@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.groups import join_lookup
 from quotemill.schemas import WAREHOUSE_TABLES, ddl
 from quotemill.sinks.tables import append_files
 from quotemill.sources.tables import empty_table, table_path
@@ -37,11 +38,12 @@ class WarehouseTable:
 
     def add_loads(self, rows: DataFrame) -> None:
         """Store the rows that their loads do not hold yet. Stored rows stay, and a rerun adds nothing."""
-        loads = list(self._loads())
-        if loads:
-            in_stored_load = F.col("dt").isin(loads)
-            stored = self.read().join(rows.select("dt").distinct(), "dt", "left_semi").select(*rows.columns)
-            rows = rows.where(~in_stored_load).union(rows.where(in_stored_load).exceptAll(stored))
+        stored_loads = set(self._loads())
+        if stored_loads:
+            overlaps, whole_row = F.col("dt").isin(load_dates(rows) & stored_loads), F.struct(*self.schema).alias("row")
+            incoming, stored = (side.where(overlaps).select(whole_row) for side in (rows, self.read()))
+            missing = join_lookup(incoming, stored.distinct(), ["row"], "left_anti")
+            rows = rows.where(~overlaps).unionByName(missing.select("row.*"))
         append_files(self._writer(rows), self.folder.path)
 
     def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
@@ -95,6 +97,11 @@ class WarehouseTable:
             raise ValueError(f"{self.folder.path} holds data that is not partitioned by dt.")
 
 
+def load_dates(rows: DataFrame) -> set[str]:
+    """The loads that some warehouse rows are in: one per day of loading, however many rows there are."""
+    return {dt for (dt,) in rows.select("dt").distinct().collect()}
+
+
 def declare_database(spark: SparkSession, warehouse_dir: str, database: str) -> None:
     """Create the catalog's database, if absent. It gets a folder of its own, so dropping it spares the tables."""
     location = _quoted_text(Folder(spark, f"{warehouse_dir}/_catalog").absolute())

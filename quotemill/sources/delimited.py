@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import round_half_even
+from quotemill.functions.numbers import is_finite_sql, round_half_even
 from quotemill.functions.symbols import market_of_symbol
 from quotemill.operators.columns import with_costly_columns
 from quotemill.schemas import QUOTE_MEASURES, QUOTES, WIDE_SEQ, Schema
@@ -117,7 +117,7 @@ def _shares() -> Column:
 
 def _outcome() -> Column:
     """The first rule that a record fails, or ``quote``."""
-    all_finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in NUMBER_SLOTS)
+    all_finite = " AND ".join(map(is_finite_sql, NUMBER_SLOTS))
     # Spark's cast also reads spellings such as 1f and 0x1p3, which are not decimal numbers.
     characters = f"concat_ws('', {', '.join(f'get(slots, {slot})' for slot in NUMBER_SLOTS.values())})"
     readable = f"{all_finite} AND shares IS NOT NULL AND NOT {characters} RLIKE '[^0-9eE+. -]'"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import is_finite_sql
 from quotemill.functions.times import parse_date
+from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.columns import with_costly_columns
 from quotemill.operators.groups import latest_per_key
 from quotemill.schemas import Schema
@@ -74,7 +76,7 @@ def csv_bars(lines: DataFrame) -> DataFrame:
     """One bar per stock and date. Where files overlap or correct themselves, the last line exported wins."""
     order = ["exported_at", "file_id", "line_no"]
     good = lines.where(F.isnull("reject_reason")).select(*CSV_BARS, *order)
-    return latest_per_key(good, ["stock_code", "trade_date"], order).drop(*order)
+    return latest_per_key(good, BAR_KEY, order).drop(*order)
 
 
 def _fields(line: Column) -> Column:
@@ -97,9 +99,8 @@ def _reject_reason() -> Column:
     for data_type, foreign_character in (("double", "[^0-9eE+.-]"), ("bigint", "[^0-9+-]")):
         texts = {name: f"get(fields, {index})" for index, name in enumerate(CSV_BARS) if CSV_BARS[name] == data_type}
         faults.append(f"concat({', '.join(texts.values())}) RLIKE '{foreign_character}'")
-        faults += [
-            f"({text} != '' AND (abs(double({name})) < double('Infinity')) IS NOT TRUE)" for name, text in texts.items()
-        ]
+        for name, text in texts.items():
+            faults.append(f"({text} != '' AND ({is_finite_sql(f'double({name})')}) IS NOT TRUE)")
     return F.expr(
         f"""CASE WHEN size(fields) IS DISTINCT FROM {len(HEADER)} THEN 'bad_fields'
                  WHEN stock_code IS NULL THEN 'no_code'

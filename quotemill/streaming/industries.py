@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.cleaning import drop_nonpositive, null_non_finite
 from quotemill.operators.industries import live_industry_change
 from quotemill.operators.latest import QUOTE_ORDER, last_quote_of_day
@@ -18,7 +19,7 @@ _MEASURES = ("change_percent", "amount")
 
 _DAY_QUOTES = Layout(
     columns={"trade_date": "date", **{name: QUOTES[name] for name in ("stock_code", *QUOTE_ORDER, *_MEASURES)}},
-    keys=("stock_code", "trade_date"),
+    keys=BAR_KEY,
     version=QUOTE_ORDER,
     partition_by="trade_date",
 )

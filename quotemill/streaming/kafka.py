@@ -10,6 +10,9 @@ from quotemill.streaming.batches import Run, for_each_batch
 from quotemill.workspace import materialize
 
 SEND_RETRIES = 3
+# A busy ticker's messages all lie in one partition of the topic; these bounds spread its backlog over many tasks.
+MESSAGES_PER_TASK = 1_000_000
+MESSAGES_PER_BATCH = 1_000_000_000
 
 
 def records_as_messages(records: DataFrame) -> DataFrame:
@@ -30,7 +33,13 @@ def messages_as_records(messages: DataFrame) -> DataFrame:
 
 def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The messages of a Kafka topic, from the earliest unless the stream's checkpoint holds a position."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": MESSAGES_PER_TASK,
+        "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
+    }
     return records_as_messages(spark.readStream.format("kafka").options(**options).load())
 
 

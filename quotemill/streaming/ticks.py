@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import local_time
+from quotemill.functions.times import local_time, minute_number
 from quotemill.operators.groups import join_lookup
 from quotemill.operators.minute_bars import MINUTE_KEY, TICK_SENDS, minute_bars, tick_sends
 from quotemill.schemas import QUOTES, TICK_MESSAGES, Schema, ddl
@@ -24,7 +24,13 @@ _TOPIC = Layout(TICK_MESSAGES, keys=("msg_offset",), bookkeeping={"trade_date":
 
 _CONSUMED: Schema = TICK_MESSAGES | {name: QUOTES[name] for name in TICK_COLUMNS} | {"decoded": "boolean"}
 
-_SENDS = Layout(TICK_SENDS, keys=("minute_start",), bookkeeping={"trade_date": "date"}, partition_by="trade_date")
+# Spark skips Parquet files by the statistics of a number but not of a zone-less time, hence ``minute_no``.
+_SENDS = Layout(
+    columns=TICK_SENDS,
+    keys=("minute_no",),
+    bookkeeping={"minute_no": "bigint", "trade_date": "date"},
+    partition_by="trade_date",
+)
 
 _BARS = Layout(
     columns={
@@ -92,9 +98,10 @@ class MinuteBars:
         """Recompute the minutes that the messages touch, however old. A batch that is logged twice counts once."""
         trade_date = F.to_date("minute_start")
         hour = F.format_string("%sT%02d", trade_date.cast("string"), F.hour("minute_start"))
-        with cached(tick_sends(priced_ticks(messages)).withColumn("trade_date", trade_date)) as sends:
+        times = {"minute_no": minute_number("minute_start"), "trade_date": trade_date}
+        with cached(tick_sends(priced_ticks(messages)).withColumns(times)) as sends:
             logged = self.sends.read_stored(self.sends.partitions_of(sends))
-            logged = logged.where(F.col("minute_start") >= sends.agg(F.min("minute_start")).scalar())
+            logged = logged.where(F.col("minute_no") >= sends.agg(F.min("minute_no")).scalar())
             earlier = join_lookup(logged, sends.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
             bars = minute_bars(sends.unionByName(earlier)).withColumn("hour", hour)
             run_together(messages.sparkSession, lambda: self.bars.upsert(bars), lambda: self.sends.append(sends))

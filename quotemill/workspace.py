@@ -43,7 +43,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self.own_subfolders: set[str] = set()
+        self._own_subfolders: set[str] = set()
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -86,12 +86,16 @@ class Folder:
         """The path for a subfolder that does not exist yet. This object may later remove it."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name} already exists.")
-        self.own_subfolders.add(name)
+        self._own_subfolders.add(name)
         return f"{self.path}/{name}"
 
+    def owns(self, name: str) -> bool:
+        """Whether the name is that of a subfolder from :meth:`new_subfolder`, or lies within one."""
+        return name.split("/")[0] in self._own_subfolders
+
     def remove_own(self, name: str) -> None:
-        """Remove a subfolder from :meth:`new_subfolder`. Any other name is a ``KeyError``."""
-        self.own_subfolders.remove(name)
+        if not self.owns(name):
+            raise PermissionError(f"{self.path}/{name} was not created by this run.")
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str):

@@ -10,7 +10,7 @@ from quotemill.cli import QUERIES
 from quotemill.operators.changes import changed_quotes
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.operators.companies import enrich_with_company
-from quotemill.operators.groups import keep_keys
+from quotemill.operators.groups import broadcast_if_few
 from quotemill.plans import feeds, market, series, warehouse
 from quotemill.schemas import TABLES
 from quotemill.session import temporary_settings
@@ -77,7 +77,7 @@ def test_a_hot_stocks_bars_are_joined_by_many_tasks(spark, skewed_quotes):
 
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_their_limit(spark, without_broadcasts, limit, join):
-    kept = keep_keys(spark.range(100), spark.range(10), limit)
+    kept = spark.range(100).join(broadcast_if_few(spark.range(10), limit), "id")
     assert join in plan_of(kept)
     assert kept.count() == 10
 
@@ -113,7 +113,7 @@ def test_a_folder_removes_only_what_it_made(spark, tmp_path):
     folder = workspace.Folder(spark, tmp_path)
     with pytest.raises(FileExistsError):
         folder.new_subfolder("theirs")
-    with pytest.raises(KeyError):
+    with pytest.raises(PermissionError):
         folder.remove_own("theirs")
     assert (tmp_path / "theirs").exists()
 

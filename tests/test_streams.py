@@ -168,6 +168,8 @@ def test_a_snapshot_is_replaced_wholly_and_only_by_a_newer_one(spark, polls):
     assert held_after([poll(1, "busy")]) == []
     assert held_after([both, both], [poll(3, record(price="0"))], [both]) == [(2, "A", 2), (2, "B", 2)]
     assert held_after([poll(4, record("A")), poll(5)], [poll(6, record("C"), fetched_at=at())]) == [(4, "A", 1)]
+    long_outage = [poll(poll_id, "busy") for poll_id in range(10, 50)]
+    assert held_after([poll(7, record("D")), poll(8, record("E")), *long_outage]) == [(8, "E", 1)]
 
 
 def test_the_latest_snapshot_of_the_stored_answers(spark, data_dir):
