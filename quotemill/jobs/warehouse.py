@@ -72,6 +72,7 @@ def load_daily_bars(quotes: DataFrame, warehouse_dir: str, database: str | None
     emptied = only_losing - load_dates(staying.where(F.col("dt").isin(only_losing)))
     table.rewrite_loads(staying.unionByName(fresh), emptied)
     if database:
+        declare_database(quotes.sparkSession, warehouse_dir, database)
         table.declare(database)
 
 

@@ -112,6 +112,7 @@ class VersionedTable(_ParquetTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout, retention_seconds: float = RETENTION_SECONDS):
         super().__init__(spark, path, layout)
         self.retention_seconds = retention_seconds
+        self._unfinished: set[str] = set()
         self._retired: deque[tuple[float, str]] = deque()
 
     @classmethod
@@ -162,12 +163,16 @@ class VersionedTable(_ParquetTable):
 
     def _commit(self, writer: DataFrameWriter) -> None:
         version = f"version={max(map(_number, self._versions()), default=0) + 1}"
-        writer.parquet(self.folder.new_subfolder(version))
+        path = self.folder.new_subfolder(version)
+        self._unfinished.add(version)
+        writer.parquet(path)
+        self._unfinished.remove(version)
         previous, before = self._current_version(), self._folders()
         after = before | self._folders_in(f"{version}/")
         self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(after))
-        if previous:
-            self._retire(_with_versions([previous, *before.values()]) - _with_versions(after.values()))
+        replaced = _with_versions([previous, *before.values()] if previous else []) - _with_versions(after.values())
+        self._retire(replaced | self._unfinished)
+        self._unfinished.clear()
 
     def _retire(self, folders: Collection[str]) -> None:
         """Note the replaced folders that this object wrote, and remove those whose retention time is over."""

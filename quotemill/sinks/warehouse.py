@@ -28,6 +28,7 @@ class WarehouseTable:
         self.name = name
         self.schema = WAREHOUSE_TABLES[name]
         self.folder = Folder(spark, table_path(warehouse_dir, name))
+        self._receipts = Folder(spark, f"{warehouse_dir}/_receipts/{name}")
         self._rewrites = Folder(spark, f"{warehouse_dir}/_rewrites/{name}")
 
     def read(self) -> DataFrame:
@@ -37,14 +38,22 @@ class WarehouseTable:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).fillna({"dt": ""})
 
     def add_loads(self, rows: DataFrame) -> None:
-        """Store the rows that their loads do not hold yet. Stored rows stay, and a rerun adds nothing."""
-        stored_loads = set(self._loads())
-        if stored_loads:
-            overlaps, whole_row = F.col("dt").isin(load_dates(rows) & stored_loads), F.struct(*self.schema).alias("row")
-            incoming, stored = (side.where(overlaps).select(whole_row) for side in (rows, self.read()))
-            missing = join_lookup(incoming, stored.distinct(), ["row"], "left_anti")
-            rows = rows.where(~overlaps).unionByName(missing.select("row.*"))
-        append_files(self._writer(rows), self.folder.path)
+        """Store each load once. A receipt records it, so a rerun neither doubles it nor undoes a later rewrite.
+
+        Where a load's folder exists without a receipt, after a daily load or a failure, the rows it lacks are added.
+        """
+        self.finish_rewrites()
+        receipts = map(self._receipts.read_text, self._receipts.matching("*.json"))
+        received = {dt for receipt in receipts for dt in json.loads(receipt)}
+        new_loads = load_dates(rows) - received
+        if not new_loads:
+            return
+        rows = rows.where(~F.col("dt").isin(received))
+        begun, whole_row = F.col("dt").isin(new_loads & set(self._loads())), F.struct(*self.schema).alias("row")
+        incoming, stored = (side.where(begun).select(whole_row) for side in (rows, self.read()))
+        missing = join_lookup(incoming, stored.distinct(), ["row"], "left_anti").select("row.*")
+        append_files(self._writer(rows.where(~begun).unionByName(missing)), self.folder.path)
+        self._receipts.write_text(f"{uuid.uuid4().hex}.json", json.dumps(sorted(new_loads)))
 
     def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows.

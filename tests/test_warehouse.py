@@ -187,6 +187,15 @@ def test_the_catalog_sees_loaded_days_and_a_full_load_joins_them(spark, tmp_path
     assert values(count_loads(spark, "daily"), "row_count") == [2]
 
 
+def test_setting_up_again_does_not_bring_back_a_replaced_bar(spark, tmp_path):
+    loads = {BARS: frame(spark, BARS, [bar(0, 12), bar(0, 13, dt="2025-07-01")])}
+    set_up_warehouse(spark, str(tmp_path), "again", loads)
+    load_daily_bars(quotes_frame(spark, [quote(1)]), str(tmp_path), "not_declared_before")
+    set_up_warehouse(spark, str(tmp_path), "again", loads)
+    for database in ("again", "not_declared_before"):
+        assert values(spark.table(f"{database}.{BARS}"), "closing_price") == [10]
+
+
 def test_an_unpartitioned_table_is_not_loaded_into(spark, tmp_path):
     frame(spark, BARS, [bar(0, 1)]).write.parquet(str(tmp_path / f"{BARS}.parquet"))
     with pytest.raises(ValueError, match="not partitioned"):
