@@ -124,6 +124,15 @@ def test_changes_of_the_whole_feed_in_many_stretches(spark, data_dir):
     assert values(changes, "seq") == brute_force.changed_seqs(load(data_dir, "quotes"))
 
 
+def test_quantiles_skip_replays_and_non_numbers_but_no_other_quotes(spark):
+    rows = [quote(seq, change_percent=float(seq), market=None, price=-1.0) for seq in range(1, 101)]
+    odd = [quote(200 + seq, change_percent=change) for seq, change in enumerate([None, math.nan, math.inf, -3.0])]
+    assert values(statistics.change_quantiles(quotes_frame(spark, rows + rows[:1] * 500 + odd))) == [
+        (at().date(), None, 100, 1.0, 25.0, 50.0, 75.0, 99.0),
+        (at().date(), "sz", 1, -3.0, -3.0, -3.0, -3.0, -3.0),
+    ]
+
+
 def test_quantiles_lie_at_their_ranks(spark, data_dir):
     quotes = {row["seq"]: row for row in load(data_dir, "quotes") if brute_force.is_number(row["change_percent"])}
     groups = brute_force.grouped(quotes.values(), lambda row: (row["ts"].date(), row["market"]))

@@ -214,6 +214,16 @@ def test_the_monitors_statistics_equal_brute_force(spark, data_dir):
     assert values(streams.live_monitor_job(spark, data_dir)) == expected_statistics(load(data_dir, "quote_payloads"))
 
 
+def test_polls_without_a_clean_quote_give_bars_but_no_statistics(spark, tmp_path):
+    usable = poll(1, record("A", "甲", price=2), record("A", "乙", price="1e9"), record("B", volume=0))
+    untraded = [poll(2, record("C", volume=0)), poll(3, record("C", volume=0), fetched_at=at(days=1))]
+    for batch in ([*untraded, poll(4, "busy")], [usable, usable], [poll(9, record("D"), fetched_at=at())]):
+        land(tmp_path / "quote_payloads.parquet", batch, QUOTE_PAYLOADS)
+    stored = streams.live_monitor_job(spark, str(tmp_path), files_per_batch=1)
+    shown = ("stat_date", "total_stocks", "min_price", "max_price", "top_growth_stock", "stored_bars")
+    assert values(stored, *shown) == [(at().date(), 2, 2, None, "甲", 4)]
+
+
 def test_the_monitor_completes_a_batch_that_was_stored_in_part(spark, data_root, polls, tmp_path):
     answers = load(data_root / "sf0.01", "quote_payloads")
     first, second, third = thirds(answers, "poll_id")
