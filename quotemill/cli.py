@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -268,11 +271,38 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for option in options:
             sub.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
-    result = args.command(spark or build_session(), args)
-    if isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=False)
-    elif isinstance(result, StreamingQuery):
-        run_to_end(result)
+    spark = spark or build_session()
+    runs_until_stopped = "once" in args and not args.once
+    with _signals_stop_streams(spark) if runs_until_stopped else nullcontext():
+        result = args.command(spark, args)
+        if isinstance(result, DataFrame):
+            result.show(SHOWN_ROWS, truncate=False)
+        elif isinstance(result, StreamingQuery):
+            run_to_end(result)
+
+
+@contextmanager
+def _signals_stop_streams(spark: SparkSession) -> Iterator[None]:
+    """Let the first interrupt or termination request stop the streams in good order. A second acts as usual."""
+
+    def stop_streams() -> None:
+        for stream in spark.streams.active:
+            stream.stop()
+
+    def restore_handlers() -> None:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+    def on_signal(*_: object) -> None:
+        restore_handlers()
+        # The interrupted thread is in the middle of a call to the JVM and cannot make another.
+        Thread(target=stop_streams).start()
+
+    usual = {number: signal.signal(number, on_signal) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        restore_handlers()
 
 
 def _stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:

@@ -100,6 +100,13 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def eventually(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
+
 def run_duckdb(data_dir, statement):
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,5 +1,8 @@
 """Each command runs its job from end to end."""
 
+import signal
+import threading
+
 import pytest
 
 from quotemill.cli import main
@@ -7,7 +10,7 @@ from quotemill.jobs.backup import Backup
 from quotemill.schemas import TABLES
 from quotemill.sinks.database import REALTIME_TABLE, ServingDatabase, database_url
 from quotemill.sinks.serving import ServingStore
-from tests.helpers import land, load, values
+from tests.helpers import eventually, land, load, values
 
 
 @pytest.fixture
@@ -90,6 +93,20 @@ def test_quote_stream_commands(run, tmp_path, command):
     assert list(tmp_path.glob("output/**/*.parquet"))
 
 
+def test_an_interrupt_stops_a_live_stream_in_good_order(spark, run, tmp_path):
+    def interrupt_after_the_first_batch():
+        try:
+            eventually((tmp_path / "checkpoint" / "commits" / "0").exists)
+        finally:
+            signal.pthread_kill(threading.main_thread().ident, signal.SIGINT)
+
+    usual_handler = signal.getsignal(signal.SIGINT)
+    threading.Thread(target=interrupt_after_the_first_batch).start()
+    run("push-changes --data DATA --output TMP/output --checkpoint TMP/checkpoint")
+    assert not spark.streams.active
+    assert signal.getsignal(signal.SIGINT) is usual_handler
+
+
 def test_database_commands(spark, run, small_dir):
     url = database_url(spark)
     run(f"sync-database --data DATA --url {url} --checkpoint TMP/checkpoint --once")

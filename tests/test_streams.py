@@ -32,6 +32,7 @@ from tests.brute_force import cents, grouped, printed
 from tests.helpers import (
     assert_same_rows,
     at,
+    eventually,
     frame,
     land,
     load,
@@ -311,13 +312,6 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert records(kafka.messages_as_records(log)) == [{"key": b"k", "value": b"v"}]
 
 
-def eventually(condition, seconds=120):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.3)
-
-
 def test_the_service_runs_stops_resumes_and_answers(spark, polls):
     stocks = frame(spark, "watchlist", [{"stock_code": code, "market": "sz"} for code in "ABC"])
 
