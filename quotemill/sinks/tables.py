@@ -11,8 +11,7 @@ import secrets
 import time
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -85,14 +84,9 @@ class _ParquetTable(ABC):
         folders = self.folder.matching(f"{prefix}{self.layout.partition_by}=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    @contextmanager
-    def _stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The stored rows of the partitions that ``rows`` belong to. If finding those reads ``rows``, they are kept."""
-        if self.layout.partition_by and self._folders():
-            with cached(rows):
-                yield self.read_stored(self.partitions_of(rows))
-        else:
-            yield self.read_stored()
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read_stored(self.partitions_of(rows) if self.layout.partition_by else None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows, period = conform(rows, self.layout.stored), self.layout.partition_by
@@ -136,9 +130,16 @@ class VersionedTable(_ParquetTable):
     def upsert(self, updates: DataFrame) -> None:
         """Insert or update by key, reading and rewriting only the partitions that the updates touch."""
         layout = self.layout
-        updates = conform(updates, layout.stored)
-        with self._stored_beside(updates) as stored:
-            self.replace(upsert(stored, updates, layout.keys, layout.version, layout.keep))
+        updates, keys = conform(updates, layout.stored), list(layout.keys)
+        if not self._folders():
+            self.replace(upsert(self.read_stored(), updates, keys, layout.version, layout.keep))
+            return
+        with cached(updates):
+            # Once it is counted, Spark knows if the batch is small, and the other stored rows pass without a shuffle.
+            if updates.count():
+                stored, touched = self._stored_beside(updates), updates.select(*keys).distinct()
+                merged = upsert(stored.join(touched, keys, "left_semi"), updates, keys, layout.version, layout.keep)
+                self.replace(merged.unionByName(stored.join(touched, keys, "left_anti")))
 
     def stale_folders(self) -> list[str]:
         """The earlier versions, and partitions within them, that no new reader needs; unfinished ones included."""
@@ -194,9 +195,9 @@ class AppendOnlyTable(_ParquetTable):
             self.append(rows)
             return
         keys = list(self.layout.keys)
-        with cached(rows), self._stored_beside(rows) as stored:
+        with cached(rows):
             # Where keys grow with time, this lets the scan skip all older files by their statistics.
-            candidates = stored.where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+            candidates = self._stored_beside(rows).where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
             self.append(rows.join(candidates, keys, "left_anti"))
 
     def _folders(self) -> dict[str, str]:
