@@ -1,13 +1,20 @@
 """Ready-made corpus queries. Each takes a session and a folder with one ``NAME.parquet`` per table."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm.chat import rotate_perspectives, with_token_masks
 from quotemill.llm.decontamination import find_contamination
+from quotemill.llm.embedding_dedup import link_near_duplicates
 from quotemill.llm.jaccard_join import jaccard_join
 from quotemill.llm.language_id import identify_languages, train_language_model
 from quotemill.llm.line_dedup import deduplicate_lines
+from quotemill.llm.lm_scoring import score_texts, train_ngram_model
 from quotemill.llm.mixing import cyclic_weights, mix_sources
+from quotemill.llm.pseudonyms import pseudonymize
+from quotemill.llm.quality import score_quality, train_quality_model
 from quotemill.sources.tables import table_path
 
 # The standard mix: the weights that the sources get in turn, its size relative to the corpus, and the most repeats.
@@ -15,6 +22,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_RATIO = 1.5
 MAX_EPOCHS = 2
 
+GOOD_SCORE = 0.7
+
+PSEUDONYM_KEY_SETTING = "spark.quotemill.pseudonym.secret"
+TRIAL_KEY = "a public key for trial runs"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -65,3 +77,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = identify_languages(documents, train_language_model(documents.where(~held_out)))
     predicted = F.col("language.lang").alias("lang_pred")
     return identified.select("doc_id", held_out.alias("held_out"), predicted, "language.score")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, under the key in ``spark.quotemill.pseudonym.secret``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"Anybody can undo these pseudonyms. Set {PSEUDONYM_KEY_SETTING} to a secret key.", stacklevel=2)
+    rewritten = pseudonymize(read_corpus_table(spark, data_dir, "documents"), key)
+    return rewritten.select("doc_id", "text", F.size("pii").alias("n_replaced"), F.col("pii").alias("replacements"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether it passes. A quarter of the labels are held out, to judge the model."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, 4)
+    scored = score_quality(documents, train_quality_model(documents, labels.where(~held_out)))
+    predicted = (F.col("quality.score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "quality.score", predicted)
+
+
+def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the view of each of its speakers: text, token ids, and masks for both."""
+    samples = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+    return with_token_masks(samples).select(*samples.columns, "tokens.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links, and its component, under a cosine of 0.95 or more."""
+    linked = link_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return linked.select("vec_id", "duplicates.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of four fifths of the corpus, beside a unigram baseline."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = train_ngram_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lm.n_tokens",
+        "lm.n_known",
+        F.lit(model.estimator.n_tokens).cast("long").alias("train_tokens"),
+        "lm.base_score",
+        "lm.score",
+        "lm.perplexity",
+    )
