@@ -40,14 +40,15 @@ def rotate_perspectives(
     exceed ``bytes_per_sample`` is divided further, so no task holds a giant dialogue. ``first_turn`` and ``piece`` give
     the order of the samples, and each is rendered for those who speak in it.
 
-    Repeated rows count once. Turns without a number come last, and turns that share one in an order fixed by their
-    content. A null text is empty, a null role is a user named ``unknown`` who gets no sample, and null ids form one
-    dialogue. Markers within texts or names are broken by a blank, so that nobody can speak in another's place.
+    Repeated rows count once. Turns without a number end the first stretch, and turns that share a number come in an
+    order fixed by their content. A null text is empty, a null role is a user named ``unknown`` who gets no sample, and
+    null ids form one dialogue. Markers within texts or names are broken by a blank, so nobody can speak for another.
     """
     turns = conversations.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     tie_break = F.xxhash64("role", "text")
     entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", tie_break.alias("tie"), "role", "text")
-    samples = _with_sample_keys(turns, tie_break, turns_per_sample, bytes_per_sample).groupBy("stretch", "part", "piece")
+    keyed = _with_sample_keys(turns, tie_break, turns_per_sample, bytes_per_sample)
+    samples = keyed.groupBy("stretch", "part", "piece")
     dialogues = samples.agg(F.sort_array(F.collect_set(entry)).alias("turns"))
 
     speakers = F.array_remove(F.array_distinct(F.array_compact("turns.role")), SYSTEM)
@@ -97,7 +98,8 @@ def _with_sample_keys(turns: DataFrame, tie_break: Column, turns_per_sample: int
 
     Only sizes are shuffled for this, and a stretch has at most ``turns_per_sample`` of them.
     """
-    keyed = turns.withColumn("stretch", F.struct("conv_id", F.floor(F.col("turn") / turns_per_sample).alias("number")))
+    number = F.coalesce(F.floor(F.col("turn") / turns_per_sample), F.lit(0))
+    keyed = turns.withColumn("stretch", F.struct("conv_id", number.alias("number")))
     size = F.octet_length(F.concat_ws(" ", F.lit(TURN_START), "role", "text", F.lit(TURN_END)))
     loads = keyed.groupBy("stretch", "turn").agg(F.sum(size).alias("size"))
     stretch = Window.partitionBy("stretch")
@@ -108,7 +110,8 @@ def _with_sample_keys(turns: DataFrame, tie_break: Column, turns_per_sample: int
         F.ceil(F.col("size") / bytes_per_sample).alias("pieces"),
         (F.sum("size").over(stretch) > bytes_per_sample).alias("oversized"),
     )
-    cut = keyed.withColumn("place", F.struct("stretch", "turn")).join(store(cuts.where("oversized"), "cuts"), "place", "left")
+    oversized = store(cuts.where("oversized"), "dialogue-cuts")
+    cut = keyed.withColumn("place", F.struct("stretch", "turn")).join(oversized, "place", "left")
     # Ranges of the tie-break, rather than remainders, keep tied turns in their order from piece to piece.
     position = (F.shiftright(tie_break, 32) + (1 << 31)) / float(1 << 32)
     return cut.withColumn("piece", F.coalesce(F.floor(position * F.col("pieces")), F.lit(0)))
@@ -130,7 +133,8 @@ def _loss_spans(rendered: Column) -> Column:
         start = state["length"] + F.length(turn["header"])
         end = start + F.length(turn["body"])
         extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("length"), F.when(turn["own"], extended).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(turn["own"], extended).otherwise(state["spans"])
+        return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     nothing_yet = F.expr("struct(0 AS length, CAST(array() AS array<struct<start int, end int>>) AS spans)")
     return F.aggregate(rendered, nothing_yet, advance)["spans"]
