@@ -116,7 +116,8 @@ class Shards(NamedTuple):
         tokens += b"\xff" * 8
         counts += bytes(8)
         filters, tokens = np.frombuffer(filters, np.uint64), np.frombuffer(tokens, np.uint64)
-        return cls(np.array([*numbers, 2**62]), filters, offsets_of([*sizes, 1]), tokens, np.frombuffer(counts, np.int64))
+        counts = np.frombuffer(counts, np.int64)
+        return cls(np.array([*numbers, 2**62]), filters, offsets_of([*sizes, 1]), tokens, counts)
 
     def look_up(self, keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
         shard = _place_or_last(self.numbers, scale_hash(keys, n_shards))
@@ -150,7 +151,8 @@ def train_ngram_model(documents: DataFrame, order: int = 2, prior_weight: float
     shards = store(counted.groupBy("shard").applyInArrow(_build_shard, SHARD), "ngram-model")
     sums = shards.agg(F.sum(F.octet_length("filter")), F.sum("n_tokens"), F.sum("n_distinct")).first()
     filter_bytes, n_tokens, n_distinct = (value or 0 for value in sums)
-    return NgramModel(shards, filter_bytes + 16 * n_distinct, Estimator(order, prior_weight, n_shards, n_tokens, n_distinct))
+    estimator = Estimator(order, prior_weight, n_shards, n_tokens, n_distinct)
+    return NgramModel(shards, filter_bytes + 16 * n_distinct, estimator)
 
 
 def score_texts(
@@ -248,18 +250,19 @@ def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimat
             places = order[_place_or_last(answered.view(np.uint64)[order], keys)]
             return levels[places], exact[places]
 
-        return pa.table({"digest": block["digest"], "scores": estimator.score(block["text"].combine_chunks(), lookup)})
+        scores = estimator.score(block["text"].combine_chunks(), lookup)
+        return pa.table({"high": block["high"], "low": block["low"], "scores": scores})
 
     n_blocks = max(MIN_SHARDS, math.ceil(total(documents, F.octet_length("text")) / BLOCK_BYTES))
-    texts = documents.select("text").distinct().withColumn("digest", digest("text"))
-    blocks = texts.withColumn("block", F.pmod("digest.low", F.lit(n_blocks))).groupBy("block")
+    texts = documents.select("text").distinct().select("text", F.inline(F.array(digest("text"))))
+    blocks = texts.withColumn("block", F.pmod("low", F.lit(n_blocks))).groupBy("block")
     questions = blocks.applyInArrow(ask, "block long, shard long, keys array<long>").groupBy("shard")
     answers = questions.cogroup(shards.groupBy("shard")).applyInArrow(
         answer, "asker long, keys array<long>, levels array<byte>, exact array<long>"
     )
-    scored = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-        score, f"digest struct<high long, low long>, scores struct<{SCORES}>"
-    )
+    answered = blocks.cogroup(answers.groupBy("asker"))
+    scored = answered.applyInArrow(score, f"high long, low long, scores struct<{SCORES}>")
+    by_text = store(scored.select(F.struct("high", "low").alias("digest"), "scores"), "lm-scores")
     key, scores = unused_name(), unused_name()
-    joined = documents.withColumn(key, digest("text")).join(store(scored, "lm-scores").toDF(key, scores), key)
+    joined = documents.withColumn(key, digest("text")).join(by_text.toDF(key, scores), key)
     return joined.withColumn(output, F.col(scores)).drop(key, scores)
