@@ -34,7 +34,8 @@ def gradients(weights: Weights, features: np.ndarray, labels: np.ndarray, offset
     marginals, expected = forward_backward(weights, features, offsets)
     inner = np.flatnonzero(ranges(0, np.diff(offsets)))
     observed = np.bincount(2 * labels[inner - 1] + labels[inner], minlength=4).reshape(2, 2)
-    return {"emission": (marginals - labels) @ features / len(labels), "transition": (expected - observed) / len(labels)}
+    totals = {"emission": (marginals - labels) @ features, "transition": expected - observed}
+    return {name: total / len(labels) for name, total in totals.items()}
 
 
 def _sweep(emission: np.ndarray, transition: np.ndarray, before: np.ndarray) -> np.ndarray:

@@ -87,7 +87,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int, item_columns: Seq
 def _spell(numbers: np.ndarray, vocabulary_size: int) -> str:
     """Two symbols for each word number. First and second symbols differ, so a match cannot begin within a word."""
     base = math.isqrt(vocabulary_size) + 1
-    return np.stack([1 + numbers // base, 1 + base + numbers % base], axis=1).astype("<u4").tobytes().decode("utf-32-le")
+    symbols = np.stack([1 + numbers // base, 1 + base + numbers % base], axis=1)
+    return symbols.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _scan(windows: DataFrame) -> Column:

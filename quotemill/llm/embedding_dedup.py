@@ -12,8 +12,10 @@ of links and a spanning forest, never its pairs.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +102,7 @@ def link_near_duplicates(
         vectors = scratch.store(copies.withColumn("node", F.monotonically_increasing_id()))
         plan = SearchPlan.calibrated(vectors.count(), threshold, recall, cell_vectors, seed)
         placed = vectors.select("node", "rows", "embedding", _cells(plan)("embedding").alias("cells"))
-        passes = [range(first, min(first + TABLES_PER_PASS, plan.tables)) for first in range(0, plan.tables, TABLES_PER_PASS)]
+        passes = batched(range(plan.tables), TABLES_PER_PASS)
         found = reduce(DataFrame.union, [scratch.store(_search(placed, plan, some, block_vectors)) for some in passes])
         roots = components(found.select("node", "root"), scratch)
         results = store(_per_vector(vectors, found, roots), "embedding-links")
@@ -143,7 +145,7 @@ def _cells(plan: SearchPlan):
     return cells
 
 
-def _search(placed: DataFrame, plan: SearchPlan, tables: range, block_vectors: int) -> DataFrame:
+def _search(placed: DataFrame, plan: SearchPlan, tables: Sequence[int], block_vectors: int) -> DataFrame:
     """For every tile of these tables and each of its linked vectors: ``node``, ``n_links`` and a ``root``."""
     length = F.size("embedding").alias("length")
     cells = [F.struct(F.lit(table).alias("table"), length, F.col("cells")[table].alias("sides")) for table in tables]

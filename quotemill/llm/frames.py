@@ -62,6 +62,11 @@ def uniform_draw(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it. Within a lambda Spark would compute it at every use."""
+    return F.transform(F.array(value), body)[0]
+
+
 def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 

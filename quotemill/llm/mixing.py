@@ -78,11 +78,12 @@ def mix_sources(
         quotas = store(_with_cutoffs(_with_targets(sources, budget_ratio, max_epochs), entries), "mix-quotas")
 
     name, quota, own_size = unused_name(), unused_name(), unused_name()
-    lookup = quotas.select(F.col("source").alias(name), F.struct("source_size", "target", "epochs", "cutoff").alias(quota))
+    lookup = quotas.select("source", F.struct("source_size", "target", "epochs", "cutoff")).toDF(name, quota)
     if quotas.count() <= MAX_BROADCAST_SOURCES:
         lookup = F.broadcast(lookup)
     copies = (F.col(f"{quota}.epochs") + F.when(key <= F.col(f"{quota}.cutoff"), 1).otherwise(0)).cast("int")
-    decision = F.struct(F.col(own_size).alias("size"), f"{quota}.source_size", f"{quota}.target", copies.alias("copies"))
+    shown = [F.col(own_size).alias("size"), f"{quota}.source_size", f"{quota}.target"]
+    decision = F.struct(*shown, copies.alias("copies"))
     decided = documents.withColumns({name: source, own_size: size}).join(lookup, name).withColumn(quota, decision)
     taken = F.col(f"{quota}.copies") * F.col(own_size)
     return decided.withColumn(output, F.col(quota).withField("taken", taken)).drop(name, quota, own_size)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.feistel import field, permute
-from quotemill.llm.frames import unused_name, with_result
+from quotemill.llm.frames import let, unused_name, with_result
 
 ALPHANUMERIC = "[A-Za-z0-9]"
 # A value is no part of a longer word or of a longer number with dots or hyphens.
@@ -121,7 +121,7 @@ def _rewrite(
         value, number = found["value"], found["format"]
         kind = by_format(number, lambda each: F.lit(each.kind))
         permuted = permute(by_format(number, lambda each: each.fields(value)), derived_key, kind, inverse)["value"]
-        pseudonym = _let(permuted, lambda values: by_format(number, lambda each: each.render(value, values)))
+        pseudonym = let(permuted, lambda values: by_format(number, lambda each: each.render(value, values)))
         return F.struct(kind.alias("kind"), F.when(number.isNull(), value).otherwise(pseudonym).alias("pseudonym"))
 
     # Most texts hold nothing that any pattern needs, and are spared the search.
@@ -129,17 +129,13 @@ def _rewrite(
     candidates = F.transform(F.regexp_extract_all(searched, F.lit(pattern), 0), classify)
     name = unused_name()
     found = F.col(name)
-    text = F.when(F.size(found) == 0, F.col("text")).otherwise(_interleave(F.split("text", pattern), found["pseudonym"]))
+    spliced = _interleave(F.split("text", pattern), found["pseudonym"])
+    text = F.when(F.size(found) == 0, F.col("text")).otherwise(spliced)
     listed = F.filter(found, lambda each: each["kind"].isNotNull())
     replaced = with_result(documents, name, F.transform(candidates, replace))
     return replaced.withColumns({"text": text, output: listed}).drop(name)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _interleave(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
@@ -170,7 +166,7 @@ def _by_character(
     def render(value: Column, values: Column) -> Column:
         head, body, tail = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
         characters = F.zip_with(_characters(body), values, lambda old, new: F.char(first_of_alphabet(old) + new))
-        return _let(F.concat(head, _interleave(F.split(body, ALPHANUMERIC), characters), tail), finish)
+        return let(F.concat(head, _interleave(F.split(body, ALPHANUMERIC), characters), tail), finish)
 
     def fields(value: Column) -> Column:
         return F.transform(_characters(F.regexp_extract(value, parts, 2)), as_field)

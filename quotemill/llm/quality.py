@@ -4,7 +4,7 @@ A line is judged by its own make-up, that of the lines before and after it, and
 mean of its lines' probabilities of being good, weighted by their lengths. Scoring needs no shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ class QualityModel:
     weights: Weights
 
     def inputs(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each line's standardised features, those of both neighbours, and a 1. It stands in for a missing neighbour."""
+        """Each line's standardised features, those of both neighbours (at the ends, its own again), and a 1."""
         own, line, chain = (features - self.centre) / self.spread, np.arange(len(features)), owners(offsets)
         above, below = np.maximum(line - 1, offsets[chain]), np.minimum(line + 1, offsets[chain + 1] - 1)
         return np.column_stack([own, own[above], own[below], np.ones(len(own))])
@@ -75,7 +75,8 @@ def train_quality_model(
     verdicts = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
     usable = verdicts.where("quality = best").drop("best").join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(balanced_sample(usable, "quality", settings.sample_documents, settings.seed))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.min("text"))
+    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
+    texts = examples.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def some_lines(some: pa.Array) -> pa.ListArray:
         features, _, offsets = line_features(some)
@@ -83,7 +84,8 @@ def train_quality_model(
         middle = ranges(offsets[:-1] + (np.diff(offsets) - counts) // 2, counts)
         return list_array(features[middle].ravel(), offsets_of(counts) * len(FEATURES))
 
-    described = texts.select("doc_id", "quality", text_function(some_lines, "array<double>")("min(text)").alias("lines"))
+    lines = text_function(some_lines, "array<double>")("text")
+    described = texts.select("doc_id", "quality", lines.alias("lines"))
     sample = described.toArrow().sort_by("doc_id")
     return _fit(sample.take(np.random.default_rng(settings.seed).permutation(len(sample))), settings)
 
@@ -104,7 +106,7 @@ def score_quality(documents: DataFrame, model: QualityModel, output: str = "qual
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The :data:`FEATURES` and the length of every line that has words, and the offsets that give each text its lines."""
+    """The :data:`FEATURES` and the length of every line that has words, and each text's offsets."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
     lines = pc.ascii_trim_whitespace(split.flatten())
     filled = np.flatnonzero(pc.binary_length(lines))
@@ -155,4 +157,4 @@ def _fit(sample: pa.Table, settings: TrainingSettings) -> QualityModel:
         slopes = gradients(weights, inputs, labels, pairs)
         return {name: slope + settings.weight_decay * weights[name] for name, slope in slopes.items()}
 
-    return QualityModel(blank.centre, blank.spread, minimise(untrained, penalised, settings.steps, settings.learning_rate))
+    return replace(blank, weights=minimise(untrained, penalised, settings.steps, settings.learning_rate))

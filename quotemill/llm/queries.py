@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with pseudonyms for its personal data, under the key in ``spark.quotemill.pseudonym.secret``."""
+    """Each text with pseudonyms for its personal data, under the key in ``spark.quotemill.pseudonym.secret``."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
         warnings.warn(f"Anybody can undo these pseudonyms. Set {PSEUDONYM_KEY_SETTING} to a secret key.", stacklevel=2)
@@ -89,7 +89,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, and whether it passes. A quarter of the labels are held out, to judge the model."""
+    """Each document's quality score and verdict. A quarter of the labels are held out, to judge the model."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = in_fold(2, 4)
     scored = score_quality(documents, train_quality_model(documents, labels.where(~held_out)))
@@ -110,7 +110,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a bigram model of four fifths of the corpus, beside a unigram baseline."""
+    """Each text's log10 probability under a bigram model of four fifths of the corpus, beside a unigram baseline."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 5)
     model = train_ngram_model(documents.where(~held_out))
     return score_texts(documents, model).select(
