@@ -95,6 +95,14 @@ def list_array(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> dict:
+    """Columns with one row per bucket and its values in lists, which Spark shuffles far faster than a row for each."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    offsets = run_offsets(bucket[order])
+    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": bucket[order[offsets[:-1]]], **lists}
+
+
 def flat_values(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 

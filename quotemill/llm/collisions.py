@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import flat_values, list_array, ranges, run_offsets, scale_hash, scramble, text_slices
+from quotemill.llm.arrays import (
+    by_bucket,
+    flat_values,
+    list_sums,
+    ranges,
+    run_offsets,
+    scale_hash,
+    scramble,
+    text_slices,
+)
 
 KEYS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 256
@@ -27,9 +36,9 @@ def owner() -> Column:
 
 
 def repeated_keys(documents: DataFrame, keys_of: KeyMaker, expected_keys: float) -> DataFrame:
-    """The :func:`owner` and ``part`` of every occurrence of a key that occurs more than once.
+    """For each :func:`owner` and ``part`` that has any, the ``count`` of its keys that occur more than once.
 
-    None is missed. Within a bucket only 32 bits are compared, so about one unique key in 2,000 is reported as well.
+    None is missed. Within a bucket only 32 bits are compared, so up to one unique key in 2,000 is counted as well.
     """
     buckets = max(MIN_BUCKETS, math.ceil(expected_keys / KEYS_PER_BUCKET))
 
@@ -39,10 +48,26 @@ def repeated_keys(documents: DataFrame, keys_of: KeyMaker, expected_keys: float)
                 keys, rows, parts = keys_of(batch["text"][some])
                 yield _pack(keys, batch["owner"][some].to_numpy()[rows], parts, buckets)
 
+    def find(bucket: pa.Table) -> pa.Table:
+        keys = flat_values(bucket["keys"])
+        order = np.argsort(keys)
+        occurrences = np.diff(run_offsets(keys[order]))
+        found = np.sort(order[np.repeat(occurrences > 1, occurrences)])
+        owners, parts, counts = _tally(flat_values(bucket["owners"])[found], flat_values(bucket["parts"])[found], 1)
+        home = scale_hash(scramble(owners.view(np.uint64)), buckets // 4)
+        return pa.table(by_bucket(home, owners=owners, parts=parts, counts=counts))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        columns = _tally(*(flat_values(bucket[name]) for name in ("owners", "parts", "counts")))
+        return pa.table(list(columns), ["owner", "part", "count"])
+
     # In a fixed order, a retried task cuts the same slices and so sends every key where the first attempt did.
     ordered = documents.select(owner().alias("owner"), "text").sortWithinPartitions("owner", "text")
     packed = ordered.mapInArrow(deal, "bucket long, keys array<int>, owners array<long>, parts array<int>")
-    return packed.groupBy("bucket").applyInArrow(_repeated, "owner long, part int")
+    found = packed.groupBy("bucket").applyInArrow(
+        find, "bucket long, owners array<long>, parts array<int>, counts array<long>"
+    )
+    return found.groupBy("bucket").applyInArrow(add_up, "owner long, part int, count long")
 
 
 def _pack(keys: np.ndarray, owners: np.ndarray, parts: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -55,17 +80,12 @@ def _pack(keys: np.ndarray, owners: np.ndarray, parts: np.ndarray, buckets: int)
     first, surplus = by_key[runs[crowded]], runs[crowded + 1] - runs[crowded] - 2
     elsewhere = scale_hash(scramble(keys[first] + owners[first].view(np.uint64)), buckets)
     bucket[by_key[ranges(runs[crowded] + 2, surplus)]] = np.repeat(elsewhere, surplus)
-
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    offsets = run_offsets(bucket[order])
-    columns = {"keys": keys.astype(np.int32), "owners": owners, "parts": parts.astype(np.int32)}
-    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **lists})
+    return pa.record_batch(by_bucket(bucket, keys=keys.astype(np.int32), owners=owners, parts=parts.astype(np.int32)))
 
 
-def _repeated(bucket: pa.Table) -> pa.Table:
-    keys = flat_values(bucket["keys"])
-    order = np.argsort(keys)
-    occurrences = np.diff(run_offsets(keys[order]))
-    found = order[np.repeat(occurrences > 1, occurrences)]
-    return pa.table({"owner": flat_values(bucket["owners"])[found], "part": flat_values(bucket["parts"])[found]})
+def _tally(owners: np.ndarray, parts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of an owner and a part, and the sum of the counts of each."""
+    order = np.lexsort([parts, owners])
+    runs = np.union1d(run_offsets(owners[order]), run_offsets(parts[order]))
+    first = order[runs[:-1]]
+    return owners[first], parts[first], list_sums(np.broadcast_to(counts, order.shape)[order], runs)

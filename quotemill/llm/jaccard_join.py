@@ -53,8 +53,8 @@ def jaccard_join(
     """
     share = exact_share(threshold)
 
-    def search_tree(texts: pa.Array) -> tuple[Sets, np.ndarray]:
-        sets = Sets.of(*shingle_sets(texts, shingle_words))
+    def search_tree(tile: pa.Table) -> tuple[Sets, np.ndarray]:
+        sets = _without_unshared(*shingle_sets(tile["text"].combine_chunks(), shingle_words))
         return sets, surviving_pairs(count_vectors(sets, groups), sets.sizes, share)
 
     texts = documents.select("text", digest("text").alias("text_digest"))
@@ -99,12 +99,19 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def count_vectors(sets: Sets, groups: int) -> np.ndarray:
-    """How many of each set's elements hash into each group. Leaving out the unshared ones tightens the bound."""
-    slots = owners(sets.offsets) * groups + scale_hash(sets.hashes, groups)[sets.elements]
+    """How many of each set's elements hash into each group."""
+    slots = owners(sets.offsets) * groups + scale_hash(sets.hashes, groups)
     counts = np.bincount(slots, minlength=len(sets.sizes) * groups).reshape(-1, groups)
     return counts.astype(np.min_scalar_type(counts.max()))
 
 
+def _without_unshared(hashes: np.ndarray, offsets: np.ndarray) -> Sets:
+    """A shingle that no other text of the tile has is in no overlap, so leaving it out tightens the bound."""
+    _, element, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[element] > 1)
+    return Sets(np.diff(offsets), hashes[shared], np.searchsorted(shared, offsets))
+
+
 def _slack(size: str, share: Fraction) -> Column:
     return F.expr(f"bigint({size}) * {share.denominator - share.numerator} div {share.denominator}")
 
@@ -133,8 +140,8 @@ def _texts_in_doubt(documents: DataFrame, profiles: DataFrame, share: Fraction,
         tested = np.flatnonzero(_tested(hashes, share))
         return scramble(hashes[tested]), owners(np.searchsorted(tested, offsets)), np.zeros(len(tested), np.int32)
 
-    repeated = repeated_keys(documents, tested_shingles, total(profiles, "n_tested")).groupBy("owner").count()
-    counted = join_lookup(profiles.where("n_shingles > 0"), repeated, ["owner"], "left")
+    repeated = repeated_keys(documents, tested_shingles, total(profiles, "n_tested"))
+    counted = profiles.where("n_shingles > 0").join(repeated, "owner", "left")
     unique = F.col("n_tested") - F.coalesce("count", F.lit(0))
     return counted.where(unique <= _slack("n_shingles", share)).select("text_digest").distinct()
 

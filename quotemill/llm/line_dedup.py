@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import distinct_lists, list_array, owners
+from quotemill.llm.arrays import distinct_lists, flat_values, list_array, owners
 from quotemill.llm.collisions import owner, repeated_keys
-from quotemill.llm.frames import Scratch, digest, store, text_function, total, unused_name
+from quotemill.llm.frames import Scratch, digest, let, store, text_function, total, unused_name
 from quotemill.llm.minhash import Banding, character_shingles
 from quotemill.llm.tiles import Sets, exact_share, similar_components
 from quotemill.llm.union_find import with_roots
+from quotemill.llm.words import WORD
 from quotemill.operators.groups import join_lookup
 
 BLANKS = " \t\x0b\x0c\r"
@@ -46,16 +47,19 @@ def deduplicate_lines(
     share = exact_share(threshold)
     banding = Banding.for_recall(shingle_chars, threshold, recall)
 
-    def share_a_band(lines: pa.Array) -> tuple[Sets, np.ndarray]:
-        candidates = np.zeros((len(lines), len(lines)), bool)
-        for keys in banding.keys(lines).T:
-            candidates |= keys[:, None] == keys
-        return Sets.of(*distinct_lists(*character_shingles(lines, shingle_chars))), candidates
+    def share_a_band(tile: pa.Table) -> tuple[Sets, np.ndarray]:
+        candidates = np.zeros((len(tile), len(tile)), bool)
+        for keys in flat_values(tile["keys"]).reshape(len(tile), -1).T:
+            numbers = np.unique(keys, return_inverse=True)[1].astype(np.min_scalar_type(len(tile)))
+            candidates |= numbers[:, None] == numbers
+        hashes, offsets = distinct_lists(*character_shingles(_comparable(tile["text"].combine_chunks()), shingle_chars))
+        return Sets(np.diff(offsets), hashes, offsets), candidates
 
     with Scratch(documents.sparkSession, "line-dedup") as scratch:
         lines = scratch.store(_lines_at(documents, scratch.store(_places_with_shared_keys(documents, banding))))
-        variants = scratch.store(lines.select("text").distinct().withColumn("node", F.monotonically_increasing_id()))
-        roots = similar_components(variants, _band_cells(variants, banding), share_a_band, share, block_bytes, scratch)
+        variants = scratch.store(_distinct_lines(lines, banding))
+        cells = variants.select("node", F.explode("keys").alias("cell"))
+        roots = similar_components(variants, cells, share_a_band, share, block_bytes, scratch)
         removals = store(_all_but_the_first(lines, variants, roots), "line-removals")
 
     key, found = unused_name(), unused_name()
@@ -75,7 +79,7 @@ def _comparable(lines: pa.Array) -> pa.Array:
 
 
 def _places_with_shared_keys(documents: DataFrame, banding: Banding) -> DataFrame:
-    """For each ``owner``, the ``numbers`` of its lines that have a band key in common with some other line."""
+    """The ``owner`` and, as ``part``, the number of every line that has a band key in common with another."""
 
     def band_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         split = pc.split_pattern(texts.fill_null(""), "\n")
@@ -85,23 +89,25 @@ def _places_with_shared_keys(documents: DataFrame, banding: Banding) -> DataFram
         keys = banding.keys(lines.take(filled)).ravel()
         return keys, np.repeat(rows, banding.bands), np.repeat(filled - offsets[rows], banding.bands)
 
-    expected_keys = banding.bands * total(documents, F.array_size(F.split("text", "\n")))
-    return repeated_keys(documents, band_keys, expected_keys).distinct()
+    line_count = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    return repeated_keys(documents, band_keys, banding.bands * total(documents, line_count))
 
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("owner").agg(F.collect_list("part").alias("numbers"))
     found = join_lookup(documents.select(owner().alias("owner"), "doc_id", "text"), wanted, ["owner"])
-    picked = F.arrays_zip("numbers", _pick(F.split("text", "\n"), F.col("numbers")))
-    lines = found.select(_document_key().alias("document"), F.inline(picked).alias("number", "text"))
-    return lines.withColumn("text", text_function(_comparable, "string").asNondeterministic()("text")).where("text != ''")
+    picked = F.arrays_zip("numbers", _pick(F.split("text", "\n"), F.col("numbers"))).alias("picked")
+    lines = found.select(_document_key().alias("document"), picked).select("document", F.inline_outer("picked"))
+    return lines.toDF("document", "number", "text").where(F.col("text").rlike(WORD))
 
 
-def _band_cells(variants: DataFrame, banding: Banding) -> DataFrame:
-    def band_keys(lines: pa.Array) -> pa.ListArray:
-        return list_array(banding.keys(lines).ravel().view(np.int64), np.arange(len(lines) + 1) * banding.bands)
+def _distinct_lines(lines: DataFrame, banding: Banding) -> DataFrame:
+    def band_keys(texts: pa.Array) -> pa.ListArray:
+        keys = banding.keys(_comparable(texts)).ravel().view(np.int64)
+        return list_array(keys, np.arange(len(texts) + 1) * banding.bands)
 
-    return variants.select("node", F.explode_outer(text_function(band_keys, "array<long>")("text")).alias("cell"))
+    keys = text_function(band_keys, "array<long>")("text")
+    return lines.select("text").distinct().withColumns({"node": F.monotonically_increasing_id(), "keys": keys})
 
 
 def _all_but_the_first(lines: DataFrame, variants: DataFrame, roots: DataFrame) -> DataFrame:
@@ -115,8 +121,7 @@ def _all_but_the_first(lines: DataFrame, variants: DataFrame, roots: DataFrame)
 
 
 def _pick(lines: Column, numbers: Column) -> Column:
-    # Bound to a lambda's argument, the text is split once rather than once per number.
-    return F.flatten(F.transform(F.array(lines), lambda split: F.transform(numbers, lambda number: split[number])))
+    return let(lines, lambda split: F.transform(numbers, lambda number: F.get(split, number)))
 
 
 def _without_lines(lines: Column, removed: Column) -> Column:

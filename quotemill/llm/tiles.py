@@ -19,30 +19,22 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import list_sums, offsets_of, ranges
 from quotemill.llm.frames import Scratch
-from quotemill.llm.union_find import components, with_roots
+from quotemill.llm.union_find import components, least_connected, with_roots
 from quotemill.operators.groups import join_lookup
 
 BLOCK_ROWS = 1024
 
 
 class Sets(NamedTuple):
-    """The sets of one tile. Elements that only one of them has count in ``sizes`` but are not listed."""
+    """The sets of one tile as sorted lists of hashes. Elements that no other set has need only count in ``sizes``."""
 
     sizes: np.ndarray
-    elements: np.ndarray
-    offsets: np.ndarray
     hashes: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, offsets: np.ndarray) -> "Sets":
-        """Number the elements of lists of distinct hashes; ``hashes[element]`` leads back."""
-        distinct, elements, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(counts[elements] > 1)
-        return cls(np.diff(offsets), elements[shared], np.searchsorted(shared, offsets), distinct)
+    offsets: np.ndarray
 
 
-# From the texts of a tile to their sets, and a square matrix that marks the pairs worth verifying.
-Screen = Callable[[pa.Array], tuple[Sets, np.ndarray]]
+# From the rows of a tile to their sets, and a square matrix that marks the pairs worth verifying.
+Screen = Callable[[pa.Table], tuple[Sets, np.ndarray]]
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -57,12 +49,12 @@ def similar_components(
 ) -> DataFrame:
     """The :func:`components` of the texts that share a cell, pass the screen and reach the Jaccard threshold.
 
-    ``texts`` has the columns ``node`` and ``text``; ``cells`` has ``cell`` and ``node``. A block holds about
-    ``block_bytes`` of text in about :data:`BLOCK_ROWS` rows at most, and a task two blocks at a time.
+    ``texts`` has ``node``, ``text`` and whatever else the screen reads; ``cells`` has ``cell`` and ``node``. A block
+    holds about ``block_bytes`` of text in about :data:`BLOCK_ROWS` rows at most, and a task two blocks at a time.
     """
 
     def link(placed: DataFrame) -> DataFrame:
-        rows = placed.join(texts, "node").select("group", F.explode("tiles").alias("tile"), "node", "root", "text")
+        rows = placed.join(texts, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
         return rows.groupBy("group", "tile").applyInArrow(
             lambda tile: _spanning_links(tile, screen, threshold), "node long, root long"
         )
@@ -115,27 +107,33 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 def _spanning_links(tile: pa.Table, screen: Screen, threshold: Fraction) -> pa.Table:
     """Links between the ``root`` labels of a tile that connect all of its similar texts."""
     tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
-    sets, candidates = screen(tile["text"].combine_chunks())
-    candidates = np.tril(candidates, -1)
-    before = tile["root"].to_numpy()
-    roots, lengths, marked = before.copy(), np.diff(sets.offsets), np.zeros(len(sets.hashes), bool)
+    (sizes, hashes, offsets), candidates = screen(tile)
+    labels, component = np.unique(tile["root"].to_numpy(), return_inverse=True)
+    lists, lengths = np.split(hashes, offsets[1:-1]), np.diff(offsets)
+
+    def held_by(probe: int, elements: np.ndarray) -> np.ndarray:
+        return lists[probe].take(lists[probe].searchsorted(elements), mode="clip") == elements
+
+    def are_similar(probes: np.ndarray | int, others: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+        return overlap * threshold.denominator >= (sizes[probes] + sizes[others] - overlap) * threshold.numerator
+
+    # One match settles a whole component. Most texts match their first candidate, which leaves few pairs open.
+    candidates = np.tril(candidates & (component[:, None] != component), -1)
+    probes = np.flatnonzero(candidates.any(axis=1))
+    firsts = candidates.argmax(axis=1)[probes]
+    overlaps = [np.count_nonzero(held_by(probe, lists[first])) for probe, first in zip(probes, firsts)]
+    matched = are_similar(probes, firsts, np.array(overlaps, np.int64))
+    roots = least_connected(len(labels), component[probes[matched]], component[firsts[matched]])
+    candidates[probes, firsts] = False
+    candidates &= roots[component, None] != roots[component]
 
     for probe in np.flatnonzero(candidates.any(axis=1)):
-        own = sets.elements[sets.offsets[probe] : sets.offsets[probe + 1]]
-        marked[own] = True
-        # One match settles a whole component, so candidates are verified in steps that start small.
         waiting, step = np.flatnonzero(candidates[probe]), 4
-        while len(waiting := waiting[roots[waiting] != roots[probe]]):
+        while len(waiting := waiting[roots[component[waiting]] != roots[component[probe]]]):
             others, waiting, step = waiting[:step], waiting[step:], 4 * step
-            held = marked[sets.elements[ranges(sets.offsets[others], lengths[others])]]
-            overlap = list_sums(held, offsets_of(lengths[others]))
-            union = sets.sizes[others] + sets.sizes[probe] - overlap
-            similar = others[overlap * threshold.denominator >= union * threshold.numerator]
-            least, *merged = sorted({roots[probe], *roots[similar]})
+            held = held_by(probe, hashes[ranges(offsets[others], lengths[others])])
+            similar = others[are_similar(probe, others, list_sums(held, offsets_of(lengths[others])))]
+            least, *merged = sorted({roots[component[probe]], *roots[component[similar]]})
             for root in merged:
                 roots[roots == root] = least
-        marked[own] = False
-
-    moved = np.unique(before, return_index=True)[1]
-    moved = moved[before[moved] != roots[moved]]
-    return pa.table({"node": before[moved], "root": roots[moved]})
+    return pa.table({"node": labels, "root": labels[roots]}).filter(labels != labels[roots])
