@@ -18,8 +18,9 @@ from quotemill.llm.arrays import GOLDEN, offsets_of, scale_hash, scramble, text_
 VALUE_BITS = 16
 BORROWING_STEPS = 11
 EMPTY = 1 << 30
-# The arrays for this much text stay in a core's cache.
+# The arrays for this much text, and the signatures of this many texts however short, stay in a core's cache.
 CACHED_BYTES = 1 << 16
+TEXTS_AT_ONCE = 512
 
 
 def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +66,10 @@ class Banding:
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """One row of 64-bit band keys for each text."""
-        keys = scramble(np.arange(1, self.bands + 1, dtype=np.uint64))[:, None]
-        for row in self.signatures(texts).reshape(self.rows, self.bands, len(texts)):
-            keys = keys * GOLDEN + row
-        return scramble(keys).T
+        keys = np.empty((len(texts), self.bands), np.uint64)
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            folded = scramble(np.arange(1, self.bands + 1, dtype=np.uint64))[:, None]
+            for row in self.signatures(texts[first : first + TEXTS_AT_ONCE]).reshape(self.rows, self.bands, -1):
+                folded = folded * GOLDEN + row
+            keys[first : first + TEXTS_AT_ONCE] = scramble(folded).T
+        return keys
