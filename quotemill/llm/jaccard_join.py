@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes and whole texts by 128-bit ones.
 """
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from quotemill.llm.arrays import distinct_lists, list_array, list_sums, owners,
 from quotemill.llm.collisions import owner, repeated_keys
 from quotemill.llm.count_tree import surviving_pairs
 from quotemill.llm.frames import Scratch, digest, store, text_function, total, unused_name
-from quotemill.llm.tiles import Sets, exact_share, similar_components
+from quotemill.llm.tiles import Sets, exact_share, similar_components, similar_pairs
 from quotemill.llm.union_find import with_roots
 from quotemill.llm.words import word_hashes
 from quotemill.operators.groups import join_lookup
@@ -52,19 +53,11 @@ def jaccard_join(
     digest decides between texts that share an id. Rows equal in id and text get the same result.
     """
     share = exact_share(threshold)
-
-    def search_tree(tile: pa.Table) -> tuple[Sets, np.ndarray]:
-        sets = _without_unshared(*shingle_sets(tile["text"].combine_chunks(), shingle_words))
-        return sets, surviving_pairs(count_vectors(sets, groups), sets.sizes, share)
-
-    texts = documents.select("text", digest("text").alias("text_digest"))
     profiles = store(_profiles(documents, share, shingle_words), "shingle-counts")
     with Scratch(documents.sparkSession, "jaccard-join") as scratch:
-        unsettled = _texts_in_doubt(documents, profiles, share, shingle_words)
-        nodes = scratch.store(unsettled.withColumn("node", F.monotonically_increasing_id()))
-        variants = scratch.store(texts.join(nodes, "text_digest").select("node", "text").distinct())
-        cells = scratch.store(_rarest_shingles(variants, share, shingle_words))
-        roots = similar_components(variants, cells, search_tree, share, block_bytes, scratch)
+        nodes, variants, cells = _route(documents, profiles, share, shingle_words, scratch)
+        search = partial(_search_tree, share, shingle_words, groups)
+        roots = similar_components(variants, cells, search, share, block_bytes, scratch)
         classes = store(_classes(profiles, with_roots(nodes, roots)), "jaccard-classes")
 
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_digest") == F.col("first.text_digest"))
@@ -78,6 +71,30 @@ def jaccard_join(
     )
 
 
+def jaccard_links(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    groups: int = GROUPS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every link between different texts, once: ``doc_id``, ``other_id`` and their Jaccard ``similarity``.
+
+    A text is named by the least id of its copies, which share a ``text_digest`` in :func:`jaccard_join`; odd rows are
+    treated as there. A crowd of near copies has quadratically many links, so ask for classes where those are enough.
+    """
+    share = exact_share(threshold)
+    with Scratch(documents.sparkSession, "jaccard-join") as scratch:
+        profiles = scratch.store(_profiles(documents, share, shingle_words))
+        nodes, variants, cells = _route(documents, profiles, share, shingle_words, scratch)
+        search = partial(_search_tree, share, shingle_words, groups)
+        links = similar_pairs(variants, cells, search, share, block_bytes, scratch)
+        names = profiles.groupBy("text_digest").agg(F.min("doc_id")).join(nodes, "text_digest").drop("text_digest")
+        named = links.join(names.toDF("one_id", "node"), "node").join(names.toDF("another_id", "other"), "other")
+        ids = F.array_sort(F.array("one_id", "another_id"))
+        return store(named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity"), "jaccard-links")
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -105,6 +122,22 @@ def count_vectors(sets: Sets, groups: int) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max()))
 
 
+def _search_tree(share: Fraction, shingle_words: int, groups: int, tile: pa.Table) -> tuple[Sets, np.ndarray]:
+    sets = _without_unshared(*shingle_sets(tile["text"].combine_chunks(), shingle_words))
+    return sets, surviving_pairs(count_vectors(sets, groups), sets.sizes, share)
+
+
+def _route(
+    documents: DataFrame, profiles: DataFrame, share: Fraction, shingle_words: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Give a ``node`` number to each distinct text that may have a link. Returns their digests, texts and cells."""
+    unsettled = _texts_in_doubt(documents, profiles, share, shingle_words)
+    nodes = scratch.store(unsettled.withColumn("node", F.monotonically_increasing_id()))
+    texts = documents.select("text", digest("text").alias("text_digest"))
+    variants = scratch.store(texts.join(nodes, "text_digest").select("node", "text").distinct())
+    return nodes, variants, scratch.store(_rarest_shingles(variants, share, shingle_words))
+
+
 def _without_unshared(hashes: np.ndarray, offsets: np.ndarray) -> Sets:
     """A shingle that no other text of the tile has is in no overlap, so leaving it out tightens the bound."""
     _, element, counts = np.unique(hashes, return_inverse=True, return_counts=True)

@@ -4,7 +4,7 @@ A similarity search puts each text into some cells, such that similar texts shar
 form a group, which sends a text once however many of its cells hold it. Many small groups fill one tile. A large group
 is cut into blocks: first each block meets the group's first block, which connects a crowd of near copies in linear
 time, and then whatever stayed outside the largest component meets every block. So every pair within a cell is either
-examined or known to be connected, and a tile returns a spanning forest, never its pairs.
+examined or known to be connected, and a tile returns a spanning forest instead of its pairs.
 """
 
 import math
@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import list_sums, offsets_of, ranges
+from quotemill.functions.numbers import clamp
+from quotemill.llm.arrays import list_sums, offsets_of
 from quotemill.llm.frames import Scratch
 from quotemill.llm.union_find import components, least_connected, with_roots
 from quotemill.operators.groups import join_lookup
@@ -54,75 +55,115 @@ def similar_components(
     """
 
     def link(placed: DataFrame) -> DataFrame:
-        rows = placed.join(texts, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
-        return rows.groupBy("group", "tile").applyInArrow(
-            lambda tile: _spanning_links(tile, screen, threshold), "node long, root long"
+        return _by_tile(placed, texts).applyInArrow(
+            lambda tile: _spanning_links(_Tile(tile, screen, threshold)), "node long, root long"
         )
 
+    members, shared_tiles, most_blocks = _group_members(texts, cells, block_bytes, scratch)
+    roots = components(link(_place(members, shared_tiles, _with_first_block)), scratch)
+    if most_blocks <= 2:
+        return roots
+    labelled = scratch.store(with_roots(members.where("blocks > 2").drop("blocks"), roots))
+    return components(link(_place_strays(labelled, block_bytes)).unionByName(roots), scratch)
+
+
+def similar_pairs(
+    texts: DataFrame, cells: DataFrame, screen: Screen, threshold: Fraction, block_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """The links behind :func:`similar_components` as ``node``, ``other`` and ``similarity``, where each one matters."""
+    members, shared_tiles, _ = _group_members(texts, cells, block_bytes, scratch)
+    found = _by_tile(_place(members, shared_tiles, _with_every_block), texts).applyInArrow(
+        lambda tile: _every_link(_Tile(tile, screen, threshold)), "node long, other long, similarity double"
+    )
+    return found.distinct()
+
+
+def _group_members(
+    texts: DataFrame, cells: DataFrame, block_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, int, int]:
+    """Each ``node`` of each ``group``, its ``load`` and the group's ``blocks``; all blocks; and the most in a group."""
     leaders = cells.groupBy("cell").agg(F.min("node").alias("group"), F.max("node").alias("last")).where("group < last")
-    loads = texts.select("node", F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / BLOCK_ROWS)).alias("load"))
     grouped = join_lookup(cells, leaders, ["cell"]).select("group", "node").distinct()
-    members = scratch.store(grouped.join(loads.withColumn("load", F.least("load", F.lit(1.0))), "node"))
-    groups = members.groupBy("group").agg(F.sum("load").alias("load")).withColumn("blocks", F.ceil("load"))
-    load, most_blocks = groups.agg(F.sum("load"), F.max("blocks")).first()
-
-    sized = join_lookup(members, groups.drop("load"), ["group"])
-    roots = components(link(_first_tiles(sized, math.ceil(load or 1))), scratch)
-    if (most_blocks or 0) <= 2:
-        return roots
-    labelled = scratch.store(with_roots(sized.where("blocks > 2").drop("blocks"), roots))
-    return components(link(_stray_tiles(labelled)).unionByName(roots), scratch)
+    load = clamp(F.octet_length("text"), math.ceil(block_bytes / BLOCK_ROWS), block_bytes)
+    members = scratch.store(grouped.join(texts.select("node", load.alias("load")), "node"))
+    groups = members.groupBy("group").agg((F.sum("load") / block_bytes).alias("blocks"))
+    in_all, most = (math.ceil(blocks or 1) for blocks in groups.agg(F.sum("blocks"), F.max("blocks")).first())
+    return join_lookup(members, groups.withColumn("blocks", F.ceil("blocks")), ["group"]), in_all, most
 
 
 def _hashed(column: str, size: Column) -> Column:
     return F.pmod(F.xxhash64(column), size)
 
 
-def _first_tiles(members: DataFrame, shared_tiles: int) -> DataFrame:
-    """Small groups share tiles. In a large one, block 0 joins each of the others."""
-    small, block = F.col("blocks") == 1, _hashed("node", F.col("blocks"))
-    tiles = (
-        F.when(small, F.array(_hashed("group", F.lit(shared_tiles))))
-        .when(block == 0, F.sequence(F.lit(1), F.col("blocks") - 1))
-        .otherwise(F.array(block))
-    )
+def _with_first_block(block: Column, blocks: Column) -> Column:
+    return F.when(block == 0, F.sequence(F.lit(1), blocks - 1)).otherwise(F.array(block))
+
+
+def _with_every_block(block: Column, blocks: Column) -> Column:
+    """The tiles in which a block meets each of the first ``blocks``. Both of a pair arrive at the same number."""
+    others = F.sequence(F.lit(0), blocks - 1)
+    return F.transform(others, lambda other: F.shiftleft(F.greatest(block, other), 32) + F.least(block, other))
+
+
+def _place(members: DataFrame, shared_tiles: int, tiles_of: Callable[[Column, Column], Column]) -> DataFrame:
+    """Small groups share tiles. A large one has tiles of its own, in which its blocks meet."""
+    small = F.col("blocks") == 1
+    own_tiles = tiles_of(_hashed("node", F.col("blocks")), F.col("blocks"))
+    tiles = F.when(small, F.array(_hashed("group", F.lit(shared_tiles)))).otherwise(own_tiles)
     group = F.when(~small, F.col("group")).alias("group")
     return members.select(group, tiles.alias("tiles"), "node", F.col("node").alias("root"))
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Each block of the members outside their group's largest component joins every block of the group."""
+def _place_strays(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each block of the members outside their group's largest component, its core, meets every block of the group."""
     parts = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
-    summary = parts.groupBy("group").agg(F.expr("max(struct(load, root)) AS core"), F.sum("load").alias("load"))
-    layouts = summary.where("load > core.load").selectExpr(
-        "group", "core.root AS core", "ceil(load - core.load) AS stray_blocks", "ceil(core.load) AS core_blocks"
-    )
-    stray, strays, cores = F.col("root") != F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
+    summary = parts.groupBy("group").agg(F.expr("max(struct(load, root)) AS core"), F.sum("load").alias("whole"))
+    stray = F.col("root") != F.col("core.root")
+    strays, cores = (F.ceil(F.expr(load) / block_bytes) for load in ("whole - core.load", "core.load"))
     block = F.when(stray, _hashed("node", strays)).otherwise(strays + _hashed("node", cores))
-    partners = F.sequence(F.lit(0), F.when(stray, strays + cores).otherwise(strays) - 1)
-    tiles = F.transform(partners, lambda other: F.greatest(block, other) * strays + F.least(block, other))
-    return join_lookup(members, layouts, ["group"]).select("group", tiles.alias("tiles"), "node", "root")
+    tiles = _with_every_block(block, F.when(stray, strays + cores).otherwise(strays))
+    torn = join_lookup(members, summary.where("whole > core.load"), ["group"])
+    return torn.select("group", tiles.alias("tiles"), "node", "root")
 
 
-def _spanning_links(tile: pa.Table, screen: Screen, threshold: Fraction) -> pa.Table:
-    """Links between the ``root`` labels of a tile that connect all of its similar texts."""
-    tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
-    (sizes, hashes, offsets), candidates = screen(tile)
-    labels, component = np.unique(tile["root"].to_numpy(), return_inverse=True)
-    lists, lengths = np.split(hashes, offsets[1:-1]), np.diff(offsets)
+def _by_tile(placed: DataFrame, texts: DataFrame) -> GroupedData:
+    return placed.join(texts, "node").withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("group", "tile")
+
+
+class _Tile:
+    """The distinct texts of a tile in order of ``node``, screened, and the exact test of their pairs."""
+
+    def __init__(self, rows: pa.Table, screen: Screen, threshold: Fraction):
+        self.rows = rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
+        (self.sizes, hashes, offsets), candidates = screen(self.rows)
+        self.candidates = np.tril(candidates, -1)
+        self._lists, self._lengths, self._threshold = np.split(hashes, offsets[1:-1]), np.diff(offsets), threshold
+
+    def overlap(self, probe: int, other: int) -> int:
+        return np.count_nonzero(self._held_by(probe, self._lists[other]))
 
-    def held_by(probe: int, elements: np.ndarray) -> np.ndarray:
-        return lists[probe].take(lists[probe].searchsorted(elements), mode="clip") == elements
+    def overlaps(self, probe: int, others: np.ndarray) -> np.ndarray:
+        held = self._held_by(probe, np.concatenate([self._lists[other] for other in others]))
+        return list_sums(held, offsets_of(self._lengths[others]))
 
-    def are_similar(probes: np.ndarray | int, others: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-        return overlap * threshold.denominator >= (sizes[probes] + sizes[others] - overlap) * threshold.numerator
+    def are_similar(self, probes: np.ndarray | int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        unions = self.sizes[probes] + self.sizes[others] - overlaps
+        return overlaps * self._threshold.denominator >= unions * self._threshold.numerator
+
+    def _held_by(self, probe: int, elements: np.ndarray) -> np.ndarray:
+        own = self._lists[probe]
+        return own.take(own.searchsorted(elements), mode="clip") == elements
+
+
+def _spanning_links(tile: _Tile) -> pa.Table:
+    """Links between the ``root`` labels of a tile that connect all of its similar texts."""
+    labels, component = np.unique(tile.rows["root"].to_numpy(), return_inverse=True)
+    candidates = tile.candidates & (component[:, None] != component)
 
     # One match settles a whole component. Most texts match their first candidate, which leaves few pairs open.
-    candidates = np.tril(candidates & (component[:, None] != component), -1)
     probes = np.flatnonzero(candidates.any(axis=1))
     firsts = candidates.argmax(axis=1)[probes]
-    overlaps = [np.count_nonzero(held_by(probe, lists[first])) for probe, first in zip(probes, firsts)]
-    matched = are_similar(probes, firsts, np.array(overlaps, np.int64))
+    matched = tile.are_similar(probes, firsts, np.fromiter(map(tile.overlap, probes, firsts), np.int64))
     roots = least_connected(len(labels), component[probes[matched]], component[firsts[matched]])
     candidates[probes, firsts] = False
     candidates &= roots[component, None] != roots[component]
@@ -131,9 +172,16 @@ def _spanning_links(tile: pa.Table, screen: Screen, threshold: Fraction) -> pa.T
         waiting, step = np.flatnonzero(candidates[probe]), 4
         while len(waiting := waiting[roots[component[waiting]] != roots[component[probe]]]):
             others, waiting, step = waiting[:step], waiting[step:], 4 * step
-            held = held_by(probe, hashes[ranges(offsets[others], lengths[others])])
-            similar = others[are_similar(probe, others, list_sums(held, offsets_of(lengths[others])))]
+            similar = others[tile.are_similar(probe, others, tile.overlaps(probe, others))]
             least, *merged = sorted({roots[component[probe]], *roots[component[similar]]})
             for root in merged:
                 roots[roots == root] = least
     return pa.table({"node": labels, "root": labels[roots]}).filter(labels != labels[roots])
+
+
+def _every_link(tile: _Tile) -> pa.Table:
+    probes, others = np.nonzero(tile.candidates)
+    overlaps, nodes = np.fromiter(map(tile.overlap, probes, others), np.int64), tile.rows["node"].to_numpy()
+    similarity = overlaps / (tile.sizes[probes] + tile.sizes[others] - overlaps)
+    links = pa.table({"node": nodes[others], "other": nodes[probes], "similarity": similarity})
+    return links.filter(tile.are_similar(probes, others, overlaps))

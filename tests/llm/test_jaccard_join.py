@@ -1,11 +1,12 @@
 """The Jaccard join and its components equal a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from quotemill.llm.frames import Scratch
-from quotemill.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from quotemill.llm.jaccard_join import drop_near_duplicates, jaccard_join, jaccard_links
 from quotemill.llm.union_find import components
 from quotemill.session import temporary_settings
 from tests.llm.corpus import collect_intact, edited, frame, is_similar, least_reachable, prose, shingles, words_of
@@ -37,6 +38,18 @@ def test_classes_equal_those_of_all_pairs_however_small_the_blocks(spark, thresh
     assert all(row.component_size == list(expected.values()).count(row.component_id) for row in found)
 
 
+def test_links_are_all_similar_pairs_of_different_texts(spark):
+    texts = crowded_texts()
+    sets = {texts.index(text): shingles(words_of(text), 3) for text in texts}
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(sets, 2)
+        if is_similar(sets[one], sets[other], "0.85")
+    ]
+    found = jaccard_links(frame(spark, list(enumerate(texts))), 0.85, 3, block_bytes=30_000)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     draw = random.Random(2)
     words, long = prose(draw, 12), prose(draw, 200_000)
