@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles this large have no fractional digits left; a group that holds one is added up in floating point.
-EXACT_LIMIT = "1e16"
-
 
 def is_finite_sql(value: str) -> str:
     """:func:`is_finite` as text, for use inside a larger SQL expression."""
@@ -39,32 +36,6 @@ def clamp(value: Column, least: float, greatest: float) -> Column:
     return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
 
 
-def exact_sum(value: str, result_type: str = "double") -> Column:
-    """Aggregate: the exact sum rounded half-even to two places, or null if ``result_type`` cannot hold it."""
-    total = _decimal_total(value)
-    return F.expr(
-        f"""IF({total} IS NOT NULL,
-               try_cast(bround({total}, 2) AS {result_type}),
-               try_cast(bround(sum({value}), 2) AS {result_type}))"""
-    )
-
-
-def exact_mean(value: str) -> Column:
-    """Aggregate: the exact mean rounded half-even to two places.
-
-    A decimal quotient would be rounded twice, so the tie is decided from the remainder of a whole-number division.
-    """
-    total, count = _decimal_total(value), f"CAST(count({value}) AS DECIMAL(16, 0))"
-    one_cent, half_cent = f"({count} * 0.01)", f"({count} * 0.005)"
-    cents, remainder = f"({total} DIV {one_cent})", f"abs({total} % {one_cent})"
-    goes_outward = f"{remainder} > {half_cent} OR ({remainder} = {half_cent} AND {cents} % 2 != 0)"
-    return F.expr(f"coalesce(({cents} + IF({goes_outward}, sign({total}), 0)) / 100, bround(avg({value}), 2))")
-
-
 def unrounded_mean(value: str) -> Column:
     """Aggregate: the mean of a decimal column with all the digits Spark can give; ``avg`` adds only four."""
     return F.try_divide(F.sum(value), F.count(value))
-
-
-def _decimal_total(value: str) -> str:
-    return f"IF(max(abs({value})) < {EXACT_LIMIT}, try_sum(try_cast({value} AS DECIMAL(38, 18))), NULL)"

@@ -1,47 +1,33 @@
 """Quote cleaning: missing values first, then non-positive prices and volumes, then the three-sigma rule.
 
-The sigma rule compares the quotes of one snapshot, yet no task ever holds a whole snapshot. Its moments are an
-ordinary aggregate, and they are joined back under a salt that divides a giant snapshot among many tasks.
+The sigma rule compares the quotes of one snapshot, yet no task ever holds a whole snapshot. It works on three columns
+and yields the few arrival numbers of the outliers, so whole rows are shuffled only once, by ``seq``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.bands import outlier_bands
 from quotemill.functions.numbers import finite
-from quotemill.operators.groups import SALTS
+from quotemill.operators.groups import join_lookup
 
-# The cleaning rules' values: the columns a quote needs, the width of the band, and the fewest rows that have one.
+# The cleaning rules' values: the columns a quote needs, and the width of the band.
 REQUIRED = ("price", "volume", "amount", "change_percent")
 SIGMAS = 3
-MIN_ROWS_FOR_BAND = 4
 
 REJECT_REASONS = ("missing", "bad_price", "bad_volume", "outlier")
 
-# Neighbouring arrival numbers share a salt, so an ordinary snapshot has a single one and a giant snapshot has many.
-_SALT = f"pmod(hash(floor(double(seq) / 65536)), {SALTS})"
-_OWN_BAND = f"snapshot_id = band_snapshot AND {_SALT} = band_salt"
-# The change, held where its square is still a finite double.
-_CHANGE = "greatest(-1e140, least(1e140, change_percent))"
-# The change as printed, in whole millionths of a point; null if it has more digits than that.
-_MILLIONTHS = """IF(rint(change_percent * 1e6) / 1e6 = change_percent,
-                    try_cast(try_cast(rint(change_percent * 1e6) AS BIGINT) AS DECIMAL(14, 0)), NULL)"""
-# Closer to the mean than this many deviations, rounding errors cannot matter and the exact test is skipped.
-_SURELY_INSIDE = SIGMAS - 0.01
-
 
 def null_non_finite(quotes: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
     return quotes.withColumns({name: finite(name) for name, data_type in quotes.dtypes if data_type == "double"})
 
 
-def distinct_quotes(quotes: DataFrame, *filtered_by: str) -> DataFrame:
-    """The uncleaned feed as every report reads it: a replayed quote counts once and non-finite numbers are null.
-
-    Replays are equal in all columns. Naming those that a later filter uses lets Spark apply it before the shuffle.
-    """
-    return null_non_finite(quotes.dropDuplicates(["seq", *filtered_by]))
+def distinct_quotes(quotes: DataFrame) -> DataFrame:
+    """The uncleaned feed as every report reads it: a replayed quote counts once and non-finite numbers are null."""
+    return null_non_finite(quotes.dropDuplicates(["seq"]))
 
 
 def drop_missing(quotes: DataFrame) -> DataFrame:
@@ -61,12 +47,13 @@ def plausible_quotes(quotes: DataFrame) -> DataFrame:
 
 def sigma_filter(quotes: DataFrame) -> DataFrame:
     """Of plausible, distinct quotes, those within three sample deviations of their snapshot's mean change."""
-    return quotes.join(_bands(quotes), F.expr(_OWN_BAND) & _is_outlier(), "left_anti")
+    return quotes.join(_outliers(quotes), "seq", "left_anti").select(*quotes.columns)
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct quotes that pass all rules, with their columns unchanged but for non-finite numbers."""
-    return sigma_filter(plausible_quotes(quotes).dropDuplicates(["seq"]))
+    plausible = plausible_quotes(quotes)
+    return plausible.dropDuplicates(["seq"]).join(_outliers(plausible), "seq", "left_anti").select(*quotes.columns)
 
 
 def with_reject_reason(quotes: DataFrame) -> DataFrame:
@@ -75,19 +62,10 @@ def with_reject_reason(quotes: DataFrame) -> DataFrame:
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED)), "missing")
         .when(F.col("price") <= 0, "bad_price")
         .when(F.col("volume") <= 0, "bad_volume")
-        .when(_is_outlier(), "outlier")
-    )
-    return (
-        distinct_quotes(quotes)
-        .join(_bands(plausible_quotes(quotes).dropDuplicates(["seq"])), F.expr(_OWN_BAND), "left")
-        .withColumn("reject_reason", reason)
-        .selectExpr(
-            *quotes.columns,
-            "reject_reason",
-            f"IF(reject_reason = 'outlier', band_mean - {SIGMAS} * band_deviation, NULL) AS lower_bound",
-            f"IF(reject_reason = 'outlier', band_mean + {SIGMAS} * band_deviation, NULL) AS upper_bound",
-        )
+        .when(F.isnotnull("lower_bound"), "outlier")
     )
+    judged = distinct_quotes(quotes).join(_outliers(plausible_quotes(quotes)), "seq", "left")
+    return judged.select(*quotes.columns, reason.alias("reject_reason"), "lower_bound", "upper_bound")
 
 
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
@@ -113,37 +91,9 @@ def cleaning_audit(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _bands(quotes: DataFrame) -> DataFrame:
-    """The moments of each snapshot that may hold an outlier, repeated for every salt among its rows."""
-    moments = quotes.groupBy(F.col("snapshot_id").alias("band_snapshot")).agg(
-        F.expr("CAST(count(*) AS DECIMAL(20, 0)) AS band_rows"),
-        F.expr(f"avg({_CHANGE}) AS band_mean"),
-        F.expr(f"stddev_samp({_CHANGE}) AS band_deviation"),
-        F.expr(f"min({_CHANGE}) AS lowest"),
-        F.expr(f"max({_CHANGE}) AS highest"),
-        F.expr(f"IF(count({_MILLIONTHS}) = count(*), try_sum({_MILLIONTHS}), NULL) AS band_sum"),
-        F.expr(f"try_sum({_MILLIONTHS} * {_MILLIONTHS}) AS band_squares"),
-        F.expr(f"collect_set({_SALT}) AS salts"),
-    )
-    return (
-        moments.where(f"band_rows >= {MIN_ROWS_FOR_BAND} AND lowest < highest")
-        .where(f"greatest(highest - band_mean, band_mean - lowest) > {_SURELY_INSIDE} * band_deviation")
-        .withColumn("band_salt", F.explode("salts"))
-        .drop("salts", "lowest", "highest")
-    )
-
-
-def _is_outlier() -> Column:
-    """Whether a quote lies strictly outside its band.
-
-    With n values of sum S and sum of squares Q, x lies beyond k deviations exactly if
-    (n - 1)(nx - S)^2 > k^2 n (nQ - S^2), which whole numbers decide without error. Where they would need more than
-    38 digits, doubles decide, and a value within rounding error of the bound counts as on it.
-    """
-    distance = f"abs({_CHANGE} - band_mean)"
-    offset = f"(band_rows * {_MILLIONTHS} - band_sum)"
-    scatter = "try_subtract(try_multiply(band_rows, band_squares), try_multiply(band_sum, band_sum))"
-    exactly = f"""try_multiply(band_rows - 1, try_multiply({offset}, {offset}))
-                  > try_multiply({SIGMAS**2} * band_rows, {scatter})"""
-    nearly = f"{distance} > {SIGMAS} * band_deviation * (1 + 1e-13)"
-    return F.expr(f"IF({distance} > {_SURELY_INSIDE} * band_deviation, coalesce({exactly}, {nearly}), false)")
+def _outliers(plausible: DataFrame) -> DataFrame:
+    """The ``seq`` and the two bounds of every quote that lies strictly outside its snapshot's band."""
+    changes = plausible.select("seq", "snapshot_id", "change_percent").where(F.isnotnull("seq")).distinct()
+    banded = join_lookup(changes, outlier_bands(changes, "snapshot_id", "change_percent", SIGMAS), ["snapshot_id"])
+    outside = banded.where("change_percent NOT BETWEEN least_inside AND greatest_inside")
+    return outside.select("seq", "lower_bound", "upper_bound")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import exact_mean, exact_sum, unrounded_mean
+from quotemill.functions.exact import aggregate_exactly, exact_mean, exact_sum
+from quotemill.functions.numbers import unrounded_mean
 from quotemill.operators.bars import current_version, valid_bars
-from quotemill.operators.groups import join_lookup
+from quotemill.operators.groups import join_lookup, top_rows
 
 TOP_RANKS = 3
 
@@ -30,14 +31,17 @@ def stock_performance(bar_loads: DataFrame, industries: DataFrame) -> DataFrame:
 
 
 def top_by_industry(bar_loads: DataFrame, industries: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
-    """The stocks with the best mean change in their industry. Equal means share a ``stock_rank`` and leave gaps."""
-    best_first = Window.partitionBy("industry").orderBy(F.desc_nulls_last("exact_change"))
-    return (
-        _performance(bar_loads, industries)
-        .withColumn("stock_rank", F.rank().over(best_first))
-        .where(F.col("stock_rank") <= ranks)
-        .drop("exact_change")
-    )
+    """The stocks with the best mean change in their industry. Equal means share a ``stock_rank`` and leave gaps.
+
+    What is ranked are the distinct means with their counts, so any number of tied stocks stay spread over all tasks.
+    """
+    stocks = _performance(bar_loads, industries).withColumn("mean", F.struct("industry", "exact_change"))
+    means = stocks.groupBy("industry", "exact_change", "mean").agg(F.count("*").alias("tied"))
+    best = top_rows(means, ["industry"], [F.desc_nulls_last("exact_change")], ranks, "place")
+    rank = F.sum("tied").over(Window.partitionBy("industry").orderBy("place")) - F.col("tied") + 1
+    ranked = best.select("mean", rank.alias("stock_rank")).where(F.col("stock_rank") <= ranks)
+    leaders = join_lookup(stocks, ranked.withColumn("stock_rank", F.col("stock_rank").cast("int")), ["mean"])
+    return leaders.drop("mean", "exact_change")
 
 
 def index_gap(daily_change: DataFrame, index_loads: DataFrame) -> DataFrame:
@@ -70,14 +74,12 @@ def industry_fundamentals(report_loads: DataFrame, industries: DataFrame) -> Dat
 
 def live_industry_change(day_quotes: DataFrame, industries: DataFrame) -> DataFrame:
     """The industry report from one live quote per stock and ``trade_date``."""
-    return (
-        day_quotes.join(industries, "stock_code")
-        .groupBy("industry", "trade_date")
-        .agg(
-            F.count("*").alias("stock_count"),
-            exact_mean("change_percent").alias("avg_change_percent"),
-            exact_sum("amount").alias("total_amount"),
-        )
+    return aggregate_exactly(
+        day_quotes.join(industries, "stock_code"),
+        ["industry", "trade_date"],
+        F.count("*").alias("stock_count"),
+        exact_mean("change_percent").alias("avg_change_percent"),
+        exact_sum("amount").alias("total_amount"),
     )
 
 

@@ -1,11 +1,12 @@
-"""Market statistics per snapshot, exchange, day and hour. Each is one aggregate with a map-side combine."""
+"""Market statistics per snapshot, exchange, day and hour. Each reads its rows once and combines them map-side."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import exact_mean, exact_sum, is_finite, round_half_even
+from quotemill.functions.exact import ExactFigure, aggregate_exactly, exact_mean, exact_sum
+from quotemill.functions.numbers import is_finite, round_half_even
 from quotemill.functions.times import start_of_hour
 from quotemill.operators.latest import last_quote_of_day
 
@@ -21,7 +22,9 @@ SKETCH_SIZE_LOG2 = 14
 
 def snapshot_summary(clean: DataFrame, amount_type: str = "double") -> DataFrame:
     """All statistics of each cleaned snapshot, with its biggest gainer and loser and its time as ``last_update``."""
-    return clean.groupBy("snapshot_id").agg(
+    return aggregate_exactly(
+        clean,
+        ["snapshot_id"],
         F.to_date(F.max("ts")).alias("stat_date"),
         *_size_and_prices(amount_type),
         round_half_even("max(high_price)").alias("max_high"),
@@ -45,7 +48,9 @@ def growth_extremes(clean: DataFrame) -> DataFrame:
 def sector_analysis(clean: DataFrame) -> DataFrame:
     """Each cleaned snapshot summarised by exchange."""
     sector = F.when(F.col("market") == "sz", SHENZHEN_LABEL).otherwise(SHANGHAI_LABEL)
-    return clean.groupBy("snapshot_id", F.col("market").alias("market_code"), sector.alias("sector")).agg(
+    return aggregate_exactly(
+        clean,
+        ["snapshot_id", F.col("market").alias("market_code"), sector.alias("sector")],
         F.count("*").alias("stock_count"),
         exact_mean("price").alias("avg_price"),
         round_half_even("max(price)").alias("max_price"),
@@ -61,7 +66,9 @@ def sector_analysis(clean: DataFrame) -> DataFrame:
 
 def market_overview(quotes: DataFrame) -> DataFrame:
     """The headline figures of each snapshot of distinct quotes, cleaned or not. Missing values are skipped."""
-    return quotes.groupBy("snapshot_id").agg(
+    return aggregate_exactly(
+        quotes,
+        ["snapshot_id"],
         F.count("*").alias("total_stocks"),
         *_direction_counts(),
         exact_sum("coalesce(market_cap, 0D)").alias("total_market_cap"),
@@ -76,9 +83,8 @@ def market_overview(quotes: DataFrame) -> DataFrame:
 def market_close_statistics(clean: DataFrame) -> DataFrame:
     """Each day's statistics over every stock's last clean quote, whichever poll delivered it."""
     closing = last_quote_of_day(clean, "stock_name", "price", "volume", "amount", "change_percent")
-    return closing.groupBy(F.col("trade_date").alias("stat_date")).agg(
-        *_size_and_prices("double"), *_direction_counts(), *_extremes()
-    )
+    figures = [*_size_and_prices("double"), *_direction_counts(), *_extremes()]
+    return aggregate_exactly(closing, [F.col("trade_date").alias("stat_date")], *figures)
 
 
 def change_quantiles(quotes: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def feed_coverage(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _size_and_prices(amount_type: str) -> list[Column]:
+def _size_and_prices(amount_type: str) -> list[Column | ExactFigure]:
     return [
         F.count("*").alias("total_stocks"),
         exact_mean("price").alias("avg_close_price"),

@@ -27,6 +27,10 @@ def snapshot(changes, step=1):
         pytest.param([0.0] * 17 + [1 / 3, -1 / 3], [], id="on the bounds in endless digits"),
         pytest.param([0.0] * 20 + [5.0, 1000.0], [1000.0], id="applied once"),
         pytest.param([0.5, -0.5] * 10 + [1e308], [1e308], id="too large to square"),
+        pytest.param([0.0] * 17 + [0.1 + 0.2, -0.3], [0.1 + 0.2], id="the last digit beyond"),
+        pytest.param([0.0] * 10 + [1e150, 1e200], [1e200], id="huge values of different sizes"),
+        pytest.param([0.0] * 10 + [-5e-324], [-5e-324], id="the smallest spread"),
+        pytest.param([1.7e308] * 10 + [-1.7e308], [-1.7e308], id="a bound beyond all doubles"),
     ],
 )
 def test_sigma_rule(spark, changes, dropped):
@@ -41,7 +45,7 @@ def test_replays_and_invalid_rows_do_not_move_the_band(spark):
     assert clean_quotes(quotes_frame(spark, rows + rows[:9] + invalid)).count() == 10
 
 
-def test_a_snapshot_that_spans_many_salts_has_one_band(spark, without_broadcasts):
+def test_a_snapshot_that_spans_many_tasks_has_one_band(spark, without_broadcasts):
     quotes = quotes_frame(spark, snapshot([0.0, 1.0] * 50 + [30.0], step=10**9))
     assert clean_quotes(quotes).count() == 100
     assert values(cleaning_audit(quotes)) == [(1, 101, 0, 0, 0, 1, 100)]
@@ -69,6 +73,12 @@ def test_only_outliers_carry_bounds(spark):
     assert untraded == (99, None, None)
 
 
+def test_the_bounds_of_a_huge_outlier_are_to_scale(spark):
+    rejected = rejected_quotes(quotes_frame(spark, snapshot([0.0] * 15 + [1.6e150])))
+    (bounds,) = values(rejected, "lower_bound", "upper_bound")
+    assert bounds == (-1.1e150, 1.3e150)
+
+
 CHANGES = st.sampled_from([0.1] * 12 + [0.4, -0.2, 0.11, 9.99, -60.0, 0.1 + 0.2, None, math.nan])
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from fractions import Fraction
 
 import pytest
 
@@ -12,6 +13,7 @@ from quotemill.jobs.forecasts import run_default_forecast
 from quotemill.operators import history
 from quotemill.operators.bars import daily_closes
 from quotemill.sinks.serving import ServingStore
+from tests.brute_force import cents, printed
 from tests.helpers import at, bar, frame, quote, quotes_frame, records, values
 
 TODAY = date(2025, 7, 4)
@@ -130,6 +132,16 @@ def test_factor_forecast_rounds_ties_to_even_and_takes_any_price(spark):
     assert [row[1:] for row in found] == [(price, "down") for price in (0.98, 2.96, 0.01, 0.33, 9.85e11)]
 
 
+def test_factor_forecast_is_exact_beyond_the_decimal_types(spark):
+    inputs = [(1090343240.0, 0.0), (1e15 + 1, 1 / 3), (3.0000001, -1e-300), (1e-9, 1e40), (10.15, -0.29)]
+    quotes = [quote(seq, str(seq), price=price, change_percent=change) for seq, (price, change) in enumerate(inputs)]
+    for row in formulas.factor_forecast(quotes_frame(spark, quotes), TODAY, 10).collect():
+        carried = 1 + printed(0.003) * printed(row.current_change_percent)
+        growth = carried * (1 + printed(0.005) * (row.horizon - 1)) * Fraction(formulas.DAY_FACTORS[row.horizon - 1])
+        assert row.predicted_price == cents(printed(row.current_price) * growth)
+        assert row.trend == ("up" if growth > 1 else "down")
+
+
 def test_a_date_that_is_not_covered_lists_those_that_are(spark):
     forecasts = formulas.factor_forecast(quotes_frame(spark, [quote(1)]), TODAY, 2)
     picked = formulas.pick_dates(forecasts, [TODAY, date(2025, 7, 5), date(2025, 7, 5)])

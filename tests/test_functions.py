@@ -3,13 +3,14 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotemill.functions import numbers, symbols, times
+from quotemill.functions import exact, numbers, symbols, times
 from quotemill.functions.noise import seeded_uniform
 from quotemill.operators.columns import conform
 from tests.brute_force import cents, printed
@@ -21,9 +22,15 @@ def evaluate(spark, expression, inputs, data_type="double"):
     return [row["result"] for row in records(rows.select(expression.alias("result")))]
 
 
-def aggregate(spark, expression, groups):
+def aggregate(spark, figure, groups):
     rows = spark.createDataFrame([(key, x) for key, group in enumerate(groups) for x in group], "key int, x double")
-    return [result for _, result in sorted(rows.groupBy("key").agg(expression).collect())]
+    return [result for _, result in sorted(exact.aggregate_exactly(rows, ["key"], figure).collect())]
+
+
+def assert_exact(spark, groups):
+    totals = [sum(map(printed, group)) for group in groups]
+    assert aggregate(spark, exact.exact_sum("x"), groups) == list(map(cents, totals))
+    assert aggregate(spark, exact.exact_mean("x"), groups) == [cents(t / len(g)) for t, g in zip(totals, groups)]
 
 
 def test_rounding_takes_doubles_as_printed(spark):
@@ -38,21 +45,29 @@ def test_rounding_gives_no_negative_zero(spark):
 def test_mean_decides_ties_exactly(spark):
     just_above_a_tie = [0.010000000000000002, 0.0] + [0.005] * 998
     groups = [[0.01, 0.02], [0.02, 0.03], [-0.01, -0.02], just_above_a_tie, [None], [1e300, 3e300]]
-    assert aggregate(spark, numbers.exact_mean("x"), groups) == [0.02, 0.02, -0.02, 0.01, None, 2e300]
+    assert aggregate(spark, exact.exact_mean("x"), groups) == [0.02, 0.02, -0.02, 0.01, None, 2e300]
 
 
 def test_sum_keeps_cents_that_a_double_cannot_hold(spark):
     groups = [[1e15, 0.01], [9e15, 9e15], [1e300], [None]]
-    totals = aggregate(spark, numbers.exact_sum("x", "decimal(18,2)"), groups)
+    totals = aggregate(spark, exact.exact_sum("x", "decimal(18,2)"), groups)
     assert totals == [Decimal("1000000000000000.01"), None, None, None]
 
 
 @given(st.lists(st.lists(st.integers(-(10**12), 10**12) | st.integers(-50, 50), min_size=1), min_size=20, max_size=40))
 def test_sums_and_means_equal_those_of_fractions(spark, thousandths):
     groups = [[value / 1000 for value in group] for group in thousandths]
-    found = aggregate(spark, F.array(numbers.exact_sum("x"), numbers.exact_mean("x")), groups)
-    totals = [(sum(map(printed, group)), len(group)) for group in groups]
-    assert found == [[cents(total), cents(total / count)] for total, count in totals]
+    assert_exact(spark, groups)
+
+
+def test_sums_and_means_are_exact_at_any_magnitude_and_in_any_order(spark):
+    cancelling = [[1e16, 0.01, -1e16], [1e300, 0.005, 5e-324, -1e300], [2e23, -1e23, -1e23, 0.015], [-0.005, -1e-30]]
+    assert_exact(spark, [list(order) for group in cancelling for order in permutations(group)] + [[9.9e10] * 3000])
+
+
+@given(st.lists(st.lists(st.floats(-1e290, 1e290), min_size=1), min_size=20, max_size=40))
+def test_sums_and_means_of_any_doubles_equal_those_of_fractions(spark, groups):
+    assert_exact(spark, [[*group, 0.005, *[-value for value in group[1:]]] for group in groups])
 
 
 def test_clamp_keeps_null(spark):
