@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY, BAR_PRICES, consecutive_up_days, daily_closes
@@ -13,9 +13,10 @@ from quotemill.operators.columns import conform
 from quotemill.operators.companies import current_industries, of_known_companies
 from quotemill.operators.groups import join_lookup
 from quotemill.operators.industries import industry_daily_change, top_by_industry
-from quotemill.operators.latest import last_quote_of_day
-from quotemill.schemas import WAREHOUSE_TABLES
+from quotemill.operators.latest import QUOTE_ORDER, last_quote_of_day
+from quotemill.schemas import QUOTES, WAREHOUSE_TABLES
 from quotemill.session import run_together
+from quotemill.sinks.tables import Layout, VersionedTable
 from quotemill.sinks.warehouse import WarehouseTable, declare_database, load_dates, read_declared
 from quotemill.sources.tables import read_table
 from quotemill.workspace import materialize
@@ -23,11 +24,17 @@ from quotemill.workspace import materialize
 BARS = "stock_daily_quote"
 COMPANIES = "stock_company_info"
 
+# A bar has no time of day, so the time and arrival number of its quote are kept beside the table.
+_SOURCE_QUOTE = {name: QUOTES[name] for name in QUOTE_ORDER}
+_SOURCES = Layout(
+    {"stock_code": "string", "dt": "string", **_SOURCE_QUOTE}, ("stock_code", "dt"), QUOTE_ORDER, partition_by="dt"
+)
+
 
 def set_up_warehouse(
     spark: SparkSession, warehouse_dir: str, database: str, loads: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Store the given loads uncleaned, then declare all five tables in ``database``. A rerun changes nothing."""
+    """Store the given loads uncleaned, then declare all five tables in ``database``. A rerun adds only new rows."""
 
     def set_up(name: str) -> None:
         table = WarehouseTable(spark, warehouse_dir, name)
@@ -47,30 +54,35 @@ def count_loads(spark: SparkSession, database: str) -> DataFrame:
 
 
 def closing_bars(quotes: DataFrame) -> DataFrame:
-    """Each stock's last uncleaned quote of a day as a warehouse bar in the load of that date."""
+    """Each stock's last uncleaned quote of a day as a bar in the load of that date, with its ``ts`` and ``seq``."""
     names = BAR_PRICES | {"volume": "trading_volume", "amount": "trading_amount"}
     closing = last_quote_of_day(quotes, *names, "change_percent", "turnover_rate", "pe_ratio")
-    return conform(closing.withColumnsRenamed(names).withColumn("dt", F.col("trade_date")), WAREHOUSE_TABLES[BARS])
+    bars = closing.withColumnsRenamed(names).withColumn("dt", F.col("trade_date"))
+    return conform(bars, WAREHOUSE_TABLES[BARS] | _SOURCE_QUOTE)
 
 
 def load_daily_bars(quotes: DataFrame, warehouse_dir: str, database: str | None = None) -> None:
     """Make the closing bars of the quotes the warehouse's only bars for their stocks and days.
 
-    A bar does not record its time of day, so ``quotes`` must hold all quotes of those stocks and days, not just the
-    late ones. Only the loads that gain or lose a bar are rewritten, and ``database``, if given, learns of new ones.
-    A rerun changes nothing, except that it completes a run that failed.
+    Quotes may come in any order over any number of runs: a bar that was loaded from a newer quote stays. Only the
+    loads that gain or lose a bar are rewritten, and ``database``, if given, learns of new ones. A rerun changes
+    nothing, except that it completes a run that failed.
     """
     table = WarehouseTable(quotes.sparkSession, warehouse_dir, BARS)
     table.finish_rewrites()
-    stored, fresh = table.read(), materialize(closing_bars(quotes))
+    sources = VersionedTable(quotes.sparkSession, f"{warehouse_dir}/_sources/{BARS}", _SOURCES)
+    closing = materialize(closing_bars(quotes))
+    sources.upsert(closing)
+    newest = closing.join(sources.read(load_dates(closing)), list(_SOURCES.columns), "left_semi")
+    stored, fresh = table.read(), materialize(newest.select(*table.schema))
     fresh_keys = fresh.select(*BAR_KEY)
 
     gaining = load_dates(fresh)
-    on_same_days = stored.where(F.col("trade_date").isin([F.lit(day).cast("date") for day in gaining]))
-    only_losing = load_dates(join_lookup(on_same_days, fresh_keys, BAR_KEY, "left_semi")) - gaining
+    replaced = materialize(join_lookup(stored.where(_on_days(gaining)), fresh_keys, BAR_KEY, "left_semi"))
+    only_losing = load_dates(replaced) - gaining
     staying = join_lookup(stored.where(F.col("dt").isin(gaining | only_losing)), fresh_keys, BAR_KEY, "left_anti")
     emptied = only_losing - load_dates(staying.where(F.col("dt").isin(only_losing)))
-    table.rewrite_loads(staying.unionByName(fresh), emptied)
+    table.rewrite_loads(staying.unionByName(fresh), replaced, emptied)
     if database:
         declare_database(quotes.sparkSession, warehouse_dir, database)
         table.declare(database)
@@ -92,3 +104,13 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) ->
         return spark.read.schema(reports[name].schema).parquet(f"{output_dir}/{name}")
 
     return dict(zip(reports, run_together(spark, *[partial(publish, name) for name in reports])))
+
+
+def _on_days(days: Collection[str]) -> Column:
+    """Whether ``trade_date`` is one of these days.
+
+    Filters reach Parquet in a calendar that lacks ten days of October 1582. So the exact test is on text, which stays
+    in Spark, and the scan gets only a lower bound with a margin.
+    """
+    dates = F.array(*[F.lit(day).cast("date") for day in days]).cast("array<date>")
+    return (F.col("trade_date") >= F.date_sub(F.array_min(dates), 10)) & F.col("trade_date").cast("string").isin(days)

@@ -14,7 +14,7 @@ from collections import deque
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.columns import conform
@@ -28,6 +28,9 @@ from quotemill.workspace import Folder
 INDEX_FILE = "_folders.json"
 # How long a replaced version stays readable for the queries that started on it.
 RETENTION_SECONDS = 900
+# Tables with rows per stock are partitioned by a hash of its code, so that a batch rewrites only its own stocks' part.
+BUCKET = "stock_bucket"
+BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class Layout:
     """What a table holds and how updates apply to it; see :func:`quotemill.operators.upsert.upsert`.
 
     ``bookkeeping`` columns are stored but not shown to readers. ``partition_by`` names a column that follows from
-    the keys and holds a period, such as the date, so the calendar bounds the number of partitions.
+    the keys and has a bounded number of values: a period such as the date, or the :data:`BUCKET` of the stock.
     """
 
     columns: Schema
@@ -72,26 +75,30 @@ class _ParquetTable(ABC):
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions of this table that ``rows`` belong to."""
-        return {name for (name,) in rows.select(F.col(self.layout.partition_by).cast("string")).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition().cast("string")).distinct().collect()}
+
+    def stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read_stored(self.partitions_of(rows) if self.layout.partition_by else None)
 
     @abstractmethod
     def _folders(self) -> dict[str, str]:
         """The folder that holds each partition's current rows. An unpartitioned table has one nameless partition."""
 
+    def _partition(self) -> Column:
+        return stock_bucket() if self.layout.partition_by == BUCKET else F.col(self.layout.partition_by)
+
     def _folders_in(self, prefix: str) -> dict[str, str]:
         if not self.layout.partition_by:
             return {"": prefix}
         folders = self.folder.matching(f"{prefix}{self.layout.partition_by}=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong to."""
-        return self.read_stored(self.partitions_of(rows) if self.layout.partition_by else None)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows, period = conform(rows, self.layout.stored), self.layout.partition_by
         if not period:
             return rows.write
+        rows = rows.withColumn(period, self._partition())
         # Rebalancing gives a small period one file and divides a large one among tasks; sorting lets lookups skip rows.
         return rows.hint("rebalance", period).sortWithinPartitions(period, *self.layout.keys).write.partitionBy(period)
 
@@ -116,16 +123,16 @@ class VersionedTable(_ParquetTable):
         folders = [f"{table.folder.path}/{folder}" for folder in table._folders().values()]
         if not folders:
             raise FileNotFoundError(f"{path} holds no rows of a versioned table.")
-        return spark.read.option("basePath", table.folder.path).parquet(*folders), table.stale_folders()
+        return spark.read.option("basePath", table.folder.path).parquet(*folders).drop(BUCKET), table.stale_folders()
 
     def create(self) -> None:
         """Store the table's schema without rows, unless the table exists."""
         if not self._current_version():
             self._commit(empty_table(self.spark, self.layout.stored).write)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table or, if it is partitioned, the whole of their partitions."""
-        self._commit(self._writer(rows))
+    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Make ``rows`` the whole table or, if it is partitioned, the whole of their own and the named partitions."""
+        self._commit(self._writer(rows), partitions)
 
     def upsert(self, updates: DataFrame) -> None:
         """Insert or update by key, reading and rewriting only the partitions that the updates touch."""
@@ -137,7 +144,7 @@ class VersionedTable(_ParquetTable):
         with cached(updates):
             # Once it is counted, Spark knows if the batch is small, and the other stored rows pass without a shuffle.
             if updates.count():
-                stored, touched = self._stored_beside(updates), updates.select(*keys).distinct()
+                stored, touched = self.stored_beside(updates), updates.select(*keys).distinct()
                 merged = upsert(stored.join(touched, keys, "left_semi"), updates, keys, layout.version, layout.keep)
                 self.replace(merged.unionByName(stored.join(touched, keys, "left_anti")))
 
@@ -160,16 +167,20 @@ class VersionedTable(_ParquetTable):
 
     def _folders(self) -> dict[str, str]:
         current = self._current_version()
-        return json.loads(self.folder.read_text(f"{current}/{INDEX_FILE}")) if current else {}
+        folders = json.loads(self.folder.read_text(f"{current}/{INDEX_FILE}")) if current else {}
+        if self.layout.partition_by and "" in folders:
+            raise ValueError(f"{self.folder.path} holds data that is not partitioned by {self.layout.partition_by}.")
+        return folders
 
-    def _commit(self, writer: DataFrameWriter) -> None:
+    def _commit(self, writer: DataFrameWriter, dropped: Collection[str] = ()) -> None:
         version = f"version={max(map(_number, self._versions()), default=0) + 1}"
         path = self.folder.new_subfolder(version)
         self._unfinished.add(version)
         writer.parquet(path)
         self._unfinished.remove(version)
         previous, before = self._current_version(), self._folders()
-        after = before | self._folders_in(f"{version}/")
+        kept = {name: folder for name, folder in before.items() if name not in dropped}
+        after = kept | self._folders_in(f"{version}/")
         self.folder.write_text(f"{version}/{INDEX_FILE}", json.dumps(after))
         replaced = _with_versions([previous, *before.values()] if previous else []) - _with_versions(after.values())
         self._retire(replaced | self._unfinished)
@@ -197,13 +208,17 @@ class AppendOnlyTable(_ParquetTable):
         keys = list(self.layout.keys)
         with cached(rows):
             # Where keys grow with time, this lets the scan skip all older files by their statistics.
-            candidates = self._stored_beside(rows).where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+            candidates = self.stored_beside(rows).where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
             self.append(rows.join(candidates, keys, "left_anti"))
 
     def _folders(self) -> dict[str, str]:
         return self._folders_in("") if self.folder.exists() else {}
 
 
+def stock_bucket() -> Column:
+    return F.pmod(F.xxhash64("stock_code"), F.lit(BUCKETS))
+
+
 def append_files(writer: DataFrameWriter, path: str) -> None:
     """Add Parquet files to a folder.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.groups import join_lookup
 from quotemill.schemas import WAREHOUSE_TABLES, ddl
-from quotemill.sinks.tables import append_files
+from quotemill.sinks.tables import AppendOnlyTable, Layout, append_files
 from quotemill.sources.tables import empty_table, table_path
 from quotemill.workspace import Folder
 
@@ -30,6 +30,7 @@ class WarehouseTable:
         self.folder = Folder(spark, table_path(warehouse_dir, name))
         self._receipts = Folder(spark, f"{warehouse_dir}/_receipts/{name}")
         self._rewrites = Folder(spark, f"{warehouse_dir}/_rewrites/{name}")
+        self._replaced = AppendOnlyTable(spark, f"{warehouse_dir}/_replaced/{name}", Layout(self.schema))
 
     def read(self) -> DataFrame:
         """All loads; no rows if there are none yet."""
@@ -38,29 +39,37 @@ class WarehouseTable:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).fillna({"dt": ""})
 
     def add_loads(self, rows: DataFrame) -> None:
-        """Store each load once. A receipt records it, so a rerun neither doubles it nor undoes a later rewrite.
+        """Store what is new in the given loads, so that each row is stored as often as a delivery of its load holds it.
 
-        Where a load's folder exists without a receipt, after a daily load or a failure, the rows it lacks are added.
+        A receipt records the size and a digest of each delivered load, so an unchanged one is recognised without
+        reading the table. Any other is compared with what is stored, and rows that a rewrite replaced do not return.
         """
         self.finish_rewrites()
         receipts = map(self._receipts.read_text, self._receipts.matching("*.json"))
-        received = {dt for receipt in receipts for dt in json.loads(receipt)}
-        new_loads = load_dates(rows) - received
-        if not new_loads:
+        received = {tuple(load) for receipt in receipts for load in json.loads(receipt)}
+        unseen = _describe_loads(rows.select(*self.schema)) - received
+        if not unseen:
             return
-        rows = rows.where(~F.col("dt").isin(received))
-        begun, whole_row = F.col("dt").isin(new_loads & set(self._loads())), F.struct(*self.schema).alias("row")
-        incoming, stored = (side.where(begun).select(whole_row) for side in (rows, self.read()))
-        missing = join_lookup(incoming, stored.distinct(), ["row"], "left_anti").select("row.*")
-        append_files(self._writer(rows.where(~begun).unionByName(missing)), self.folder.path)
-        self._receipts.write_text(f"{uuid.uuid4().hex}.json", json.dumps(sorted(new_loads)))
-
-    def rewrite_loads(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        dates, begun = {dt for dt, *_ in unseen}, set(self._loads())
+        new = rows.where(F.col("dt").isin(dates - begun)).select(*self.schema)
+        if dates & begun:
+            incoming, stored, replaced = (
+                side.where(F.col("dt").isin(dates & begun)).select(F.struct(*self.schema).alias("row"))
+                for side in (rows, self.read(), self._replaced.read())
+            )
+            missing = join_lookup(incoming.exceptAll(stored), replaced.distinct(), ["row"], "left_anti")
+            new = new.unionByName(missing.select("row.*"))
+        append_files(self._writer(new), self.folder.path)
+        self._receipts.write_text(f"{uuid.uuid4().hex}.json", json.dumps(sorted(unseen)))
+
+    def rewrite_loads(self, rows: DataFrame, replaced: DataFrame, emptied: Collection[str] = ()) -> None:
         """Make ``rows`` the new content of their loads, and leave the loads in ``emptied`` without rows.
 
-        Spark deletes a load before it moves the new one in, so the new content is first saved beside the table.
+        ``replaced`` are the stored rows that go. Spark deletes a load before it moves the new one in, so the new
+        content is first saved beside the table.
         """
         self._require_partitioned()
+        self._replaced.append(replaced)
         name = uuid.uuid4().hex
         rows.write.parquet(self._rewrites.new_subfolder(name))
         self._rewrites.write_text(f"{name}/_pending", json.dumps(sorted(emptied)))
@@ -122,6 +131,12 @@ def read_declared(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"{_quoted_name(database)}.{name}").fillna({"dt": ""})
 
 
+def _describe_loads(rows: DataFrame) -> set[tuple[str, int, str]]:
+    """Each load's date, number of rows, and a digest that ignores their order. A hash skips nulls, hence the flags."""
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return set(map(tuple, rows.groupBy("dt").agg(F.count("*"), F.sum(hashes).cast("string")).collect()))
+
+
 def _quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

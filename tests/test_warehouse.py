@@ -196,6 +196,29 @@ def test_setting_up_again_does_not_bring_back_a_replaced_bar(spark, tmp_path):
         assert values(spark.table(f"{database}.{BARS}"), "closing_price") == [10]
 
 
+def test_a_load_that_gained_rows_is_stored_in_full(spark, tmp_path):
+    table = WarehouseTable(spark, str(tmp_path), BARS)
+    first, other, corrected = bar(0, 1), bar(0, 2, "B"), bar(0, 3, "B")
+    deliveries = [([first], [1]), ([first, first, other], [1, 1, 2]), ([first, first, corrected], [1, 1, 2, 3])]
+    for delivered, stored in deliveries:
+        for order in (delivered, delivered[::-1]):
+            table.add_loads(frame(spark, BARS, order))
+        assert values(table.read(), "closing_price") == stored
+
+
+def test_a_late_older_quote_leaves_the_close_alone(spark, tmp_path):
+    load_daily_bars(quotes_frame(spark, [quote(1, price=11.0, ts=at(9000))]), str(tmp_path))
+    load_daily_bars(quotes_frame(spark, [quote(2, price=7.0, ts=at()), quote(3, "B", ts=at())]), str(tmp_path))
+    assert values(read_table(spark, str(tmp_path), BARS), "stock_code", "closing_price") == [("000001", 11), ("B", 10)]
+
+
+def test_a_bar_of_a_day_that_the_calendar_reform_skipped_is_replaced(spark, tmp_path):
+    table = WarehouseTable(spark, str(tmp_path), BARS)
+    table.add_loads(frame(spark, BARS, [bar(0, 1, trade_date=date(1582, 10, 10))]))
+    load_daily_bars(quotes_frame(spark, [quote(1, ts=at().replace(1582, 10, 10))]), str(tmp_path))
+    assert values(table.read(), "dt", "closing_price") == [("1582-10-10", 10)]
+
+
 def test_an_unpartitioned_table_is_not_loaded_into(spark, tmp_path):
     frame(spark, BARS, [bar(0, 1)]).write.parquet(str(tmp_path / f"{BARS}.parquet"))
     with pytest.raises(ValueError, match="not partitioned"):
