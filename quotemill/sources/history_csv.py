@@ -9,8 +9,9 @@ from quotemill.functions.numbers import is_finite_sql
 from quotemill.functions.times import parse_date
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.columns import with_costly_columns
-from quotemill.operators.groups import latest_per_key
+from quotemill.operators.groups import broadcast_if_few, latest_per_key
 from quotemill.schemas import Schema
+from quotemill.workspace import materialize
 
 # The header of a history file, and the name and type that each of its columns gets.
 HEADER = ("stock_code", "stock_name", "date", "open", "close", "high", "low", "volume", "amount")
@@ -32,13 +33,32 @@ _LINES_PER_PIECE = 1024
 
 
 def load_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files in a folder, one row each, like the ``history_files`` table. New content makes a new file."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
-    return files.select(
-        F.xxhash64("path", "content").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    """The CSV files in a folder, like the ``history_files`` table but with a row per line and its ``lines_before``.
+
+    A file of any size is read in splits. Each split numbers its own lines, and only one row per split is brought
+    together to continue those numbers. New content makes a new ``file_id``.
+    """
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    columns = {"file_path": "file_name", "file_block_start": "split", "file_modification_time": "exported_at"}
+    origin = [F.col(f"_metadata.{field}").alias(name) for field, name in columns.items()]
+    lines = materialize(text.select(*origin, F.monotonically_increasing_id().alias("id"), "value"))
+
+    in_order = "PARTITION BY file_name ORDER BY split"
+    splits = lines.groupBy("file_name", "split").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("size"), F.sum(F.hash("value")).alias("digest")
+    )
+    placed = splits.selectExpr(
+        "file_name",
+        "split",
+        "xxhash64(file_name, sum(digest) OVER (PARTITION BY file_name)) AS file_id",
+        f"sum(size) OVER ({in_order}) - size - first_id AS shift",
+    )
+    return lines.join(broadcast_if_few(placed), ["file_name", "split"]).select(
+        "file_id",
+        "file_name",
+        F.col("exported_at").cast("timestamp_ntz"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("csv_text"),
+        (F.col("id") + F.col("shift")).alias("lines_before"),
     )
 
 
@@ -50,11 +70,12 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     origin = ("file_id", "file_name", "exported_at")
     text, line = F.col("csv_text"), F.col("line")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    before = F.col("lines_before") if "lines_before" in files.columns else F.lit(0)
+    text = F.when((before == 0) & text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = (
         files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line"))
         .where(~line.isin("", ",".join(HEADER)))
-        .select(*origin, (F.col("index") + 1).alias("line_no"), "line")
+        .select(*origin, (before + F.col("index") + 1).alias("line_no"), "line")
         .repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
     )
     lines = with_costly_columns(lines, fields=_fields(line))
