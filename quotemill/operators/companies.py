@@ -32,7 +32,13 @@ def enrich_with_company(bar_loads: DataFrame, company_loads: DataFrame) -> DataF
 
 
 def search_by_company(latest_quotes: DataFrame, companies: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """For each ``search_term``, the latest quotes of the companies whose name contains it.
+    """For each ``search_term``, the latest quotes of the :func:`matching_companies`."""
+    matches = matching_companies(companies, terms)
+    return matches.join(latest_quotes, "stock_code").select("search_term", *latest_quotes.columns)
+
+
+def matching_companies(companies: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Every ``stock_code`` with each ``search_term`` that its name contains.
 
     Case is ignored; ``_`` stands for one character and ``%`` for any run of them.
     """
@@ -42,8 +48,7 @@ def search_by_company(latest_quotes: DataFrame, companies: DataFrame, terms: Seq
         raise ValueError("A search term must not be empty.")
     patterns = {term: "%" + term.replace("\\", "\\\\") + "%" for term in terms}
     hits = F.array(*[F.when(F.col("stock_name").ilike(pattern), term) for term, pattern in patterns.items()])
-    matches = companies.select("stock_code", F.explode(F.array_compact(hits)).alias("search_term"))
-    return matches.join(latest_quotes, "stock_code").select("search_term", *latest_quotes.columns)
+    return companies.select("stock_code", F.explode(F.array_compact(hits)).alias("search_term"))
 
 
 def stock_list(companies: DataFrame) -> DataFrame:

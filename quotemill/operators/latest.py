@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.cleaning import null_non_finite, plausible_quotes
-from quotemill.operators.groups import broadcast_if_few, latest_per_key
+from quotemill.operators.groups import broadcast_if_few, join_lookup, latest_per_key
 
 QUOTE_ORDER = ("ts", "seq")
 
@@ -48,7 +48,7 @@ def closing_snapshots(quotes: DataFrame) -> DataFrame:
         .withColumn("day", F.expr("IF(date(begins) = date(ends), date(ends), NULL)"))
     )
     one_per_day = spans.groupBy("day").agg(F.max("begins").alias("last_begins"))
-    contenders = spans.join(F.broadcast(one_per_day), "day", "left").where("day IS NULL OR ends >= last_begins")
+    contenders = join_lookup(spans, one_per_day, ["day"], "left").where("day IS NULL OR ends >= last_begins")
     wanted = broadcast_if_few(contenders.select("snapshot_id"))
     return quotes.join(wanted, "snapshot_id", "left_semi").select(*quotes.columns)
 

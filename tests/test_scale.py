@@ -1,23 +1,31 @@
 """The plans keep the properties that large and skewed tables need."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill import workspace
 from quotemill.cli import QUERIES
-from quotemill.operators.changes import changed_quotes
+from quotemill.operators import watchlist
+from quotemill.operators.changes import changed_quotes, stretch_cutter
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.operators.companies import enrich_with_company
 from quotemill.operators.groups import broadcast_if_few
-from quotemill.plans import feeds, market, series, warehouse
+from quotemill.plans import feeds, market, series, serving, warehouse
 from quotemill.schemas import TABLES
 from quotemill.session import temporary_settings
 from quotemill.sinks import database
+from quotemill.sources.json_quotes import parse_json_quotes
 from tests.helpers import land
 
 ROWS = 300_000
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def plan_of(rows):
@@ -25,6 +33,17 @@ def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_whole_quotes(rows):
+    """The plan below each shuffle that carries most of a quote's measures, under whatever names."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        for node in nodes:
+            nodes += [node.children().apply(index) for index in range(node.children().size())]
+            if node.nodeName() == "Exchange" and node.schema().json().count("double") > 8:
+                found.append(node.toString())
+    return found
+
+
 def largest_task_share(rows):
     """The share of the rows that the busiest task produces. The hash keeps Spark from pruning their columns."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash(*rows.columns)))
@@ -63,18 +82,42 @@ def test_a_burst_of_one_stock_is_divided_too(skewed_quotes):
     assert largest_task_share(changes) < 0.06
 
 
+def test_hundreds_of_busy_stocks_are_each_cut_by_their_own_count(spark):
+    quotes = spark.range(60_000).selectExpr("id AS seq", "string(id % 200) AS stock_code")
+    assert stretch_cutter(quotes, 100)(quotes).select("stock_code", "stretch").distinct().count() == 600
+
+
+def test_a_burst_far_from_a_stocks_other_quotes_and_a_flood_of_replays_end_in_small_stretches(spark):
+    seq = "CASE WHEN id = 0 THEN -9000000000000000000 WHEN id < 5000 THEN id ELSE 9000000000000000000 END AS seq"
+    quotes = spark.range(20_000).selectExpr(seq, "'A' AS stock_code")
+    sizes = stretch_cutter(quotes, 100)(quotes).distinct().groupBy("stretch").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+
+
 def test_a_hot_stocks_bars_are_joined_by_many_tasks(spark, skewed_quotes):
     bars = skewed_quotes.selectExpr("stock_code", "price AS closing_price", "volume AS trading_volume")
     companies = bars.selectExpr("stock_code", "'seeds' AS industry", "'2025-01-01' AS dt").distinct()
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with temporary_settings(spark, small_thresholds):
+    with temporary_settings(spark, SMALL_SKEW_THRESHOLDS):
         assert largest_task_share(enrich_with_company(bars.repartition(16), companies)) < 0.06
 
 
+def test_joins_with_a_watchlist_too_large_to_broadcast_split_the_hot_stock(spark, skewed_quotes, monkeypatch):
+    monkeypatch.setattr(watchlist, "broadcast_if_few", partial(broadcast_if_few, limit=0))
+    stocks = workspace.materialize(skewed_quotes.selectExpr("stock_code", "'sz' AS market").distinct().repartition(4))
+    stocks = stocks.withColumn("stock_name", F.lit("name"))
+    quotes = watchlist.with_spellings(skewed_quotes.withColumn("market", F.lit("sz"))).repartition(16)
+    answers = quotes.selectExpr("seq AS fetch_id", "secid", "ts AS fetched_at", """'{"data":{"f43":1}}' AS payload""")
+    joins = [(watchlist.restrict_to_watchlist, quotes), (watchlist.attach_names, quotes), (parse_json_quotes, answers)]
+    with temporary_settings(spark, SMALL_SKEW_THRESHOLDS):
+        assert max(largest_task_share(join(rows, stocks)) for join, rows in joins) < 0.1
+
+
+def test_whole_quotes_are_shuffled_once_and_only_after_their_filters(spark, small_dir, without_broadcasts):
+    for query in (market.clean_quotes, feeds.restrict_to_watchlist, serving.search_by_company):
+        (below,) = shuffles_of_whole_quotes(query(spark, small_dir))
+        assert re.search(r"GreaterThan\(price,0.0\)|BroadcastHashJoin .*LeftSemi", below)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_their_limit(spark, without_broadcasts, limit, join):
     kept = spark.range(100).join(broadcast_if_few(spark.range(10), limit), "id")
