@@ -10,6 +10,7 @@ import pyarrow as pa
 
 # Kernels work on this much text at a time, which bounds their memory whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
+PORTION_BYTES = 16 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -55,10 +56,10 @@ def list_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.nda
     return sums
 
 
-def run_offsets(ordered: np.ndarray) -> np.ndarray:
-    """The offsets that divide an array into runs of equal values."""
-    edges = np.ones(len(ordered) + 1, bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=edges[1:-1])
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets that divide arrays of one length into runs in which none of them changes."""
+    edges = np.ones(len(columns[0]) + 1, bool)
+    edges[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(edges)
 
 
@@ -103,6 +104,19 @@ def by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> dict:
     return {"bucket": bucket[order[offsets[:-1]]], **lists}
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.Table]:
+    """Gather a group's batches into tables of about ``size`` bytes, so that no group has to fit in memory."""
+    gathered, gathered_bytes = [], 0
+    for batch in batches:
+        if gathered_bytes >= size:
+            yield pa.Table.from_batches(gathered)
+            gathered, gathered_bytes = [], 0
+        gathered.append(batch)
+        gathered_bytes += batch.nbytes
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def flat_values(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 

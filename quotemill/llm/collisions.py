@@ -16,6 +16,7 @@ from quotemill.llm.arrays import (
     by_bucket,
     flat_values,
     list_sums,
+    portions,
     ranges,
     run_offsets,
     scale_hash,
@@ -48,14 +49,10 @@ def repeated_keys(documents: DataFrame, keys_of: KeyMaker, expected_keys: float)
                 keys, rows, parts = keys_of(batch["text"][some])
                 yield _pack(keys, batch["owner"][some].to_numpy()[rows], parts, buckets)
 
-    def find(bucket: pa.Table) -> pa.Table:
-        keys = flat_values(bucket["keys"])
-        order = np.argsort(keys)
-        occurrences = np.diff(run_offsets(keys[order]))
-        found = np.sort(order[np.repeat(occurrences > 1, occurrences)])
-        owners, parts, counts = _tally(flat_values(bucket["owners"])[found], flat_values(bucket["parts"])[found], 1)
-        home = scale_hash(scramble(owners.view(np.uint64)), buckets // 4)
-        return pa.table(by_bucket(home, owners=owners, parts=parts, counts=counts))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, parts, counts in _repeats(portions(batches)):
+            home = scale_hash(scramble(owners.view(np.uint64)), buckets)
+            yield pa.record_batch(by_bucket(home, owners=owners, parts=parts, counts=counts))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         columns = _tally(*(flat_values(bucket[name]) for name in ("owners", "parts", "counts")))
@@ -83,9 +80,21 @@ def _pack(keys: np.ndarray, owners: np.ndarray, parts: np.ndarray, buckets: int)
     return pa.record_batch(by_bucket(bucket, keys=keys.astype(np.int32), owners=owners, parts=parts.astype(np.int32)))
 
 
+def _repeats(bucket: Iterator[pa.Table]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Tally the occurrences of a bucket's repeated keys. Between portions, each distinct key is remembered once."""
+    repeated, single = np.empty(0, np.int32), dict.fromkeys(["keys", "owners", "parts"], np.empty(0, np.int32))
+    for portion in bucket:
+        seen = {name: np.concatenate([earlier, flat_values(portion[name])]) for name, earlier in single.items()}
+        keys = np.concatenate([seen["keys"], repeated, repeated])
+        distinct, key, occurrences = np.unique(keys, return_inverse=True, return_counts=True)
+        repeats = occurrences[key[: len(seen["keys"])]] > 1
+        repeated, single = distinct[occurrences > 1], {name: values[~repeats] for name, values in seen.items()}
+        yield _tally(seen["owners"][repeats], seen["parts"][repeats], 1)
+
+
 def _tally(owners: np.ndarray, parts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """The distinct pairs of an owner and a part, and the sum of the counts of each."""
     order = np.lexsort([parts, owners])
-    runs = np.union1d(run_offsets(owners[order]), run_offsets(parts[order]))
+    runs = run_offsets(owners[order], parts[order])
     first = order[runs[:-1]]
     return owners[first], parts[first], list_sums(np.broadcast_to(counts, order.shape)[order], runs)

@@ -21,6 +21,7 @@ from quotemill.llm.arrays import (
     list_array,
     list_sums,
     offsets_of,
+    portions,
     ranges,
     run_offsets,
     scale_hash,
@@ -211,11 +212,15 @@ def _by_shard(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> dict:
     return {"shard": shard[offsets[:-1]], **lists}
 
 
-def _build_shard(counted: pa.Table) -> pa.Table:
-    keys = flat_values(counted["keys"]).view(np.uint64)
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    keys, counts = keys[order[runs[:-1]]], list_sums(flat_values(counted["counts"])[order], runs)
+def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every task reports the commonest words, so counts are added portion by portion."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for counted in portions(batches):
+        keys = np.concatenate([keys, flat_values(counted["keys"]).view(np.uint64)])
+        order = np.argsort(keys)
+        runs = run_offsets(keys[order])
+        counts = list_sums(np.concatenate([counts, flat_values(counted["counts"])])[order], runs)
+        keys = keys[order[runs[:-1]]]
     single = np.flatnonzero(keys & SINGLE)
     row = {
         "shard": counted["shard"][0].as_py(),
@@ -225,7 +230,7 @@ def _build_shard(counted: pa.Table) -> pa.Table:
         "n_tokens": int(counts[single].sum()),
         "n_distinct": len(single),
     }
-    return pa.Table.from_pylist([row])
+    yield pa.RecordBatch.from_pylist([row])
 
 
 def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimator, output: str) -> DataFrame:

@@ -7,19 +7,16 @@ tasks because links are dealt by their greater end.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.arrays import portions
 from quotemill.llm.frames import Scratch
 from quotemill.operators.groups import join_lookup
 
-# A task merges this many Arrow batches of links at a time: a million links at Spark's default batch size.
-BATCHES_PER_MERGE = 100
-
 
 def least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``range(size)``, the least element that the pairs connect it with."""
@@ -56,8 +53,8 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, BATCHES_PER_MERGE):
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+    for links in portions(batches):
+        ends = np.stack([column.to_numpy() for column in links.columns])
         nodes, places = np.unique(ends, return_inverse=True)
         roots = nodes[least_connected(len(nodes), *places.reshape(2, -1))]
         yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})

@@ -1,6 +1,7 @@
 """The array kernels equal their plain Python statements."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import product
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from quotemill.llm import bloom, crf, gru
 from quotemill.llm.arrays import offsets_of, text_slices
-from quotemill.llm.collisions import _pack
+from quotemill.llm.collisions import _pack, _repeats
 from quotemill.llm.count_tree import surviving_pairs
 from quotemill.llm.jaccard_join import shingle_sets
 from quotemill.llm.minhash import Banding, character_shingles
@@ -77,6 +78,15 @@ def test_a_key_in_every_text_does_not_crowd_its_bucket():
     assert packed[0]["bucket"] == 0
 
 
+@given(st.lists(st.lists(st.integers(0, 20), max_size=8), min_size=1, max_size=5))
+@settings(max_examples=200)
+def test_repeats_are_found_across_the_portions_of_a_bucket(portions):
+    kind = pa.list_(pa.int32())
+    tables = [pa.table(dict.fromkeys(["keys", "owners", "parts"], pa.array([keys], kind))) for keys in portions]
+    found = sum((Counter(dict(zip(owners, counts))) for owners, _, counts in _repeats(tables)), Counter())
+    assert found == {key: count for key, count in Counter(sum(portions, [])).items() if count > 1}
+
+
 def test_the_tree_returns_exactly_the_pairs_that_the_bound_allows():
     draw = np.random.default_rng(0)
     points = np.repeat(draw.poisson(draw.uniform(1, 9, (40, 1)), (40, 24)), 5, axis=0) + draw.poisson(0.3, (200, 24))
