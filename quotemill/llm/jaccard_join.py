@@ -5,8 +5,7 @@ tree over a whole corpus would fit no task and prune little, so each tile of tex
 tiles, and neither can lose a link. Both rest on this: of a text's ``n`` shingles, a similar text lacks at most
 ``n - ceil(threshold * n)``, the text's slack.
 
-1. A text with more shingles than its slack that occur nowhere else links with nothing. A fixed part of the hash range
-   usually holds enough of them, so the other shingles of such texts are never shuffled.
+1. A text with more shingles than its slack that occur nowhere else links with nothing.
 2. With all shingles ordered from rare to frequent, similar texts share one of their first slack + 1.
 
 Shingles are compared by 64-bit hashes and whole texts by 128-bit ones.
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import distinct_lists, list_array, list_sums, owners, scale_hash, scramble, window_hashes
+from quotemill.llm.arrays import distinct_lists, list_array, owners, scale_hash, window_hashes
 from quotemill.llm.collisions import owner, repeated_keys
 from quotemill.llm.count_tree import surviving_pairs
 from quotemill.llm.frames import Scratch, digest, store, text_function, total, unused_name
@@ -53,7 +52,7 @@ def jaccard_join(
     digest decides between texts that share an id. Rows equal in id and text get the same result.
     """
     share = exact_share(threshold)
-    profiles = store(_profiles(documents, share, shingle_words), "shingle-counts")
+    profiles = store(_profiles(documents, shingle_words), "shingle-counts")
     with Scratch(documents.sparkSession, "jaccard-join") as scratch:
         nodes, variants, cells = _route(documents, profiles, share, shingle_words, scratch)
         search = partial(_search_tree, share, shingle_words, groups)
@@ -85,7 +84,7 @@ def jaccard_links(
     """
     share = exact_share(threshold)
     with Scratch(documents.sparkSession, "jaccard-join") as scratch:
-        profiles = scratch.store(_profiles(documents, share, shingle_words))
+        profiles = scratch.store(_profiles(documents, shingle_words))
         nodes, variants, cells = _route(documents, profiles, share, shingle_words, scratch)
         search = partial(_search_tree, share, shingle_words, groups)
         links = similar_pairs(variants, cells, search, share, block_bytes, scratch)
@@ -149,33 +148,22 @@ def _slack(size: str, share: Fraction) -> Column:
     return F.expr(f"bigint({size}) * {share.denominator - share.numerator} div {share.denominator}")
 
 
-def _tested(hashes: np.ndarray, share: Fraction) -> np.ndarray:
-    """The shingles whose uniqueness is tested: about twice as many as it takes to exceed the slack."""
-    return scale_hash(hashes, 1000) < int(2000 * (1 - share)) + 20
-
-
-def _profiles(documents: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
-    def measure(texts: pa.Array) -> pa.StructArray:
-        hashes, offsets = shingle_sets(texts, shingle_words)
-        counts = [np.diff(offsets), list_sums(_tested(hashes, share), offsets)]
-        return pa.StructArray.from_arrays(counts, ["n_shingles", "n_tested"])
-
-    counts = text_function(measure, "n_shingles long, n_tested long")("text").alias("counts")
-    described = documents.select("doc_id", digest("text").alias("text_digest"), owner().alias("owner"), counts)
-    return described.select("doc_id", "text_digest", "owner", "counts.*")
+def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:
+    count_shingles = text_function(lambda texts: pa.array(np.diff(shingle_sets(texts, shingle_words)[1])), "long")
+    described = documents.select("doc_id", digest("text"), owner(), count_shingles("text"))
+    return described.toDF("doc_id", "text_digest", "owner", "n_shingles")
 
 
 def _texts_in_doubt(documents: DataFrame, profiles: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
     """The texts that their unique shingles do not prove to be unlike all others. Copies are always among them."""
 
-    def tested_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, offsets = shingle_sets(texts, shingle_words)
-        tested = np.flatnonzero(_tested(hashes, share))
-        return scramble(hashes[tested]), owners(np.searchsorted(tested, offsets)), np.zeros(len(tested), np.int32)
+        return hashes, owners(offsets), np.zeros(len(hashes), np.int32)
 
-    repeated = repeated_keys(documents, tested_shingles, total(profiles, "n_tested"))
+    repeated = repeated_keys(documents, shingles_of, total(profiles, "n_shingles"))
     counted = profiles.where("n_shingles > 0").join(repeated, "owner", "left")
-    unique = F.col("n_tested") - F.coalesce("count", F.lit(0))
+    unique = F.col("n_shingles") - F.coalesce("count", F.lit(0))
     return counted.where(unique <= _slack("n_shingles", share)).select("text_digest").distinct()
 
 
