@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.frames import Scratch, store, uniform_draw, unused_name
 from quotemill.llm.words import WORD
-from quotemill.operators.groups import join_lookup
 
 MAX_BROADCAST_SOURCES = 100_000
 # Quality weights are clamped to this range, and a missing one counts as the least.
@@ -75,11 +74,13 @@ def mix_sources(
         entries = scratch.store(documents.select(source.alias("source"), size.alias("size"), key.alias("key")))
         shares = weights.groupBy(source.alias("source")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
         sources = scratch.store(_describe_sources(entries, shares))
-        quotas = store(_with_cutoffs(_with_targets(sources, budget_ratio, max_epochs), entries), "mix-quotas")
+        n_sources, n_documents = sources.agg(F.count("*"), F.sum("documents")).first()
+        targets = _with_targets(sources, budget_ratio, max_epochs)
+        quotas = store(_with_cutoffs(targets, entries, n_documents or 0), "mix-quotas")
 
     name, quota, own_size = unused_name(), unused_name(), unused_name()
     lookup = quotas.select("source", F.struct("source_size", "target", "epochs", "cutoff")).toDF(name, quota)
-    if quotas.count() <= MAX_BROADCAST_SOURCES:
+    if n_sources <= MAX_BROADCAST_SOURCES:
         lookup = F.broadcast(lookup)
     copies = (F.col(f"{quota}.epochs") + F.when(key <= F.col(f"{quota}.cutoff"), 1).otherwise(0)).cast("int")
     shown = [F.col(own_size).alias("size"), f"{quota}.source_size", f"{quota}.target"]
@@ -121,21 +122,21 @@ def _with_targets(sources: DataFrame, budget_ratio: float, max_epochs: int) -> D
     return sources.withColumns({"target": target, "epochs": epochs, "rest": target - epochs * F.col("source_size")})
 
 
-def _with_cutoffs(sources: DataFrame, entries: DataFrame) -> DataFrame:
+def _with_cutoffs(sources: DataFrame, entries: DataFrame, n_documents: int) -> DataFrame:
     """Add the greatest key that each source's incomplete epoch takes, or null if it takes nothing.
 
     Sizes are prefix-summed in two levels: over slots of the key range, then within the one slot where the budget runs
-    out. A source of n documents has in the order of sqrt(n) slots, none with more than about sqrt(n) documents.
+    out. Among n documents a source has in the order of sqrt(n) slots, none with more than about sqrt(n) documents, and
+    documents are never dealt by their source alone.
     """
-    budgets = sources.where("rest > 0").select("source", "documents", "rest")
-    slotted = entries.join(budgets, "source").withColumn("slot", F.floor(F.log("key") * F.sqrt("documents")))
-    slots = slotted.groupBy("source", "slot", "rest").agg(F.sum("size").alias("size"))
+    slotted = entries.withColumn("slot", F.floor(F.log("key") * math.sqrt(n_documents)))
+    slots = slotted.groupBy("source", "slot").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
     left = F.col("rest") - _sum_before("size", Window.partitionBy("source").orderBy("slot"))
-    last_slots = slots.withColumn("left", left).where("left > 0 AND left <= size")
+    reached = slots.join(sources.select("source", "rest"), "source").withColumn("left", left).where("left > 0")
 
-    compared = join_lookup(slotted, last_slots.selectExpr("source", "slot AS last_slot", "left"), ["source"])
-    contested = compared.where("slot = last_slot").groupBy("source", "key", "left").agg(F.sum("size").alias("size"))
-    middle = _sum_before("size", Window.partitionBy("source").orderBy("key")) + F.col("size") / 2
-    fitting = contested.withColumn("middle", middle).where("middle <= left").select("source", "key")
-    taken = compared.where("slot < last_slot").select("source", "key").union(fitting)
+    last_slots = reached.where("left <= size").select("source", "slot", "left")
+    units = slotted.groupBy("source", "slot", "key").agg(F.sum("size").alias("size"))
+    middle = _sum_before("size", Window.partitionBy("source", "slot").orderBy("key")) + F.col("size") / 2
+    fitting = units.join(last_slots, ["source", "slot"]).withColumn("middle", middle).where("middle <= left")
+    taken = reached.where("left > size").select("source", "key").union(fitting.select("source", "key"))
     return sources.join(taken.groupBy("source").agg(F.max("key").alias("cutoff")), "source", "left")
