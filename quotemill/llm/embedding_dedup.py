@@ -165,6 +165,8 @@ def _search(placed: DataFrame, plan: SearchPlan, tables: Sequence[int], block_ve
 
 def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     """Compare the tile's two blocks, or its one block with itself."""
+    # In this order a root is its component's least node, and the links of a crowd are dealt by their other ends.
+    tile = tile.sort_by("node")
     nodes, rows, block = (tile[name].to_numpy() for name in ("node", "rows", "block"))
     vectors, low, high = _matrix(tile["embedding"].combine_chunks()), tile["low"][0].as_py(), tile["high"][0].as_py()
     queries, indexed = np.flatnonzero(block == low), np.flatnonzero(block == high)
