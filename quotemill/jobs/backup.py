@@ -59,7 +59,8 @@ def back_up(store: ServingStore, backup_dir: str, as_of: datetime | None = None)
         rows = store.tables[table].read_stored()
         if rows.isEmpty():
             return None
-        write_csv(rows, f"{target.path}/{table}", "gzip")
+        # Gzip files cannot be split, so their size should not depend on how the table is partitioned.
+        write_csv(rows.hint("rebalance"), f"{target.path}/{table}", "gzip")
         return rows
 
     written = run_together(store.spark, *[partial(back_up_table, table) for table in store.tables])

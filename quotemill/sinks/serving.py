@@ -18,7 +18,7 @@ from quotemill.operators.latest import last_quote, last_quote_of_day, last_quote
 from quotemill.operators.statistics import snapshot_summary
 from quotemill.schemas import WIDE_SEQ, Schema
 from quotemill.session import run_together
-from quotemill.sinks.tables import Layout, VersionedTable
+from quotemill.sinks.tables import BUCKET, Layout, VersionedTable
 
 UNKNOWN_MARKET = "unknown"
 
@@ -53,6 +53,7 @@ COMPANIES = Layout(
     version=tuple(_SOURCE_QUOTE),
     keep=("industry", "listing_date", "created_at"),
     bookkeeping={"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz", **_SOURCE_QUOTE},
+    partition_by=BUCKET,
 )
 
 DAILY_QUOTES = Layout(
@@ -74,6 +75,7 @@ REALTIME = Layout(
     keys=("stock_code",),
     version=("update_time", "source_seq"),
     bookkeeping={"source_seq": WIDE_SEQ},
+    partition_by=BUCKET,
 )
 
 PREDICTIONS = Layout(
@@ -148,6 +150,7 @@ class ServingStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = str(path)
         self.tables = {name: VersionedTable(spark, f"{path}/{name}", layout) for name, layout in SERVING_TABLES.items()}
         self.companies, self.daily_quotes, self.realtime, self.predictions, self.statistics = self.tables.values()
 
@@ -186,6 +189,6 @@ class ServingStore:
         """The date of the newest stored quote, as a scalar subquery."""
         return last_quoted_date(self.realtime.read().withColumnRenamed("update_time", "ts"))
 
-    def statistics_on(self, stat_date: date) -> DataFrame:
+    def statistics_on(self, stat_date: date | Column) -> DataFrame:
         """The stored statistics of one date: one row or none."""
         return self.statistics.read().where(F.col("stat_date") == stat_date)

@@ -30,7 +30,7 @@ INDEX_FILE = "_folders.json"
 RETENTION_SECONDS = 900
 # Tables with rows per stock are partitioned by a hash of its code, so that a batch rewrites only its own stocks' part.
 BUCKET = "stock_bucket"
-BUCKETS = 32
+BUCKETS = 16
 
 
 @dataclass(frozen=True)

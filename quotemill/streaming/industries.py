@@ -60,4 +60,5 @@ def start_live_industries(
 ) -> StreamingQuery:
     """Follow a stream of raw quotes. ``industries``, each stock's industry, is read once at the start."""
     known = materialize(industries)
-    return run.start(for_each_batch(quotes, lambda batch: live.update(batch, known)))
+    traded = drop_nonpositive(quotes.select("stock_code", *QUOTE_ORDER, "price", "volume", *_MEASURES))
+    return run.start(for_each_batch(traded, lambda batch: live.update(batch, known)))

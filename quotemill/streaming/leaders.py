@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.latest import last_quote
-from quotemill.operators.rankings import BOARD_SIZE, BOARD_VALUES, leader_boards
+from quotemill.operators.latest import QUOTE_ORDER, last_quote
+from quotemill.operators.rankings import BOARD_SIZE, BOARD_VALUES, board_entries, leader_boards
 from quotemill.schemas import QUOTES
-from quotemill.sinks.tables import Layout, VersionedTable
+from quotemill.session import cached
+from quotemill.sinks.tables import BUCKET, Layout, VersionedTable, stock_bucket
 from quotemill.streaming.batches import Run, for_each_batch
 
+_RANKED = {name: QUOTES[name] for name in ("stock_code", *QUOTE_ORDER, "stock_name", *BOARD_VALUES)}
+
 
 def board_table(spark: SparkSession, path: str) -> VersionedTable:
     shown = {name: QUOTES[name] for name in ("stock_code", "stock_name", "ts", *BOARD_VALUES)}
@@ -20,8 +23,25 @@ def board_table(spark: SparkSession, path: str) -> VersionedTable:
 def start_market_leaders(quotes: DataFrame, boards: VersionedTable, run: Run, size: int = BOARD_SIZE) -> StreamingQuery:
     """Keep the boards of gainers and market values current.
 
-    When a leader falls back any stock may take its place, so Spark's state store holds the latest quote of them all.
+    When a leader falls back any stock may take its place, so the latest quote of them all is kept beside the saved
+    position, in buckets. A batch ranks only the buckets that it touches, and the boards come from each bucket's best.
     """
-    latest = last_quote(quotes, "stock_name", *BOARD_VALUES)
-    writer = for_each_batch(latest, lambda stocks: boards.replace(leader_boards(stocks, size)))
-    return run.start(writer.outputMode("complete"))
+    by_stock = Layout(_RANKED, keys=("stock_code",), version=QUOTE_ORDER, partition_by=BUCKET)
+    latest = VersionedTable(quotes.sparkSession, f"{run.checkpoint_dir}/latest_quotes", by_stock)
+    contenders = VersionedTable(quotes.sparkSession, f"{run.checkpoint_dir}/contenders", Layout(_RANKED))
+    # The first batch of a run ranks every bucket, because an earlier run may have had boards of another size.
+    all_ranked = False
+
+    def update(batch: DataFrame) -> None:
+        nonlocal all_ranked
+        with cached(last_quote(batch, "stock_name", *BOARD_VALUES)) as moved:
+            touched = latest.partitions_of(moved) if all_ranked else None
+            latest.upsert(moved)
+        best = board_entries(latest.read(touched).withColumn(BUCKET, stock_bucket()), size, BUCKET).select(*_RANKED)
+        if all_ranked:
+            best = best.union(contenders.read().where(~stock_bucket().cast("string").isin(touched)))
+        contenders.replace(best.distinct())
+        boards.replace(leader_boards(contenders.read(), size))
+        all_ranked = True
+
+    return run.start(for_each_batch(quotes.select(*_RANKED), update))

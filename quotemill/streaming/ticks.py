@@ -28,8 +28,8 @@ _CONSUMED: Schema = TICK_MESSAGES | {name: QUOTES[name] for name in TICK_COLUMNS
 _SENDS = Layout(
     columns=TICK_SENDS,
     keys=("minute_no",),
-    bookkeeping={"minute_no": "bigint", "trade_date": "date"},
-    partition_by="trade_date",
+    bookkeeping={"minute_no": "bigint", "hour": "string"},
+    partition_by="hour",
 )
 
 _BARS = Layout(
@@ -64,7 +64,8 @@ def publish_quotes(quotes: DataFrame, watchlist: DataFrame, topic: AppendOnlyTab
 def start_publisher(quotes: DataFrame, watchlist: DataFrame, topic: AppendOnlyTable, run: Run) -> StreamingQuery:
     """Publish a stream of quotes, each exactly once however often it is replayed."""
     names = materialize(watchlist)
-    return run.start(for_each_batch(quotes, lambda batch: publish_quotes(batch, names, topic)))
+    published = quotes.select("seq", "symbol", *TICK_COLUMNS).drop("stock_name")
+    return run.start(for_each_batch(published, lambda batch: publish_quotes(batch, names, topic)))
 
 
 def start_consumer(messages: DataFrame, output_dir: str, run: Run) -> StreamingQuery:
@@ -96,12 +97,13 @@ class MinuteBars:
 
     def update(self, messages: DataFrame) -> None:
         """Recompute the minutes that the messages touch, however old. A batch that is logged twice counts once."""
-        trade_date = F.to_date("minute_start")
-        hour = F.format_string("%sT%02d", trade_date.cast("string"), F.hour("minute_start"))
-        times = {"minute_no": minute_number("minute_start"), "trade_date": trade_date}
+        hour = F.format_string("%sT%02d", F.to_date("minute_start").cast("string"), F.hour("minute_start"))
+        times = {"minute_no": minute_number("minute_start"), "hour": hour}
         with cached(tick_sends(priced_ticks(messages)).withColumns(times)) as sends:
-            logged = self.sends.read_stored(self.sends.partitions_of(sends))
-            logged = logged.where(F.col("minute_no") >= sends.agg(F.min("minute_no")).scalar())
+            # The calendar bounds these. They prune the log by hour, and within an hour by the statistics of its files.
+            touched = dict(sends.select("minute_no", "hour").distinct().collect())
+            logged = self.sends.read_stored(set(touched.values()))
+            logged = logged.where(f"minute_no IN ({', '.join(map(str, touched)) or 'NULL'})")
             earlier = join_lookup(logged, sends.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
             bars = minute_bars(sends.unionByName(earlier)).withColumn("hour", hour)
             run_together(messages.sparkSession, lambda: self.bars.upsert(bars), lambda: self.sends.append(sends))
