@@ -69,6 +69,7 @@ OPTIONS = {
     "--files": {"required": True, "help": "folder of history CSV files"},
     "--quarantine": {"required": True, "help": "folder for rejected lines"},
     "--url": {"required": True, "help": "JDBC address of the serving database"},
+    "--mirror-to": {"metavar": "URL", "help": "JDBC address of a serving database that every batch also updates"},
     "--since": {"type": date.fromisoformat, "metavar": "DATE", "help": "leave out earlier bars and predictions"},
     "--topic": {"required": True, "help": "folder that holds the topic, or with --kafka the topic's name"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
@@ -99,7 +100,9 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Run the live application: ingestion, change push, storage and retraining."""
     payloads, watchlist = _stream(spark, args, "quote_payloads"), read_table(spark, args.data, "watchlist")
-    service = MonitorService(payloads, watchlist, args.store, args.every or REFRESH_SECONDS, args.retrain_every)
+    database = ServingDatabase.from_settings(spark, args.mirror_to) if args.mirror_to else None
+    pace = args.every or REFRESH_SECONDS, args.retrain_every
+    service = MonitorService(payloads, watchlist, args.store, *pace, database=database)
     if args.once:
         service.catch_up()
     else:
@@ -222,15 +225,16 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
 
 def sync_database(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the latest-quote table of a relational database current."""
-    database = ServingDatabase(spark, args.url)
+    database = ServingDatabase.from_settings(spark, args.url)
     database.create_table(REALTIME_TABLE)
     return _run(args).start(for_each_batch(_stream(spark, args, "quotes"), database.save_realtime))
 
 
 def mirror_database(spark: SparkSession, args: Namespace) -> None:
     """Bring all five serving tables in a relational database up to date with the store."""
-    skipped = ServingDatabase(spark, args.url).mirror(ServingStore(spark, args.store), args.since)
-    print(f"Skipped {skipped} rows whose text is too long for the database")
+    too_long = ServingDatabase.from_settings(spark, args.url).mirror(ServingStore(spark, args.store), args.since)
+    if too_long:
+        raise SystemExit(f"{too_long} rows do not fit the database; they are in {args.store}/database_quarantine.")
 
 
 _PACE = ("--once", "--every", "--files-per-batch")
@@ -239,7 +243,7 @@ _FORECAST = ("--days", "--today", "--seed", "--learned")
 
 COMMANDS = {
     query: ("query", "--data", "--save"),
-    monitor: ("--data", "--store", *_PACE, "--retrain-every"),
+    monitor: ("--data", "--store", *_PACE, "--retrain-every", "--mirror-to"),
     show: ("view", "--data", "--store", "--stock-code", "--term", "--on", "--start", "--end", *_FORECAST),
     table: ("path",),
     forecast: ("--data", "--store", *_FORECAST),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.groups import latest_per_key, top_rows
@@ -55,7 +55,7 @@ def daily_closes(loads: DataFrame) -> DataFrame:
     return current_bars(valid_bars(loads).select(*BAR_KEY, "closing_price", "dt")).drop("dt")
 
 
-def bars_on_date(bars: DataFrame, trade_date: date, stock_code: str | None = None) -> DataFrame:
+def bars_on_date(bars: DataFrame, trade_date: date | Column, stock_code: str | None = None) -> DataFrame:
     """The bars of one date, optionally of one stock only."""
     return _of_stocks(bars, None if stock_code is None else [stock_code]).where(F.col("trade_date") == trade_date)
 

@@ -16,22 +16,19 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.columns import conform
 from quotemill.schemas import Schema, ddl
-from quotemill.session import runs_in_one_process
+from quotemill.session import cached, runs_in_one_process
 from quotemill.sinks.serving import SERVING_TABLES, ServingStore, realtime_rows
+from quotemill.sinks.tables import VersionedTable
 
-DATABASE_SETTING = "spark.quotemill.database.url"
+SETTINGS_PREFIX = "spark.quotemill.database."
+DATABASE_SETTING = f"{SETTINGS_PREFIX}url"
+CONNECTIONS = 10
 REALTIME_TABLE = "stock_realtime"
 
-# The longest text that each column takes, in characters.
-MAX_LENGTHS = {
-    "stock_code": 10,
-    "stock_name": 50,
-    "market": 10,
-    "industry": 100,
-    "predictor_type": 20,
-    "top_growth_stock": 50,
-    "bottom_growth_stock": 50,
-}
+# The longest text that a column takes, in characters: in the latest-quote table, and in the others.
+REALTIME_LENGTHS = {"stock_code": 10, "stock_name": 50}
+CODE_LENGTH = 100
+TEXT_LENGTH = 1000
 
 # An indexed column that follows from a row's key and lets readers divide a table into ranges.
 KEY_HASH = "key_hash"
@@ -48,16 +45,31 @@ def database_url(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true"
 
 
+def quarantine(store: ServingStore, table: str) -> VersionedTable:
+    """The rows of a serving table that its columns in the database could not hold."""
+    return VersionedTable(store.spark, f"{store.path}/database_quarantine/{table}", SERVING_TABLES[table])
+
+
 class ServingDatabase:
     """The database at ``url``. ``options`` are JDBC properties such as the user; ``connections`` bounds the load."""
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 10):
+    def __init__(
+        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = CONNECTIONS
+    ):
         self.spark = spark
         self.url = url
         self.options = dict(options or {})
         self.connections = connections
         self._time_type = "DATETIME(6)" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else "TIMESTAMP"
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> ServingDatabase:
+        """Take ``user``, ``password``, ``connections`` and the default ``url`` from ``spark.quotemill.database.*``."""
+        login = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
+        options = {name: value for name, value in login.items() if value is not None}
+        connections = int(spark.conf.get(f"{SETTINGS_PREFIX}connections", str(CONNECTIONS)))
+        return cls(spark, url or database_url(spark), options, connections)
+
     def create_table(self, table: str) -> None:
         """Create a serving table with its unique key, if it is absent."""
         with closing(self._connect()) as connection:
@@ -78,17 +90,24 @@ class ServingDatabase:
     def mirror(self, store: ServingStore, since: date | None = None) -> int:
         """Bring all five tables up to date with a store; with ``since``, only the bars and predictions from then on.
 
-        Rows with a text that is too long stay out of the database, and their number is returned.
+        A row with a text that is too long goes whole to the store's :func:`quarantine`. Returns how many did.
         """
-        skipped = 0
+        quarantined = 0
         for name, table in store.tables.items():
             rows, period = table.read_stored(), table.layout.partition_by
-            if period and since:
+            if since and period in table.layout.columns:
                 rows = rows.where(F.col(period) >= since)
-            self.create_table(name)
-            self.upsert(name, rows.where(_fits(name)))
-            skipped += rows.where(~_fits(name)).count()
-        return skipped
+            quarantined += self._copy(store, name, rows)
+        return quarantined
+
+    def follow(self, store: ServingStore, quotes: DataFrame) -> None:
+        """Like :meth:`mirror`, but only for the rows that saving these quotes in the store can have changed."""
+        day = F.to_date("ts")
+        with cached(quotes.select("stock_code", day.alias("trade_date"), day.alias("stat_date")).distinct()) as touched:
+            for name, table in store.tables.items():
+                if table is not store.predictions:
+                    rows = table.stored_beside(touched).join(touched, list(table.layout.keys), "left_semi")
+                    self._copy(store, name, rows)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
         """Apply one row per key, wholly or not at all. Only a newer version replaces a stored row."""
@@ -117,6 +136,15 @@ class ServingDatabase:
             rows = rows.withColumn("stock_code", F.regexp_replace("stock_code", r"~\z", ""))
         return conform(rows, columns)
 
+    def _copy(self, store: ServingStore, table: str, rows: DataFrame) -> int:
+        self.create_table(table)
+        too_long = rows.where(~_fits(table))
+        count = too_long.count()
+        if count:
+            quarantine(store, table).upsert(too_long)
+        self.upsert(table, rows.where(_fits(table)))
+        return count
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -148,15 +176,20 @@ def _of_type(columns: Schema, data_type: str) -> list[str]:
 def _definitions(table: str, time_type: str) -> str:
     columns = _columns(table)
     # Some databases count a character outside the basic plane twice.
-    texts = {name: f"VARCHAR({2 * MAX_LENGTHS[name]})" for name in _of_type(columns, "string")}
+    texts = {name: f"VARCHAR({2 * length})" for name, length in _text_lengths(table).items()}
     types = columns | texts | dict.fromkeys(_of_type(columns, "timestamp_ntz"), time_type)
     types |= {name: f"{types[name]} NOT NULL" for name in SERVING_TABLES[table].keys}
     return ddl(types)
 
 
+def _text_lengths(table: str) -> dict[str, int]:
+    if table == REALTIME_TABLE:
+        return REALTIME_LENGTHS
+    return {name: CODE_LENGTH if name == "stock_code" else TEXT_LENGTH for name in _of_type(_columns(table), "string")}
+
+
 def _fits(table: str) -> Column:
-    texts = _of_type(_columns(table), "string")
-    return F.expr(" AND ".join(f"coalesce(length({name}), 0) <= {MAX_LENGTHS[name]}" for name in texts))
+    return F.expr(" AND ".join(f"coalesce(length({name}), 0) <= {most}" for name, most in _text_lengths(table).items()))
 
 
 def _for_transfer(rows: DataFrame, table: str) -> DataFrame:

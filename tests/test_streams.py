@@ -5,10 +5,12 @@ import time
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.dashboard import Dashboard
 from quotemill.forecasting.network import LstmSettings
 from quotemill.jobs.forecasts import model_table, refit_models
 from quotemill.operators.companies import current_industries
@@ -17,6 +19,7 @@ from quotemill.plans import streams, streams_sql
 from quotemill.plans.feeds_sql import ATTACH_STOCK_NAME
 from quotemill.plans.shared_sql import FEED
 from quotemill.schemas import QUOTE_PAYLOADS, QUOTES, TICK_MESSAGES
+from quotemill.sinks.database import ServingDatabase
 from quotemill.sources.tables import read_table, stream_files
 from quotemill.streaming import kafka, ticks
 from quotemill.streaming.batches import Run
@@ -363,3 +366,67 @@ def test_a_failing_stream_stops_the_whole_service(spark, polls):
     with pytest.raises(StreamingQueryException, match="storage went away"), service:
         service.wait()
     assert not spark.streams.active
+
+
+def test_a_batch_of_one_stock_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    store, codes = MonitorStore(spark, str(tmp_path)), [f"{number:06}" for number in range(1, 7)]
+    tables = [store.history, store.realtime, store.companies, store.models, store.changes.newest]
+
+    def files_after(*answers):
+        store.ingest(frame(spark, "quote_payloads", answers), push=True)
+        refit_models(store.history.read(), store.models, TINY)
+        return [{os.path.dirname(file) for file in table.read().inputFiles()} for table in tables]
+
+    before = files_after(*[poll(n, *[record(code, price=10 + n) for code in codes]) for n in range(5)])
+    after = files_after(poll(9, record(codes[0], price=20)))
+    assert all(len(old) > 3 and len(old - new) == len(new - old) == 1 for old, new in zip(before, after))
+    assert [table.read().count() for table in tables] == [31, 6, 6, 6, 6]
+
+
+def test_streams_read_each_batch_once_and_only_the_columns_that_they_use(spark, tmp_path, quotes, polls):
+    def out(name):
+        return f"{tmp_path}/{name}"
+
+    land(quotes.landing, [quote(seq, str(seq % 3), price=seq + 1.0) for seq in range(20)])
+    land(polls.landing, [poll(number, record()) for number in range(20)], QUOTE_PAYLOADS)
+    industries = spark.createDataFrame([("1", "seeds")], "stock_code string, industry string")
+    starts = [
+        (8, partial(start_rolling_history, quotes.stream(), history_table(spark, out("history")))),
+        (7, partial(start_market_leaders, quotes.stream(), board_table(spark, out("boards")))),
+        (7, partial(start_live_industries, quotes.stream(), industries, LiveIndustryReport(spark, out("report")))),
+        (21, partial(start_change_feed, quotes.stream(), ChangeFeed(spark, out("changes")))),
+        (3, partial(start_latest_snapshot, polls.stream(), snapshot_table(spark, out("snapshot")))),
+    ]
+    for number, (columns, start) in enumerate(starts):
+        stream = start(Run(out(number), until_caught_up=True))
+        stream.awaitTermination()
+        scan = stream._jsq.streamingQuery().lastExecution().sparkPlan().collectLeaves().head()
+        assert (sum(batch.numInputRows for batch in stream.recentProgress), scan.output().size()) == (20, columns)
+
+
+def test_a_late_tick_reads_only_its_own_hour_of_the_log(spark, tmp_path):
+    def tick(offset, clock):
+        return message(offset, timestamp=f"2025-06-23 {clock}")
+
+    minutes = ticks.MinuteBars(spark, str(tmp_path))
+    minutes.update(frame(spark, "tick_messages", [tick(1, "09:30:00"), tick(2, "10:30:00"), tick(3, "11:30:00")]))
+    # The hour between is damaged on purpose, so that reading it would fail.
+    for file in tmp_path.glob("sends/hour=*T10/*.parquet"):
+        file.write_bytes(b"damaged")
+    minutes.update(frame(spark, "tick_messages", [tick(4, "09:30:10"), tick(5, "11:30:10")]))
+    assert values(minutes.bars.read(), "tick_count") == [1, 2, 2]
+
+
+def test_the_monitor_feeds_a_database_and_a_replay_changes_nothing(spark, tmp_path):
+    database = ServingDatabase.from_settings(spark)
+    store = MonitorStore(spark, str(tmp_path), database)
+    first, second = poll(1, record("000001"), record("000002")), poll(2, record("000001", price=11))
+    for answers in ([first], [second, first]):
+        store.ingest(frame(spark, "quote_payloads", answers))
+    assert values(database.read("stock_realtime"), "stock_code", "price") == [("000001", 11), ("000002", 10)]
+    for name in ("stock_company_info", "stock_daily_quote", "daily_statistics"):
+        assert values(database.read(name)) == values(store.tables[name].read()) != []
+
+    dashboard = Dashboard(store, frame(spark, "watchlist", []))
+    assert values(dashboard.bars_on(), "closing_price") == [10, 11]
+    assert values(dashboard.statistics_on(), "stat_date") == [at().date()]
