@@ -99,12 +99,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of every class of :func:`jaccard_join`, even where that row repeats."""
     classes = jaccard_join(documents, threshold, shingle_words).where("component_size > 1")
-    key, verdict = unused_name(), unused_name()
+    key, decision = unused_name(), unused_name()
     judged = classes.groupBy(F.struct("doc_id", "text_digest").alias(key), "kept").count()
-    verdicts = store(judged.where("NOT kept OR count > 1").select(key, F.col("kept").alias(verdict)), "near-duplicates")
+    decisions = store(judged.where("NOT kept OR count > 1").select(key, F.col("kept").alias(decision)), "near-duplicates")
 
     keyed = documents.withColumn(key, F.struct("doc_id", digest("text").alias("text_digest")))
-    result, repeated = keyed.join(verdicts, key, "left_anti"), verdicts.where(verdict)
+    result, repeated = keyed.join(decisions, key, "left_anti"), decisions.where(decision)
     if not repeated.isEmpty():
         result = result.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
     return result.drop(key)

@@ -72,8 +72,8 @@ def train_quality_model(
     nothing, and of several texts with one id the least counts. Without any example every line gets one half.
     """
     marked = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    verdicts = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
-    usable = verdicts.where("quality = best").drop("best").join(documents.select("doc_id"), "doc_id", "left_semi")
+    agreed = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
+    usable = agreed.where("quality = best").drop("best").join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(balanced_sample(usable, "quality", settings.sample_documents, settings.seed))
     examples = documents.select("doc_id", "text").join(chosen, "doc_id")
     texts = examples.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))

@@ -88,7 +88,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. A quarter of the labels are held out, to judge the model."""
+    """Each document's quality score and label. A quarter of the labels are held out, to judge the model."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = in_fold(2, 4)
     scored = score_quality(documents, train_quality_model(documents, labels.where(~held_out)))

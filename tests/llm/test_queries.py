@@ -48,5 +48,5 @@ def test_held_out_documents_are_classified_rightly(spark, sample_dir, query, pre
     assert len(rows) == len(load(sample_dir, "documents"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     assert all(0 <= row["score"] <= 1 for row in rows)
-    verdicts = [row[predicted] == truth[row["doc_id"]] for row in rows if row["held_out"] and row["doc_id"] in truth]
-    assert sum(verdicts) >= 0.97 * len(verdicts) > 0
+    matches = [row[predicted] == truth[row["doc_id"]] for row in rows if row["held_out"] and row["doc_id"] in truth]
+    assert sum(matches) >= 0.97 * len(matches) > 0
