@@ -55,7 +55,7 @@ class Estimator:
     """How probabilities follow from counts; the part of a model that every task gets."""
 
     order: int
-    prior_weight: float
+    smoothing: float
     n_shards: int
     n_tokens: int
     n_distinct: int
@@ -67,11 +67,13 @@ class Estimator:
         keys_by_length, places, offsets = ngram_keys(texts, self.order)
         levels, exact = _look_up(keys_by_length[0], lookup)
         probabilities = self.unigram(LEVEL_COUNTS[levels])
+        growth = math.log(max(self.n_distinct, 2), max(self.n_tokens, 2))
+        successors = np.maximum(LEVEL_COUNTS, 1) ** growth
         for length, keys in enumerate(keys_by_length[1:], start=2):
             context = np.where(places >= length - 1, np.roll(levels, 1), 0)
             # An n-gram is no more frequent than its two parts, which exposes most of the filter's false positives.
             levels = np.minimum(_look_up(keys, lookup)[0], np.minimum(context, levels))
-            weight = self.prior_weight
+            weight = self.smoothing * successors[context]
             probabilities = (LEVEL_COUNTS[levels] + weight * probabilities) / (LEVEL_COUNTS[context] + weight)
 
         def per_text(values: np.ndarray, dtype=np.float64) -> np.ndarray:
@@ -128,15 +130,17 @@ class Shards(NamedTuple):
         return levels, exact
 
 
-def train_ngram_model(documents: DataFrame, order: int = 2, prior_weight: float = 1000.0) -> NgramModel:
+def train_ngram_model(documents: DataFrame, order: int = 2, smoothing: float = 2.0) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in all of ``text``, into a table in the shared folder.
 
     Tokens are the words, with A to Z in lower case, and one end token; a null or empty text has only that. Repeated
     rows count as often as they occur. Beside the filter the model keeps exact counts of single tokens.
 
     A token's probability after a context is ``(count(context, token) + w * p) / (count(context) + w)``, where ``p`` is
-    its probability after the next shorter context and ``w`` the ``prior_weight`` (MacKay and Peto, 1995). Without a
-    context, half a count is added to every known token and to one that stands for all unknown ones.
+    its probability after the next shorter context and ``w`` is ``smoothing`` times the number of different tokens that
+    follow the context (Witten and Bell, 1991). That number is estimated from the context's count, by the power that
+    gives the corpus's vocabulary from its length. Without a context, half a count is added to every known token and to
+    one that stands for all unknown ones.
     """
     n_shards = max(MIN_SHARDS, math.ceil(total(documents, F.octet_length("text")) / TEXT_BYTES_PER_SHARD))
 
@@ -152,7 +156,7 @@ def train_ngram_model(documents: DataFrame, order: int = 2, prior_weight: float
     shards = store(counted.groupBy("shard").applyInArrow(_build_shard, SHARD), "ngram-model")
     sums = shards.agg(F.sum(F.octet_length("filter")), F.sum("n_tokens"), F.sum("n_distinct")).first()
     filter_bytes, n_tokens, n_distinct = (value or 0 for value in sums)
-    estimator = Estimator(order, prior_weight, n_shards, n_tokens, n_distinct)
+    estimator = Estimator(order, smoothing, n_shards, n_tokens, n_distinct)
     return NgramModel(shards, filter_bytes + 16 * n_distinct, estimator)
 
 

@@ -10,7 +10,7 @@ from quotemill.llm.lm_scoring import score_texts, train_ngram_model
 from tests.llm.corpus import collect_intact, frame, prose, words_of
 
 END = "<the end>"
-ORDER, PRIOR_WEIGHT = 3, 20.0
+ORDER, SMOOTHING = 3, 2.0
 
 
 def sentences(seed: int, count: int) -> list[str]:
@@ -39,7 +39,7 @@ SCORED = [*FLUENT, *BACKWARDS, None, "", "never met", "TWICE seen É", "TWICE se
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_ngram_model(frame(spark, [(None, text) for text in TRAINING]), ORDER, PRIOR_WEIGHT)
+    return train_ngram_model(frame(spark, [(None, text) for text in TRAINING]), ORDER, SMOOTHING)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def test_scores_follow_from_the_counts(scores):
     def log_probability(single: tuple, *longer: tuple) -> float:
         probability = (quantised(single) + 0.5) / mass
         for gram in longer:
-            probability = (quantised(gram) + PRIOR_WEIGHT * probability) / (quantised(gram[:-1]) + PRIOR_WEIGHT)
+            weight = SMOOTHING * max(quantised(gram[:-1]), 1) ** math.log(len(singles), sum(singles))
+            probability = (quantised(gram) + weight * probability) / (quantised(gram[:-1]) + weight)
         return math.log10(probability)
 
     for text, found in scores.items():
