@@ -36,9 +36,9 @@ def rotate_perspectives(
     Returns ``conv_id``, ``first_turn``, ``piece``, ``speaker``, ``n_turns``, ``text`` and ``loss_spans``: the ``start``
     and exclusive ``end``, in characters from 0, of what the speaker says. Other input columns are ignored.
 
-    A long dialogue continues in a further sample at every multiple of ``turns_per_sample``, and a stretch that would
-    exceed ``bytes_per_sample`` is divided further, so no task holds a giant dialogue. ``first_turn`` and ``piece`` give
-    the order of the samples, and each is rendered for those who speak in it.
+    No task holds a giant dialogue. One that exceeds either limit continues in a further sample at every turn number
+    that is a multiple of ``turns_per_sample``, and a stretch above ``bytes_per_sample`` is divided further.
+    ``first_turn`` and ``piece`` give the order of the samples, and each is rendered for those who speak in it.
 
     Repeated rows count once. Turns without a number end the first stretch, and turns that share a number come in an
     order fixed by their content. A null text is empty, a null role is a user named ``unknown`` who gets no sample, and
@@ -96,12 +96,16 @@ def with_token_masks(samples: DataFrame, vocabulary: str | None = None, output:
 def _with_sample_keys(turns: DataFrame, tie_break: Column, turns_per_sample: int, bytes_per_sample: int) -> DataFrame:
     """Add the ``stretch`` of turn numbers and, in oversized stretches, the ``part`` and the ``piece`` of a tied number.
 
-    Only sizes are shuffled for this, and a stretch has at most ``turns_per_sample`` of them.
+    Only sizes are shuffled for this: one per dialogue, and in long ones at most ``turns_per_sample`` per stretch.
     """
-    number = F.coalesce(F.floor(F.col("turn") / turns_per_sample), F.lit(0))
-    keyed = turns.withColumn("stretch", F.struct("conv_id", number.alias("number")))
     size = F.octet_length(F.concat_ws(" ", F.lit(TURN_START), "role", "text", F.lit(TURN_END)))
-    loads = keyed.groupBy("stretch", "turn").agg(F.sum(size).alias("size"))
+    named = turns.withColumn("dialogue", F.struct("conv_id"))
+    is_long = (F.count("*") > turns_per_sample) | (F.sum(size) > bytes_per_sample)
+    long = store(named.groupBy("dialogue").agg(is_long.alias("is_long")).where("is_long"), "long-dialogues")
+    number = F.coalesce(F.when(F.col("is_long"), F.floor(F.col("turn") / turns_per_sample)), F.lit(0))
+    keyed = named.join(long, "dialogue", "left").withColumn("stretch", F.struct("conv_id", number.alias("number")))
+
+    loads = keyed.where("is_long").groupBy("stretch", "turn").agg(F.sum(size).alias("size"))
     stretch = Window.partitionBy("stretch")
     before = F.sum("size").over(stretch.orderBy(F.asc_nulls_last("turn"))) - F.col("size")
     cuts = loads.select(

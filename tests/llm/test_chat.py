@@ -11,10 +11,10 @@ from tests.llm.corpus import frame
 TURNS = "conv_id long, turn long, role string, text string"
 MEETING = [
     (1, 3, "cy", "Ça va 😀"),
-    (1, 0, "system", "Be brief."),
+    (1, -1, "system", "Be brief."),
     (1, 1, "ann", "Hi"),
     (1, 2, "bo", "Yo"),
-    (1, 4, "ann", "Bye"),
+    (1, 40_000, "ann", "Bye"),
 ]
 
 
