@@ -33,7 +33,7 @@ KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 def owner() -> Column:
     """What names a document in the result. Documents that share it are reported together."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("text"))
 
 
 def repeated_keys(documents: DataFrame, keys_of: KeyMaker, expected_keys: float) -> DataFrame:

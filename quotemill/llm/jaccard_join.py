@@ -101,7 +101,8 @@ def drop_near_duplicates(
     classes = jaccard_join(documents, threshold, shingle_words).where("component_size > 1")
     key, decision = unused_name(), unused_name()
     judged = classes.groupBy(F.struct("doc_id", "text_digest").alias(key), "kept").count()
-    decisions = store(judged.where("NOT kept OR count > 1").select(key, F.col("kept").alias(decision)), "near-duplicates")
+    affected = judged.where("NOT kept OR count > 1").select(key, F.col("kept").alias(decision))
+    decisions = store(affected, "near-duplicates")
 
     keyed = documents.withColumn(key, F.struct("doc_id", digest("text").alias("text_digest")))
     result, repeated = keyed.join(decisions, key, "left_anti"), decisions.where(decision)
