@@ -396,6 +396,7 @@ def test_streams_read_each_batch_once_and_only_the_columns_that_they_use(spark,
         (7, partial(start_live_industries, quotes.stream(), industries, LiveIndustryReport(spark, out("report")))),
         (21, partial(start_change_feed, quotes.stream(), ChangeFeed(spark, out("changes")))),
         (3, partial(start_latest_snapshot, polls.stream(), snapshot_table(spark, out("snapshot")))),
+        (3, partial(start_monitor, polls.stream(), MonitorStore(spark, out("store")), push=True)),
     ]
     for number, (columns, start) in enumerate(starts):
         stream = start(Run(out(number), until_caught_up=True))
