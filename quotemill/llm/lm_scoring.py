@@ -240,23 +240,27 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimator, output: str) -> DataFrame:
     """Each block of distinct texts asks the shards for its distinct n-grams, and is scored from the answers."""
 
+    def distinct_keys(block: pa.Table) -> np.ndarray:
+        keys = np.sort(np.concatenate(ngram_keys(block["text"].combine_chunks(), estimator.order)[0]))
+        return keys[run_offsets(keys)[:-1]]
+
     def ask(block: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate(ngram_keys(block["text"].combine_chunks(), estimator.order)[0]))
-        questions = _by_shard(keys, estimator.n_shards)
+        questions = _by_shard(distinct_keys(block), estimator.n_shards)
         return pa.table({"block": pa.repeat(block["block"][0], len(questions["shard"])), **questions})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         asked = questions["keys"].combine_chunks()
         found = Shards.gather(shard.to_pylist()).look_up(asked.flatten().to_numpy().view(np.uint64), estimator.n_shards)
         levels, exact = (list_array(values, offsets_of(asked.value_lengths().to_numpy())) for values in found)
-        return pa.table({"asker": questions["block"], "keys": asked, "levels": levels, "exact": exact})
+        return pa.table({"asker": questions["block"], "shard": questions["shard"], "levels": levels, "exact": exact})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answered, levels, exact = (flat_values(answers[name]) for name in ("keys", "levels", "exact"))
-        order = np.argsort(answered.view(np.uint64))
+        # In order of their shards the answers match the sorted keys, so those need not travel back.
+        asked, ordered = distinct_keys(block), answers.sort_by("shard")
+        levels, exact = flat_values(ordered["levels"]), flat_values(ordered["exact"])
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = order[_place_or_last(answered.view(np.uint64)[order], keys)]
+            places = np.searchsorted(asked, keys)
             return levels[places], exact[places]
 
         scores = estimator.score(block["text"].combine_chunks(), lookup)
@@ -267,7 +271,7 @@ def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimat
     blocks = texts.withColumn("block", F.pmod("low", F.lit(n_blocks))).groupBy("block")
     questions = blocks.applyInArrow(ask, "block long, shard long, keys array<long>").groupBy("shard")
     answers = questions.cogroup(shards.groupBy("shard")).applyInArrow(
-        answer, "asker long, keys array<long>, levels array<byte>, exact array<long>"
+        answer, "asker long, shard long, levels array<byte>, exact array<long>"
     )
     answered = blocks.cogroup(answers.groupBy("asker"))
     scored = answered.applyInArrow(score, f"high long, low long, scores struct<{SCORES}>")
