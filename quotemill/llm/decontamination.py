@@ -8,6 +8,7 @@ they would be over characters.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import offsets_of, text_bytes
-from quotemill.llm.frames import Scratch, store, text_function, unused_name, with_result
+from quotemill.llm.frames import Scratch, digest, store, text_function, unused_name, with_result
 from quotemill.llm.words import within, word_spans
 
 WINDOW_WORDS = 10
@@ -61,9 +62,9 @@ def find_contamination(
         shares = max(1, math.ceil(windows.count() / windows_per_automaton))
         share = F.pmod(F.xxhash64("window", "item_id"), F.lit(shares))
         scanned = with_result(documents, found, _scan(windows.where(share == 0)))
-        for number in range(1, shares):
-            matches = F.concat(f"{found}.matches", _scan(windows.where(share == number))["matches"])
-            scanned = with_result(store(scanned, "partly-scanned"), found, F.col(found).withField("matches", matches))
+        if shares > 1:
+            further = [scratch.store(_matches(documents, windows.where(share == n))) for n in range(1, shares)]
+            scanned = _with_more_matches(scanned, found, reduce(DataFrame.union, further))
     return scanned.withColumn(output, _summary(F.col(found))).drop(found)
 
 
@@ -84,6 +85,19 @@ def benchmark_windows(benchmark: DataFrame, window_words: int, item_columns: Seq
     return items.select("item_id", F.explode(windows).alias("window")).distinct()
 
 
+def _matches(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every ``match`` of the windows, with the ``digest`` of its text."""
+    scanned = with_result(documents.select("text"), "scan", _scan(windows))
+    return scanned.select(digest("text").alias("digest"), F.explode("scan.matches").alias("match")).distinct()
+
+
+def _with_more_matches(scanned: DataFrame, scan: str, matches: DataFrame) -> DataFrame:
+    key, more = unused_name(), unused_name()
+    by_text = store(matches.groupBy("digest").agg(F.collect_list("match")).toDF(key, more), "benchmark-matches")
+    merged = F.col(scan).withField("matches", F.concat(f"{scan}.matches", F.coalesce(more, F.array())))
+    return scanned.withColumn(key, digest("text")).join(by_text, key, "left").withColumn(scan, merged).drop(key, more)
+
+
 def _spell(numbers: np.ndarray, vocabulary_size: int) -> str:
     """Two symbols for each word number. First and second symbols differ, so a match cannot begin within a word."""
     base = math.isqrt(vocabulary_size) + 1
