@@ -15,6 +15,8 @@ from quotemill.llm.frames import Scratch, store, uniform_draw, unused_name
 from quotemill.llm.words import WORD
 
 MAX_BROADCAST_SOURCES = 100_000
+# At this width, a source has about as many slots of keys as its fullest slot has documents.
+SLOT_WIDTH = 5
 # Quality weights are clamped to this range, and a missing one counts as the least.
 LEAST_QUALITY, GREATEST_QUALITY = 1e-9, 1e9
 
@@ -126,10 +128,10 @@ def _with_cutoffs(sources: DataFrame, entries: DataFrame, n_documents: int) -> D
     """Add the greatest key that each source's incomplete epoch takes, or null if it takes nothing.
 
     Sizes are prefix-summed in two levels: over slots of the key range, then within the one slot where the budget runs
-    out. Among n documents a source has in the order of sqrt(n) slots, none with more than about sqrt(n) documents, and
+    out. Among n documents, both the slots of a source and the documents of a slot are in the order of sqrt(n), and
     documents are never dealt by their source alone.
     """
-    slotted = entries.withColumn("slot", F.floor(F.log("key") * math.sqrt(n_documents)))
+    slotted = entries.withColumn("slot", F.floor(F.log("key") * math.sqrt(n_documents) / SLOT_WIDTH))
     slots = slotted.groupBy("source", "slot").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
     left = F.col("rest") - _sum_before("size", Window.partitionBy("source").orderBy("slot"))
     reached = slots.join(sources.select("source", "rest"), "source").withColumn("left", left).where("left > 0")
