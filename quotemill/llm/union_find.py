@@ -42,7 +42,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         forest = scratch.store(dealt.mapInArrow(_merge, "node long, root long"))
         roots = forest.groupBy("node").agg(F.min("root").alias("root"))
         if _is_settled(forest):
-            return roots
+            return scratch.store(roots)
         onward = join_lookup(forest, roots.selectExpr("node AS root", "root AS onward"), ["root"], "left")
         edges = onward.select("node", F.coalesce("onward", "root").alias("root"))
 
