@@ -26,7 +26,7 @@ from quotemill.llm.frames import Scratch, digest, store, text_function, total, u
 from quotemill.llm.tiles import Sets, exact_share, similar_components, similar_pairs
 from quotemill.llm.union_find import with_roots
 from quotemill.llm.words import word_hashes
-from quotemill.operators.groups import join_lookup
+from quotemill.operators.groups import broadcast_if_few, join_lookup
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -134,7 +134,7 @@ def _route(
     unsettled = _texts_in_doubt(documents, profiles, share, shingle_words)
     nodes = scratch.store(unsettled.withColumn("node", F.monotonically_increasing_id()))
     texts = documents.select("text", digest("text").alias("text_digest"))
-    variants = scratch.store(texts.join(nodes, "text_digest").select("node", "text").distinct())
+    variants = scratch.store(texts.join(broadcast_if_few(nodes), "text_digest").select("node", "text").distinct())
     return nodes, variants, scratch.store(_rarest_shingles(variants, share, shingle_words))
 
 
