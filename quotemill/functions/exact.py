@@ -55,9 +55,9 @@ def aggregate_exactly(rows: DataFrame, keys: Sequence[Column | str], *figures: C
     ordinary = [figure for figure in figures if not isinstance(figure, ExactFigure)]
     values = list(dict.fromkeys(figure.value for figure in figures if isinstance(figure, ExactFigure)))
     all_usual = " AND ".join(f"({_is_usual(value)}) IS NOT FALSE" for value in values)
-    own = f"get(array({', '.join(values)}), slot)"
+    own = " ".join(f"WHEN {slot} THEN {value}" for slot, value in enumerate(values))
     slotted = rows.selectExpr("*", f"explode(IF({all_usual}, array(-1), sequence(-1, {len(values) - 1}))) AS slot")
-    slotted = slotted.selectExpr("*", f"IF(NOT ({_is_usual(own)}), {_shortest(own)}, NULL) AS printed")
+    slotted = _with_printed(slotted.selectExpr("*", f"CASE slot {own} END AS slot_value"), "slot_value")
 
     totals = [f"sum(CAST({_usual_digits(value)} AS DECIMAL(25, 0))) AS total_{n}" for n, value in enumerate(values)]
     counts = [f"count({value}) AS count_{n}" for n, value in enumerate(values)]
@@ -79,7 +79,7 @@ def aggregate_exactly(rows: DataFrame, keys: Sequence[Column | str], *figures: C
 
 def with_decimal_digits(rows: DataFrame, value: str) -> DataFrame:
     """Add whole numbers such that a finite double prints as ``digits``, below 10^17, times ten to the ``exponent``."""
-    printed = rows.selectExpr("*", f"IF({_is_usual(value)}, NULL, {_shortest(value)}) AS printed")
+    printed = _with_printed(rows, value)
     digits = f"coalesce({_usual_digits(value)}, {_digits('printed')}) AS digits"
     return printed.selectExpr(*rows.columns, digits, f"coalesce({_exponent('printed')}, -{USUAL_PLACES}) AS exponent")
 
@@ -113,11 +113,13 @@ def _usual_digits(value: str) -> str:
     return f"bigint(IF({_is_usual(value)}, rint(({value}) * 1e{USUAL_PLACES}), NULL))"
 
 
-def _shortest(value: str) -> str:
-    """The value in scientific notation with the fewest digits that identify it; a plain cast sometimes gives more."""
+def _with_printed(rows: DataFrame, value: str) -> DataFrame:
+    """Add an unusual value in scientific notation, with the fewest digits that identify it. A cast may give more."""
     fifteen, sixteen, seventeen = (f"format_string('%.{places}e', {value})" for places in (14, 15, 16))
-    attempts = f"WHEN double({fifteen}) THEN {fifteen} WHEN double({sixteen}) THEN {sixteen}"
-    return f"CASE {value} {attempts} ELSE {seventeen} END"
+    printed = f"""CASE WHEN ({_is_usual(value)}) IS NOT FALSE THEN NULL
+                       WHEN double({fifteen}) = {value} THEN {fifteen}
+                       WHEN double({sixteen}) = {value} THEN {sixteen} ELSE {seventeen} END"""
+    return rows.selectExpr("*", f"{printed} AS printed")
 
 
 def _digits(printed: str) -> str:
@@ -129,20 +131,20 @@ def _exponent(printed: str) -> str:
 
 
 def _finish(figure: ExactFigure, slot: int) -> Column:
-    """A decimal quotient would be rounded twice, so ties are decided from the remainder of a whole-number division."""
-    total, divisor = f"usual.total_{slot}", f"nullif(usual.count_{slot}, 0)" if figure.is_mean else "1L"
-    one_cent = f"(CAST({divisor} AS DECIMAL(19, 0)) * {10 ** (USUAL_PLACES - 2)})"
-    rest = f"pmod({total}, {one_cent})"
-    cents = f"CAST(({total} - {rest}) / {one_cent} AS DECIMAL(32, 0))"
-    goes_up = f"2 * {rest} > {one_cent} OR (2 * {rest} = {one_cent} AND {cents} % 2 != 0)"
-    of_usual = F.expr(f"({cents} + IF({goes_up}, 1, 0)) * 0.01").try_cast(figure.result_type)
-
-    has_unusual = F.array_contains("unusual.slot", slot)
-    arguments = f"struct({total} AS usual, filter(unusual, part -> part.slot = {slot}) AS parts, {divisor} AS divisor)"
-    of_all = with_fractions(_combine, "string", F.when(has_unusual, F.expr(arguments))).try_cast(figure.result_type)
-    return F.when(has_unusual, of_all).otherwise(of_usual).alias(figure.name)
-
-
-def _combine(usual, parts: list[dict], divisor: int) -> str:
-    unusual = sum(int(part["digits"]) * Fraction(10) ** part["exponent"] for part in parts)
+    """A total of usual numbers that fits a long is rounded from the remainder of a whole-number division."""
+    usual, divisor = f"usual.total_{slot}", f"nullif(usual.count_{slot}, 0)" if figure.is_mean else "1L"
+    total, one_cent = f"try_cast({usual} AS BIGINT)", f"({divisor} * {10 ** (USUAL_PLACES - 2)})"
+    cents, rest = f"({total} DIV {one_cent})", f"abs({total} % {one_cent})"
+    goes_outward = f"2 * {rest} > {one_cent} OR (2 * {rest} = {one_cent} AND {cents} % 2 != 0)"
+    from_long = F.expr(f"({cents} + IF({goes_outward}, IF({total} < 0, -1, 1), 0)) * 0.01")
+
+    needs_fractions = F.expr(f"array_contains(unusual.slot, {slot}) OR ({total} IS NULL AND {usual} IS NOT NULL)")
+    arguments = F.expr(f"struct({usual} AS usual, unusual AS parts, {slot} AS slot, {divisor} AS divisor)")
+    from_fractions = with_fractions(_combine, "string", F.when(needs_fractions, arguments))
+    exact = F.when(needs_fractions, from_fractions.try_cast(figure.result_type))
+    return exact.otherwise(from_long.try_cast(figure.result_type)).alias(figure.name)
+
+
+def _combine(usual, parts: list[dict], slot: int, divisor: int) -> str:
+    unusual = sum(int(part["digits"]) * Fraction(10) ** part["exponent"] for part in parts if part["slot"] == slot)
     return two_places((Fraction(int(usual or 0), 10**USUAL_PLACES) + unusual) / divisor)

@@ -93,7 +93,9 @@ def cleaning_audit(quotes: DataFrame) -> DataFrame:
 
 def _outliers(plausible: DataFrame) -> DataFrame:
     """The ``seq`` and the two bounds of every quote that lies strictly outside its snapshot's band."""
-    changes = plausible.select("seq", "snapshot_id", "change_percent").where(F.isnotnull("seq")).distinct()
+    # The joins would add this filter to only one use of the changes, which could then not share their scan and shuffle.
+    keyed = plausible.where("seq IS NOT NULL AND snapshot_id IS NOT NULL")
+    changes = keyed.select("seq", "snapshot_id", "change_percent").distinct()
     banded = join_lookup(changes, outlier_bands(changes, "snapshot_id", "change_percent", SIGMAS), ["snapshot_id"])
     outside = banded.where("change_percent NOT BETWEEN least_inside AND greatest_inside")
     return outside.select("seq", "lower_bound", "upper_bound")

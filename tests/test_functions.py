@@ -62,7 +62,7 @@ def test_sums_and_means_equal_those_of_fractions(spark, thousandths):
 
 def test_sums_and_means_are_exact_at_any_magnitude_and_in_any_order(spark):
     cancelling = [[1e16, 0.01, -1e16], [1e300, 0.005, 5e-324, -1e300], [2e23, -1e23, -1e23, 0.015], [-0.005, -1e-30]]
-    assert_exact(spark, [list(order) for group in cancelling for order in permutations(group)] + [[9.9e10] * 3000])
+    assert_exact(spark, [list(order) for group in cancelling for order in permutations(group)] + [[9.9e10] * 10_000])
 
 
 @given(st.lists(st.lists(st.floats(-1e290, 1e290), min_size=1), min_size=20, max_size=40))
