@@ -3,15 +3,20 @@
 Training counts every n-gram of every text. Tasks add up their own counts first, and each range of the 64-bit n-gram
 hashes becomes one shard of the filter, so the model grows with the corpus while its error rate stays the same. A model
 that is known to be small is broadcast. A larger one stays where it is and the probes travel to it, with equal results.
+
+Within its shard an n-gram of several tokens goes by the lower half of its hash, which halves what crosses the network.
+A shard is small enough that these halves clash far less often than the filter errs. Single tokens keep all 64 bits.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +41,15 @@ from quotemill.llm.words import word_hashes
 END = np.uint64(0)
 # The lowest bit of a key marks single tokens.
 SINGLE = np.uint64(1)
+LOWER_HALF = np.uint64(0xFFFFFFFF)
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 MIN_SHARDS = 256
 COUNTED_AT_ONCE = 4 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 MAX_BROADCAST_BYTES = 192 << 20
 
+KEYS = "shard long, lower array<int>, upper array<int>"
 SHARD = "shard long, filter binary, tokens binary, token_counts binary, n_tokens long, n_distinct long"
 SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -122,8 +129,9 @@ class Shards(NamedTuple):
         counts = np.frombuffer(counts, np.int64)
         return cls(np.array([*numbers, 2**62]), filters, offsets_of([*sizes, 1]), tokens, counts)
 
-    def look_up(self, keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-        shard = _place_or_last(self.numbers, scale_hash(keys, n_shards))
+    def look_up(self, numbers: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The levels and exact counts of shortened keys, each within the shard of its number."""
+        shard = _place_or_last(self.numbers, numbers)
         levels = read_levels(self.filters, keys, self.filter_offsets[shard], np.diff(self.filter_offsets)[shard])
         exact, single = np.zeros(len(keys), np.int64), np.flatnonzero(keys & SINGLE)
         exact[single] = self.token_counts[_place_or_last(self.tokens, keys[single])]
@@ -152,7 +160,7 @@ def train_ngram_model(documents: DataFrame, order: int = 2, smoothing: float = 2
                 keys, counts = np.unique(seen, return_counts=True)
                 yield pa.record_batch(_by_shard(keys, n_shards, counts=counts.astype(np.int32)))
 
-    counted = documents.select("text").mapInArrow(count, "shard long, keys array<long>, counts array<int>")
+    counted = documents.select("text").mapInArrow(count, f"{KEYS}, counts array<int>")
     shards = store(counted.groupBy("shard").applyInArrow(_build_shard, SHARD), "ngram-model")
     sums = shards.agg(F.sum(F.octet_length("filter")), F.sum("n_tokens"), F.sum("n_distinct")).first()
     filter_bytes, n_tokens, n_distinct = (value or 0 for value in sums)
@@ -175,10 +183,10 @@ def score_texts(
     gathered = Shards.gather(model.shards.orderBy("shard").toLocalIterator(prefetchPartitions=True))
     shared = documents.sparkSession.sparkContext.broadcast(tuple(gathered))
 
-    def score(texts: pa.Array) -> pa.StructArray:
-        return estimator.score(texts, lambda keys: Shards(*shared.value).look_up(keys, estimator.n_shards))
+    def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return Shards(*shared.value).look_up(scale_hash(keys, estimator.n_shards), _shortened(keys))
 
-    return with_result(documents, output, text_function(score, SCORES)("text"))
+    return with_result(documents, output, text_function(partial(estimator.score, lookup=lookup), SCORES)("text"))
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -208,19 +216,34 @@ def _place_or_last(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, len(ordered) - 1)
 
 
+def _shortened(keys: np.ndarray) -> np.ndarray:
+    return np.where(keys & SINGLE, keys, keys & LOWER_HALF)
+
+
 def _by_shard(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> dict:
-    """Columns with one row per shard, from sorted keys and values that go with them."""
-    shard = scale_hash(keys, n_shards)
+    """The columns of :data:`KEYS`, with one row per shard, from sorted keys and values that go with them."""
+    shard, single = scale_hash(keys, n_shards), np.flatnonzero(keys & SINGLE)
     offsets = run_offsets(shard)
-    lists = {name: list_array(column, offsets) for name, column in {"keys": keys.view(np.int64), **values}.items()}
-    return {"shard": shard[offsets[:-1]], **lists}
+    return {
+        "shard": shard[offsets[:-1]],
+        "lower": list_array(keys.astype(np.int32), offsets),
+        "upper": list_array((keys[single] >> 32).astype(np.int32), np.searchsorted(single, offsets)),
+        **{name: list_array(column, offsets) for name, column in values.items()},
+    }
+
+
+def _received_keys(rows: pa.Table) -> np.ndarray:
+    """The shortened keys in rows that :func:`_by_shard` made."""
+    keys = flat_values(rows["lower"]).view(np.uint32).astype(np.uint64)
+    keys[np.flatnonzero(keys & SINGLE)] |= flat_values(rows["upper"]).astype(np.uint64) << 32
+    return keys
 
 
 def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every task reports the commonest words, so counts are added portion by portion."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for counted in portions(batches):
-        keys = np.concatenate([keys, flat_values(counted["keys"]).view(np.uint64)])
+        keys = np.concatenate([keys, _received_keys(counted)])
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
         counts = list_sums(np.concatenate([counts, flat_values(counted["counts"])])[order], runs)
@@ -249,15 +272,20 @@ def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimat
         return pa.table({"block": pa.repeat(block["block"][0], len(questions["shard"])), **questions})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        asked = questions["keys"].combine_chunks()
-        found = Shards.gather(shard.to_pylist()).look_up(asked.flatten().to_numpy().view(np.uint64), estimator.n_shards)
-        levels, exact = (list_array(values, offsets_of(asked.value_lengths().to_numpy())) for values in found)
-        return pa.table({"asker": questions["block"], "shard": questions["shard"], "levels": levels, "exact": exact})
+        keys = _received_keys(questions)
+        n_keys, n_single = (pc.list_value_length(questions[half]).to_numpy() for half in ("lower", "upper"))
+        levels, exact = Shards.gather(shard.to_pylist()).look_up(np.repeat(questions["shard"].to_numpy(), n_keys), keys)
+        found = {
+            "levels": list_array(levels, offsets_of(n_keys)),
+            "exact": list_array(exact[np.flatnonzero(keys & SINGLE)], offsets_of(n_single)),
+        }
+        return pa.table({"asker": questions["block"], "shard": questions["shard"], **found})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         # In order of their shards the answers match the sorted keys, so those need not travel back.
         asked, ordered = distinct_keys(block), answers.sort_by("shard")
-        levels, exact = flat_values(ordered["levels"]), flat_values(ordered["exact"])
+        levels, exact = flat_values(ordered["levels"]), np.zeros(len(asked), np.int64)
+        exact[np.flatnonzero(asked & SINGLE)] = flat_values(ordered["exact"])
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = np.searchsorted(asked, keys)
@@ -266,10 +294,14 @@ def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimat
         scores = estimator.score(block["text"].combine_chunks(), lookup)
         return pa.table({"high": block["high"], "low": block["low"], "scores": scores})
 
-    n_blocks = max(MIN_SHARDS, math.ceil(total(documents, F.octet_length("text")) / BLOCK_BYTES))
-    texts = documents.select("text").distinct().select("text", F.inline(F.array(digest("text"))))
-    blocks = texts.withColumn("block", F.pmod("low", F.lit(n_blocks))).groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, shard long, keys array<long>").groupBy("shard")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(total(documents, F.octet_length("text")) / BLOCK_BYTES))
+    text = F.coalesce("text", F.lit(""))
+    # Sets drop copies on both sides of a single shuffle, which also leaves each block's texts together.
+    sets = documents.groupBy(F.pmod(F.xxhash64(text), F.lit(n_blocks)).alias("block")).agg(F.collect_set(text))
+    texts = sets.toDF("block", "texts").select("block", F.explode("texts").alias("text"))
+    blocks = texts.select("*", F.inline(F.array(digest("text")))).groupBy("block")
+    questions = blocks.applyInArrow(ask, f"block long, {KEYS}").groupBy("shard")
     answers = questions.cogroup(shards.groupBy("shard")).applyInArrow(
         answer, "asker long, shard long, levels array<byte>, exact array<long>"
     )
@@ -277,5 +309,5 @@ def _score_in_blocks(documents: DataFrame, shards: DataFrame, estimator: Estimat
     scored = answered.applyInArrow(score, f"high long, low long, scores struct<{SCORES}>")
     by_text = store(scored.select(F.struct("high", "low").alias("digest"), "scores"), "lm-scores")
     key, scores = unused_name(), unused_name()
-    joined = documents.withColumn(key, digest("text")).join(by_text.toDF(key, scores), key)
+    joined = documents.withColumn(key, digest(text)).join(by_text.toDF(key, scores), key)
     return joined.withColumn(output, F.col(scores)).drop(key, scores)
