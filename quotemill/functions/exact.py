@@ -89,10 +89,11 @@ def with_fractions(function: Callable, result_type: str, arguments: Column) -> C
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
-    def apply(structs: pa.Array) -> pa.Array:
-        return pa.array([fields and function(**fields) for fields in structs.to_pylist()], arrow_type)
+    def apply(calls: pa.Array) -> pa.Array:
+        return pa.array([function(**call[0]) if call else None for call in calls.to_pylist()], arrow_type)
 
-    return apply(arguments)
+    # A skipped row travels as an empty list. At every row, Spark's Arrow writer walks the run of null lists before it.
+    return apply(F.array_compact(F.array(arguments)))
 
 
 def as_printed(value: float) -> Fraction:
