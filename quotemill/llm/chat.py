@@ -33,35 +33,43 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render every dialogue once for each of its speakers. ``role`` names the speaker of a ``turn`` of a ``conv_id``.
 
-    Returns ``conv_id``, ``first_turn``, ``piece``, ``speaker``, ``n_turns``, ``text`` and ``loss_spans``: the ``start``
-    and exclusive ``end``, in characters from 0, of what the speaker says. Other input columns are ignored.
+    Returns ``conv_id``, ``first_turn``, ``piece``, ``speaker``, ``n_turns``, ``text``, ``context_length`` and
+    ``loss_spans``: the ``start`` and exclusive ``end``, in characters from 0, of what the speaker says. Other input
+    columns are ignored.
 
-    No task holds a giant dialogue. One that exceeds either limit continues in a further sample at every turn number
-    that is a multiple of ``turns_per_sample``, and a stretch above ``bytes_per_sample`` is divided further.
-    ``first_turn`` and ``piece`` give the order of the samples, and each is rendered for those who speak in it.
+    No task holds a giant dialogue. It continues in a further ``piece``, numbered from 0, after every
+    ``turns_per_sample`` turns, and a stretch above ``bytes_per_sample`` is divided further, between turns. Every piece
+    is rendered for every speaker of the dialogue, even one who is silent in it.
 
-    Repeated rows count once. Turns without a number end the first stretch, and turns that share a number come in an
+    A later piece opens with ``context_length`` characters that repeat the system turns so far and the last turn that
+    anybody spoke. They are outside the loss, ``first_turn`` and ``n_turns``; without them a speaker's pieces add up to
+    the whole dialogue. Where the system turns alone exceed a limit, those that start within it and the latest repeat.
+
+    Repeated rows count once. Turns without a number end the dialogue, and turns that share a number come in an
     order fixed by their content. A null text is empty, a null role is a user named ``unknown`` who gets no sample, and
     null ids form one dialogue. Markers within texts or names are broken by a blank, so nobody can speak for another.
     """
-    turns = conversations.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    tie_break = F.xxhash64("role", "text")
-    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", tie_break.alias("tie"), "role", "text")
-    keyed = _with_sample_keys(turns, tie_break, turns_per_sample, bytes_per_sample)
-    samples = keyed.groupBy("stretch", "part", "piece")
-    dialogues = samples.agg(F.sort_array(F.collect_set(entry)).alias("turns"))
+    text = F.coalesce("text", F.lit(""))
+    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.xxhash64("role", text).alias("tie"))
+    turns = conversations.select(F.struct("conv_id"), order, "role", text).toDF("dialogue", "order", "role", "text")
+    is_long = (F.count("*") > turns_per_sample) | (F.sum(_turn_size()) > bytes_per_sample)
+    long = store(turns.groupBy("dialogue").agg(is_long.alias("is_long")).where("is_long"), "long-dialogues")
+
+    views = _whole_views(turns.join(long, "dialogue", "left_anti"))
+    if not long.isEmpty():
+        long_turns = turns.join(long, "dialogue", "left_semi")
+        views = views.unionByName(_views_in_pieces(long_turns, turns_per_sample, bytes_per_sample))
 
-    speakers = F.array_remove(F.array_distinct(F.array_compact("turns.role")), SYSTEM)
-    views = dialogues.withColumn("speaker", F.explode(speakers))
     rendered = with_result(views, "rendered", F.transform("turns", _render_turn))
-    whole_turns = F.transform("rendered", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
+    new_turns = F.filter("turns", lambda turn: ~turn["is_context"])
     return rendered.select(
-        "stretch.conv_id",
-        F.col("turns")[0]["turn"].alias("first_turn"),
+        "dialogue.conv_id",
+        new_turns[0]["order"]["turn"].alias("first_turn"),
         "piece",
         "speaker",
-        F.size("turns").alias("n_turns"),
-        F.array_join(whole_turns, "").alias("text"),
+        F.size(new_turns).alias("n_turns"),
+        _text_of(F.col("rendered")).alias("text"),
+        F.length(_text_of(F.filter("rendered", lambda turn: turn["is_context"]))).alias("context_length"),
         _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
 
@@ -93,32 +101,83 @@ def with_token_masks(samples: DataFrame, vocabulary: str | None = None, output:
     return with_result(samples, output, tokenize("text", "loss_spans"))
 
 
-def _with_sample_keys(turns: DataFrame, tie_break: Column, turns_per_sample: int, bytes_per_sample: int) -> DataFrame:
-    """Add the ``stretch`` of turn numbers and, in oversized stretches, the ``part`` and the ``piece`` of a tied number.
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """The ``turns`` of each dialogue as one piece, once for each ``speaker``."""
+    dialogues = _gather(turns.withColumns({"piece": F.lit(0).cast("long"), "is_context": F.lit(False)}))
+    speakers = F.array_remove(F.array_distinct(F.array_compact("turns.role")), SYSTEM)
+    return dialogues.withColumn("speaker", F.explode(speakers))
+
+
+def _views_in_pieces(turns: DataFrame, turns_per_sample: int, bytes_per_sample: int) -> DataFrame:
+    """The ``turns`` of each piece, context included, once for each ``speaker`` of the whole dialogue."""
+    places = _places(turns)
+    pieces = _pieces(places, turns_per_sample, bytes_per_sample)
+
+    def members(is_system: bool, ranks: Column) -> DataFrame:
+        wanted = pieces.withColumn("rank", F.explode(ranks))
+        return wanted.join(places.where(F.col("is_system") == is_system), ["dialogue", "rank"])
+
+    # Each range starts at the last turn of its kind before the piece. Rank 0 stands for none.
+    spoken = members(False, F.sequence("spoken_before", "spoken_until"))
+    opening = F.sequence(F.lit(0), F.least("systems_before", F.lit(turns_per_sample)))
+    systems = members(True, F.array_union(opening, F.sequence("systems_before", "systems_until")))
+    systems = systems.where((F.col("rank") >= F.col("systems_before")) | (F.col("system_bytes") < bytes_per_sample))
+    is_context = (F.col("position") < F.col("start")).alias("is_context")
+    chosen = spoken.unionByName(systems).select("dialogue", "order", "piece", is_context)
+
+    speakers = places.where(F.col("role") != SYSTEM).select("dialogue", F.col("role").alias("speaker")).distinct()
+    return _gather(turns.join(store(chosen, "dialogue-pieces"), ["dialogue", "order"])).join(speakers, "dialogue")
 
-    Only sizes are shuffled for this: one per dialogue, and in long ones at most ``turns_per_sample`` per stretch.
+
+def _places(turns: DataFrame) -> DataFrame:
+    """Each distinct turn without its text, and its ``rank``, from 1, among the system or the spoken turns.
+
+    ``position``, ``systems`` and ``system_bytes`` count what precedes it. They are summed within ranges of turns and
+    then across the ranges, so a giant dialogue is spread over tasks however its turns are numbered.
     """
-    size = F.octet_length(F.concat_ws(" ", F.lit(TURN_START), "role", "text", F.lit(TURN_END)))
-    named = turns.withColumn("dialogue", F.struct("conv_id"))
-    is_long = (F.count("*") > turns_per_sample) | (F.sum(size) > bytes_per_sample)
-    long = store(named.groupBy("dialogue").agg(is_long.alias("is_long")).where("is_long"), "long-dialogues")
-    number = F.coalesce(F.when(F.col("is_long"), F.floor(F.col("turn") / turns_per_sample)), F.lit(0))
-    keyed = named.join(long, "dialogue", "left").withColumn("stretch", F.struct("conv_id", number.alias("number")))
-
-    loads = keyed.where("is_long").groupBy("stretch", "turn").agg(F.sum(size).alias("size"))
-    stretch = Window.partitionBy("stretch")
-    before = F.sum("size").over(stretch.orderBy(F.asc_nulls_last("turn"))) - F.col("size")
-    cuts = loads.select(
-        F.struct("stretch", "turn").alias("place"),
-        F.floor(before / bytes_per_sample).alias("part"),
-        F.ceil(F.col("size") / bytes_per_sample).alias("pieces"),
-        (F.sum("size").over(stretch) > bytes_per_sample).alias("oversized"),
+    is_system = F.col("role").eqNullSafe(SYSTEM)
+    sizes = turns.select("dialogue", "order", "role", is_system.alias("is_system"), _turn_size().alias("size"))
+    ranges = sizes.distinct().repartitionByRange("dialogue", "order").withColumn("range", F.spark_partition_id())
+    # The bounds of the ranges come from a sample, so both sums have to read the same stored ones.
+    ranges = store(ranges, "dialogue-ranges")
+    amounts = {"position": F.lit(1), "systems": is_system.cast("int"), "system_bytes": F.when(is_system, F.col("size"))}
+
+    def before(amount: Column | str, order: str, *group: str) -> Column:
+        earlier = Window.partitionBy("dialogue", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+    totals = ranges.groupBy("dialogue", "range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    offsets = totals.withColumns({name: before(name, "range") for name in amounts})
+    counts = {name: F.col(name) + before(amount, "order", "range") for name, amount in amounts.items()}
+    places = ranges.join(offsets, ["dialogue", "range"]).withColumns(counts)
+    rank = F.when(is_system, F.col("systems")).otherwise(F.col("position") - F.col("systems")) + 1
+    return store(places.withColumn("rank", rank), "dialogue-places")
+
+
+def _pieces(places: DataFrame, turns_per_sample: int, bytes_per_sample: int) -> DataFrame:
+    """Each ``piece``, the position of its ``start``, and the spoken and system turns before it and until its end."""
+    stretches = places.withColumn("stretch", F.floor(F.col("position") / turns_per_sample))
+    bytes_before = F.sum("size").over(Window.partitionBy("dialogue", "stretch").orderBy("position")) - F.col("size")
+    parts = stretches.withColumn("part", F.floor(bytes_before / bytes_per_sample))
+    spoken_before, systems_before = F.min(F.col("position") - F.col("systems")), F.min("systems")
+    pieces = parts.groupBy("dialogue", "stretch", "part").agg(
+        F.min("position").alias("start"),
+        spoken_before.alias("spoken_before"),
+        (spoken_before + F.count_if(~F.col("is_system"))).alias("spoken_until"),
+        systems_before.alias("systems_before"),
+        (systems_before + F.count_if("is_system")).alias("systems_until"),
     )
-    oversized = store(cuts.where("oversized"), "dialogue-cuts")
-    cut = keyed.withColumn("place", F.struct("stretch", "turn")).join(oversized, "place", "left")
-    # Ranges of the tie-break, rather than remainders, keep tied turns in their order from piece to piece.
-    position = (F.shiftright(tie_break, 32) + (1 << 31)) / float(1 << 32)
-    return cut.withColumn("piece", F.coalesce(F.floor(position * F.col("pieces")), F.lit(0)))
+    number = F.row_number().over(Window.partitionBy("dialogue").orderBy("start")) - 1
+    return pieces.withColumn("piece", number.cast("long"))
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    entry = F.struct("order", "role", "text", "is_context")
+    return turns.groupBy("dialogue", "piece").agg(F.sort_array(F.collect_set(entry)).alias("turns"))
+
+
+def _turn_size() -> Column:
+    return F.octet_length(F.concat_ws(" ", F.lit(TURN_START), "role", "text", F.lit(TURN_END)))
 
 
 def _render_turn(turn: Column) -> Column:
@@ -129,7 +188,12 @@ def _render_turn(turn: Column) -> Column:
     name = defused(F.regexp_replace(F.coalesce(turn["role"], F.lit(UNKNOWN_SPEAKER)), r"\s", " "))
     role = F.when(own, "assistant").when(turn["role"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
     header, body = F.concat(F.lit(TURN_START), role, F.lit("\n")), F.concat(defused(turn["text"]), F.lit(TURN_END))
-    return F.struct(header.alias("header"), body.alias("body"), own.alias("own"))
+    flags = (own & ~turn["is_context"]).alias("learned"), turn["is_context"].alias("is_context")
+    return F.struct(header.alias("header"), body.alias("body"), *flags)
+
+
+def _text_of(rendered: Column) -> Column:
+    return F.array_join(F.transform(rendered, lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n"))), "")
 
 
 def _loss_spans(rendered: Column) -> Column:
@@ -137,7 +201,7 @@ def _loss_spans(rendered: Column) -> Column:
         start = state["length"] + F.length(turn["header"])
         end = start + F.length(turn["body"])
         extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["own"], extended).otherwise(state["spans"])
+        spans = F.when(turn["learned"], extended).otherwise(state["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     nothing_yet = F.expr("struct(0 AS length, CAST(array() AS array<struct<start int, end int>>) AS spans)")
