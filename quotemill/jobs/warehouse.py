@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from quotemill.operators.bars import BAR_KEY, BAR_PRICES, consecutive_up_days, daily_closes
 from quotemill.operators.columns import conform
 from quotemill.operators.companies import current_industries, of_known_companies
-from quotemill.operators.groups import join_lookup
+from quotemill.operators.groups import join_lookup, latest_per_key
 from quotemill.operators.industries import industry_daily_change, top_by_industry
 from quotemill.operators.latest import QUOTE_ORDER, last_quote_of_day
 from quotemill.schemas import QUOTES, WAREHOUSE_TABLES
 from quotemill.session import run_together
-from quotemill.sinks.tables import Layout, VersionedTable
+from quotemill.sinks.tables import AppendOnlyTable, Layout, VersionedTable
 from quotemill.sinks.warehouse import WarehouseTable, declare_database, load_dates, read_declared
 from quotemill.sources.tables import read_table
 from quotemill.workspace import materialize
@@ -70,10 +70,9 @@ def load_daily_bars(quotes: DataFrame, warehouse_dir: str, database: str | None
     """
     table = WarehouseTable(quotes.sparkSession, warehouse_dir, BARS)
     table.finish_rewrites()
-    sources = VersionedTable(quotes.sparkSession, f"{warehouse_dir}/_sources/{BARS}", _SOURCES)
     closing = materialize(closing_bars(quotes))
-    sources.upsert(closing)
-    newest = closing.join(sources.read(load_dates(closing)), list(_SOURCES.columns), "left_semi")
+    sources = _record_sources(closing, f"{warehouse_dir}/_sources/{BARS}")
+    newest = closing.join(sources, list(_SOURCES.columns), "left_semi")
     stored, fresh = table.read(), materialize(newest.select(*table.schema))
     fresh_keys = fresh.select(*BAR_KEY)
 
@@ -106,6 +105,20 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, output_dir: str) ->
     return dict(zip(reports, run_together(spark, *[partial(publish, name) for name in reports])))
 
 
+def _record_sources(closing: DataFrame, path: str) -> DataFrame:
+    """Log the quotes that are newer than any before for their bar, and return the newest of every bar of these days.
+
+    The newest entry counts, so the log is plain Parquet that only grows, and a rerun completes a partial write.
+    """
+    log, dates = AppendOnlyTable(closing.sparkSession, path, _SOURCES), load_dates(closing)
+    # Older warehouses hold their entries in version folders, which still count but are never written.
+    known = log.read(dates).unionByName(VersionedTable(closing.sparkSession, path, _SOURCES).read(dates))
+    entries = known.unionByName(closing.select(*_SOURCES.columns))
+    newest = materialize(latest_per_key(entries, _SOURCES.keys, _SOURCES.version))
+    log.append(newest.subtract(known))
+    return newest
+
+
 def _on_days(days: Collection[str]) -> Column:
     """Whether ``trade_date`` is one of these days.
 

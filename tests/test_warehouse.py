@@ -12,6 +12,7 @@ from quotemill.jobs.history_files import archive_bars, backfill_history, bar_arc
 from quotemill.jobs.warehouse import BARS, COMPANIES, count_loads, load_daily_bars, publish_reports, set_up_warehouse
 from quotemill.operators import bars, companies, industries, ownership
 from quotemill.operators.components import connected_components
+from quotemill.sinks.tables import Layout, VersionedTable
 from quotemill.sinks.warehouse import WarehouseTable
 from quotemill.sources.history_csv import HEADER, good_lines, load_history_files, parse_lines
 from quotemill.sources.tables import read_table
@@ -212,6 +213,24 @@ def test_a_late_older_quote_leaves_the_close_alone(spark, tmp_path):
     assert values(read_table(spark, str(tmp_path), BARS), "stock_code", "closing_price") == [("000001", 11), ("B", 10)]
 
 
+def test_the_quotes_behind_the_bars_are_plain_parquet_that_only_newer_quotes_extend(spark, tmp_path):
+    for seq in (2, 2, 1, 3):
+        load_daily_bars(quotes_frame(spark, [quote(seq, price=float(seq), ts=at(seq))]), str(tmp_path))
+    sources = tmp_path / "_sources" / BARS
+    assert [path.name for path in sources.iterdir() if path.is_dir()] == [f"dt={day(0)}"]
+    assert values(spark.read.parquet(str(sources)), "seq") == [2, 3]
+    assert values(read_table(spark, str(tmp_path), BARS), "closing_price") == [3]
+
+
+def test_a_close_that_is_recorded_in_version_folders_stays(spark, tmp_path):
+    columns = {"stock_code": "string", "dt": "string", "ts": "timestamp_ntz", "seq": "bigint"}
+    sources = VersionedTable(spark, tmp_path / "_sources" / BARS, Layout(columns, partition_by="dt"))
+    sources.replace(quotes_frame(spark, [quote(1, ts=at(9000))]).selectExpr("*", "date(ts) AS dt"))
+    WarehouseTable(spark, str(tmp_path), BARS).add_loads(frame(spark, BARS, [bar(0, 11)]))
+    load_daily_bars(quotes_frame(spark, [quote(2, price=7.0, ts=at())]), str(tmp_path))
+    assert values(read_table(spark, str(tmp_path), BARS), "closing_price") == [11]
+
+
 def test_a_bar_of_a_day_that_the_calendar_reform_skipped_is_replaced(spark, tmp_path):
     table = WarehouseTable(spark, str(tmp_path), BARS)
     table.add_loads(frame(spark, BARS, [bar(0, 1, trade_date=date(1582, 10, 10))]))
