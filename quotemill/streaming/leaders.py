@@ -3,45 +3,58 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.latest import QUOTE_ORDER, last_quote
-from quotemill.operators.rankings import BOARD_SIZE, BOARD_VALUES, board_entries, leader_boards
+from quotemill.operators.rankings import BOARD_SIZE, BOARD_VALUES, BOARDS, leader_boards
 from quotemill.schemas import QUOTES
 from quotemill.session import cached
-from quotemill.sinks.tables import BUCKET, Layout, VersionedTable, stock_bucket
-from quotemill.streaming.batches import Run, for_each_batch
+from quotemill.sinks.tables import Layout, VersionedTable
+from quotemill.streaming.batches import Run
 
-_RANKED = {name: QUOTES[name] for name in ("stock_code", *QUOTE_ORDER, "stock_name", *BOARD_VALUES)}
+_RANKED = ("stock_code", *QUOTE_ORDER, "stock_name", *BOARD_VALUES)
 
 
 def board_table(spark: SparkSession, path: str) -> VersionedTable:
     shown = {name: QUOTES[name] for name in ("stock_code", "stock_name", "ts", *BOARD_VALUES)}
-    return VersionedTable(spark, path, Layout({"board": "string", "place": "int", **shown}))
+    bookkeeping = {"seq": QUOTES["seq"], "batch_id": "bigint"}
+    return VersionedTable(spark, path, Layout({"board": "string", "place": "int", **shown}, bookkeeping=bookkeeping))
 
 
 def start_market_leaders(quotes: DataFrame, boards: VersionedTable, run: Run, size: int = BOARD_SIZE) -> StreamingQuery:
     """Keep the boards of gainers and market values current.
 
-    When a leader falls back any stock may take its place, so the latest quote of them all is kept beside the saved
-    position, in buckets. A batch ranks only the buckets that it touches, and the boards come from each bucket's best.
+    Each stock's latest quote is a streaming aggregate that Spark holds and recovers. A batch ranks the stocks that it
+    touches against the standing leaders. When it touches a leader, any stock may take that place, so the rivals then
+    come from Spark's state, as they do if the stored boards are not full or not those of the preceding batch.
     """
-    by_stock = Layout(_RANKED, keys=("stock_code",), version=QUOTE_ORDER, partition_by=BUCKET)
-    latest = VersionedTable(quotes.sparkSession, f"{run.checkpoint_dir}/latest_quotes", by_stock)
-    contenders = VersionedTable(quotes.sparkSession, f"{run.checkpoint_dir}/contenders", Layout(_RANKED))
-    # The first batch of a run ranks every bucket, because an earlier run may have had boards of another size.
-    all_ranked = False
-
-    def update(batch: DataFrame) -> None:
-        nonlocal all_ranked
-        with cached(last_quote(batch, "stock_name", *BOARD_VALUES)) as moved:
-            touched = latest.partitions_of(moved) if all_ranked else None
-            latest.upsert(moved)
-        best = board_entries(latest.read(touched).withColumn(BUCKET, stock_bucket()), size, BUCKET).select(*_RANKED)
-        if all_ranked:
-            best = best.union(contenders.read().where(~stock_bucket().cast("string").isin(touched)))
-        contenders.replace(best.distinct())
-        boards.replace(leader_boards(contenders.read(), size))
-        all_ranked = True
-
-    return run.start(for_each_batch(quotes.select(*_RANKED), update))
+
+    def rivals(moved: DataFrame, batch_id: int) -> DataFrame:
+        leaders = boards.read_stored().where((F.col("batch_id") == batch_id) & (F.col("place") <= size))
+        standing = _untouched(leaders, moved)
+        if standing.count() == len(BOARDS) * size:
+            return standing.distinct()
+        return _untouched(_saved_quotes(moved.sparkSession, run, batch_id), moved)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Spark fails to cache a batch that still carries the aggregate's sort order, which a shuffle drops.
+        with cached(batch.repartition("stock_code")) as moved:
+            # Spark saves the state only of partitions that are read to their end.
+            moved.count()
+            contenders = moved.unionByName(rivals(moved, batch_id - 1)) if batch_id else moved
+            boards.replace(leader_boards(contenders, size).withColumn("batch_id", F.lit(batch_id)))
+
+    latest = last_quote(quotes, "stock_name", *BOARD_VALUES)
+    return run.start(latest.writeStream.outputMode("update").foreachBatch(update))
+
+
+def _saved_quotes(spark: SparkSession, run: Run, batch_id: int) -> DataFrame:
+    """Every stock's latest quote, as Spark's state store held it after a batch."""
+    state = spark.read.format("statestore").option("batchId", batch_id).load(str(run.checkpoint_dir))
+    return state.select("key.*", "value.*").toDF("stock_code", "latest").select("stock_code", "latest.*")
+
+
+def _untouched(quotes: DataFrame, moved: DataFrame) -> DataFrame:
+    touched = moved.select(F.col("stock_code").alias("touched"))
+    return quotes.join(touched, F.col("stock_code").eqNullSafe(F.col("touched")), "left_anti").select(*_RANKED)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,6 +130,35 @@ def test_a_leader_without_a_current_value_gives_way(spark, quotes):
     assert values(boards.read(), "board", "place", "stock_code") == [("growth", 1, "B")]
 
 
+def test_spark_holds_the_latest_quotes_and_hands_on_only_those_that_moved(spark, quotes):
+    land(quotes.landing, [quote(seq, str(seq)) for seq in range(5)])
+    boards = board_table(spark, quotes.output)
+    start_market_leaders(quotes.stream(), boards, quotes.run).awaitTermination()
+    land(quotes.landing, [quote(9, "0")])
+    stream = start_market_leaders(quotes.stream(), boards, quotes.run)
+    stream.awaitTermination()
+    assert [(state.numRowsTotal, state.numRowsUpdated) for state in stream.lastProgress.stateOperators] == [(5, 1)]
+    assert not list(Path(quotes.run.checkpoint_dir).rglob("*.parquet"))
+
+
+def test_a_stock_off_the_boards_moves_up_after_a_failure_and_a_change_of_size(spark, quotes):
+    def worth(seq, code, value):
+        return quote(seq, code, change_percent=value, market_cap=value)
+
+    def leaders_after(size, *batches):
+        quotes.deliver(lambda stream, run: start_market_leaders(stream, boards, run, size), *batches)
+        return values(boards.read().where("board = 'growth'"), "place", "stock_code")
+
+    boards = board_table(spark, quotes.output)
+    assert leaders_after(1, [worth(1, "A", 8.0), worth(2, "B", 5.0)], [worth(3, "C", 3.0)]) == [(1, "A")]
+    boards.replace = fail
+    with pytest.raises(StreamingQueryException, match="storage went away"):
+        leaders_after(1, [worth(4, "A", 1.0)])
+    boards = board_table(spark, quotes.output)
+    assert leaders_after(1) == [(1, "B")]
+    assert leaders_after(3, [worth(5, "D", 9.0)]) == [(1, "D"), (2, "B"), (3, "C")]
+
+
 def test_a_file_counts_however_old_its_modification_time_is(spark, quotes):
     boards = board_table(spark, quotes.output)
     quotes.deliver(lambda stream, run: start_market_leaders(stream, boards, run), [quote(1, "A")])
